@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.operators import reports
+from kontor.operators import chains, documents, kpis, master_data, reports
+from kontor.session import new_run_folder
 from kontor.sources.tables import load_tables
 
 
@@ -53,3 +54,187 @@ def active_customers_by_month_approx(spark: SparkSession, root: str) -> DataFram
 def invoice_gross_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of gross amounts per sales document type."""
     return reports.invoice_gross_quantiles(load_tables(spark, root))
+
+
+# ---- master data -----------------------------------------------------------------------
+
+def list_parties(spark: SparkSession, root: str) -> DataFrame:
+    """All active parties in German name order."""
+    return master_data.list_parties(load_tables(spark, root))
+
+
+def party_archive(spark: SparkSession, root: str) -> DataFrame:
+    """All parties, active or not, in German name order."""
+    return master_data.party_archive(load_tables(spark, root))
+
+
+def get_parties(spark: SparkSession, root: str) -> DataFrame:
+    """The parties the change requests name, with a found flag."""
+    return master_data.get_parties(load_tables(spark, root))
+
+
+def search_parties(spark: SparkSession, root: str) -> DataFrame:
+    """The first 50 active parties matching the search term 'berg'."""
+    return master_data.search_parties(load_tables(spark, root))
+
+
+def party_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Pick-list labels of active suppliers."""
+    return master_data.party_labels(load_tables(spark, root))
+
+
+def customers_view(spark: SparkSession, root: str) -> DataFrame:
+    """The customer view with payment-term names."""
+    return master_data.customers_view(load_tables(spark, root))
+
+
+def suppliers_view(spark: SparkSession, root: str) -> DataFrame:
+    """The supplier view with payment-term names."""
+    return master_data.suppliers_view(load_tables(spark, root))
+
+
+def article_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Stock view of all articles with headroom and the loose reorder flag."""
+    return master_data.article_stock(load_tables(spark, root))
+
+
+def list_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Active articles with group and the strict reorder flag."""
+    return master_data.list_articles(load_tables(spark, root))
+
+
+def get_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The articles the change requests name, with a found flag."""
+    return master_data.get_articles(load_tables(spark, root))
+
+
+def reorder_list(spark: SparkSession, root: str) -> DataFrame:
+    """Active articles to reorder with their shortfall, largest first."""
+    return master_data.reorder_list(load_tables(spark, root))
+
+
+# ---- documents -------------------------------------------------------------------------
+
+def list_purchase_docs(spark: SparkSession, root: str) -> DataFrame:
+    """All purchase headers with supplier names, newest first."""
+    return documents.list_purchase_docs(load_tables(spark, root))
+
+
+def list_sales_docs(spark: SparkSession, root: str) -> DataFrame:
+    """All sales headers with customer names and numbers, newest first."""
+    return documents.list_sales_docs(load_tables(spark, root))
+
+
+def open_purchase_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Open purchase orders with supplier names, newest first."""
+    return documents.open_purchase_orders(load_tables(spark, root))
+
+
+def purchase_overview(spark: SparkSession, root: str) -> DataFrame:
+    """All purchase documents of known suppliers, newest first."""
+    return documents.purchase_overview(load_tables(spark, root))
+
+
+def get_purchase_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase documents the change requests name, with a found flag."""
+    return documents.get_purchase_docs(load_tables(spark, root))
+
+
+def get_sales_docs(spark: SparkSession, root: str) -> DataFrame:
+    """The sales documents the change requests name, with a found flag."""
+    return documents.get_sales_docs(load_tables(spark, root))
+
+
+def _lines_job(spark: SparkSession, root: str, side: str) -> DataFrame:
+    t = load_tables(spark, root)
+    result = documents.doc_lines(t, documents.SIDE_BY_NAME[side])
+    folder = new_run_folder(spark, f"{side}_doc_lines")
+    result.unknown_ids.write.mode("errorifexists").parquet(f"{folder}/unknown_document_ids")
+    return result.lines
+
+
+def purchase_doc_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the purchase documents the change requests name; unknown ids are written apart."""
+    return _lines_job(spark, root, "purchase")
+
+
+def sales_doc_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of the sales documents the change requests name; unknown ids are written apart."""
+    return _lines_job(spark, root, "sales")
+
+
+def open_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Open invoices with age, due date and days overdue as of 2026-07-01."""
+    return documents.open_invoices(load_tables(spark, root))
+
+
+def overdue_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Open invoices, most overdue first, as of 2026-07-01."""
+    return documents.overdue_worklist(load_tables(spark, root))
+
+
+def invoice_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Pick-list labels of every sales invoice."""
+    return documents.invoice_labels(load_tables(spark, root))
+
+
+def next_doc_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Next free counter per document type."""
+    return documents.next_doc_numbers(load_tables(spark, root))
+
+
+def price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line's net recomputed from quantity, price and discount, with the difference."""
+    return documents.price_lines(load_tables(spark, root))
+
+
+def reconcile_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored header totals against totals rolled up from the lines."""
+    return documents.reconcile_totals(load_tables(spark, root))
+
+
+def document_chains(spark: SparkSession, root: str) -> DataFrame:
+    """Root, depth and flags of every document's predecessor chain."""
+    return chains.document_chains(load_tables(spark, root))
+
+
+# ---- KPIs ------------------------------------------------------------------------------
+
+def party_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Active parties, customers and suppliers."""
+    return kpis.party_kpis(load_tables(spark, root))
+
+
+def article_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Active articles and how many meet the loose reorder rule."""
+    return kpis.article_kpis(load_tables(spark, root))
+
+
+def purchase_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Count, open count and gross total of all purchase documents."""
+    return kpis.purchase_kpis(load_tables(spark, root))
+
+
+def sales_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Count, open count and gross total of all sales documents."""
+    return kpis.sales_kpis(load_tables(spark, root))
+
+
+def receivables_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Open invoices, their gross sum and the overdue count as of 2026-07-01."""
+    return kpis.receivables_kpis(load_tables(spark, root))
+
+
+def home_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Home dashboard counts as of 2026-07-01."""
+    return kpis.home_kpis(load_tables(spark, root))
+
+
+def reporting_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting headline figures as of 2026-07-01 over 12 months."""
+    return kpis.reporting_kpis(load_tables(spark, root))
+
+
+def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the ERP tables plus customers and suppliers."""
+    return kpis.table_counts(load_tables(spark, root))
