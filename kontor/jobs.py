@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.operators import chains, documents, kpis, master_data, reports
+from kontor.operators import chains, documents, kpis, master_data, quality, reports
 from kontor.session import new_run_folder
 from kontor.sources.tables import load_tables
 
@@ -238,3 +238,30 @@ def reporting_kpis(spark: SparkSession, root: str) -> DataFrame:
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the ERP tables plus customers and suppliers."""
     return kpis.table_counts(load_tables(spark, root))
+
+
+# ---- validation ------------------------------------------------------------------------
+
+def validate_party_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Entry rules for every new-party request, with the normalised email."""
+    return quality.validate_party_requests(load_tables(spark, root))
+
+
+def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null and text-width violations in the eleven ERP tables."""
+    return quality.check_columns(load_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Code-value and company-or-name violations."""
+    return quality.check_domains(load_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Rows sharing a primary or unique business key value."""
+    return quality.check_unique(load_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose references point nowhere."""
+    return quality.check_foreign_keys(load_tables(spark, root))
