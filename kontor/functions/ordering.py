@@ -34,28 +34,28 @@ def row_positions(
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", 33))
-        .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))
-        .drop("_mid")
+        .withColumn("_rp_mid", F.monotonically_increasing_id())
+        .withColumn("_rp_pid", F.shiftright("_rp_mid", 33))
+        .withColumn("_rp_idx", F.col("_rp_mid").bitwiseAND(F.lit(_LOW_BITS)))
+        .drop("_rp_mid")
         .checkpoint()
     )
     offsets = (
-        ranged.groupBy("_pid")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        ranged.groupBy("_rp_pid")
+        .agg(F.count(F.lit(1)).alias("_rp_n"))
         .withColumn(
-            "_off",
+            "_rp_off",
             F.coalesce(
-                F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                F.sum("_rp_n").over(Window.orderBy("_rp_pid").rowsBetween(Window.unboundedPreceding, -1)),
                 F.lit(0),
             ),
         )
-        .select("_pid", "_off")
+        .select("_rp_pid", "_rp_off")
     )
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + F.col("_pos") + 1).cast("long"))
-        .drop("_pid", "_pos", "_off")
+        ranged.join(F.broadcast(offsets), "_rp_pid")
+        .withColumn(name, (F.col("_rp_off") + F.col("_rp_idx") + 1).cast("long"))
+        .drop("_rp_pid", "_rp_idx", "_rp_off")
     )
 
 

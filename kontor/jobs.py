@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.operators import chains, documents, kpis, master_data, quality, reports
+from kontor.operators import changes, chains, documents, kpis, master_data, quality, reports
+from kontor.plans import change_batch, snapshots
 from kontor.session import new_run_folder
-from kontor.sources.tables import load_tables
+from kontor.sources.tables import load_tables, purchase_side, sales_side
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -265,3 +266,79 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
     """Rows whose references point nowhere."""
     return quality.check_foreign_keys(load_tables(spark, root))
+
+
+# ---- bulk changes ----------------------------------------------------------------------
+
+def _write_change(spark: SparkSession, job: str, result: changes.ChangeResult) -> DataFrame:
+    """Write outcomes, rejects and the changed tables to a new run folder; return the outcomes."""
+    folder = new_run_folder(spark, job)
+    result.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
+    result.rejected().write.mode("errorifexists").parquet(f"{folder}/rejected")
+    snapshots.write_snapshot(result.tables, f"{folder}/snapshot")
+    return spark.read.parquet(f"{folder}/outcomes")
+
+
+def assign_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive new party ids for the insert requests, in seq order."""
+    return changes.assign_ids(load_tables(spark, root))
+
+
+def insert_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Create parties from the insert requests; writes the new parties snapshot and rejects."""
+    return _write_change(spark, "insert_parties", changes.insert_parties(load_tables(spark, root)))
+
+
+def patch_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Apply party patches; writes the new parties snapshot and rejects."""
+    return _write_change(spark, "patch_parties", changes.patch_parties(load_tables(spark, root)))
+
+
+def deactivate_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Soft-delete parties; writes the new parties snapshot and rejects."""
+    return _write_change(spark, "deactivate_parties", changes.deactivate_parties(load_tables(spark, root)))
+
+
+def reactivate_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Restore soft-deleted parties; writes the new parties snapshot and rejects."""
+    return _write_change(spark, "reactivate_parties", changes.reactivate_parties(load_tables(spark, root)))
+
+
+def patch_articles(spark: SparkSession, root: str) -> DataFrame:
+    """Apply article patches; writes the new articles snapshot and rejects."""
+    return _write_change(spark, "patch_articles", changes.patch_articles(load_tables(spark, root)))
+
+
+def create_purchase_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Create purchase headers with generated numbers; writes the snapshot and rejects."""
+    t = load_tables(spark, root)
+    return _write_change(spark, "create_purchase_docs", changes.create_docs(t, purchase_side))
+
+
+def create_sales_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Create sales headers with generated numbers; writes the snapshot and rejects."""
+    t = load_tables(spark, root)
+    return _write_change(spark, "create_sales_docs", changes.create_docs(t, sales_side))
+
+
+def set_purchase_status(spark: SparkSession, root: str) -> DataFrame:
+    """Set purchase document statuses; writes the snapshot and rejects."""
+    t = load_tables(spark, root)
+    return _write_change(spark, "set_purchase_status", changes.set_status(t, purchase_side))
+
+
+def set_sales_status(spark: SparkSession, root: str) -> DataFrame:
+    """Set sales document statuses; writes the snapshot and rejects."""
+    t = load_tables(spark, root)
+    return _write_change(spark, "set_sales_status", changes.set_status(t, sales_side))
+
+
+def cascade_delete(spark: SparkSession, root: str) -> DataFrame:
+    """Delete parties and documents with their dependents; writes the snapshots and rejects."""
+    return _write_change(spark, "cascade_delete", changes.cascade_delete(load_tables(spark, root)))
+
+
+def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all of the day's change requests; writes step snapshots, rejects and the final snapshot."""
+    folder = new_run_folder(spark, "apply_change_batch")
+    return change_batch.apply_change_batch(load_tables(spark, root), folder)
