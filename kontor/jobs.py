@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.operators import changes, chains, documents, kpis, master_data, quality, reports
+from pyspark.sql import functions as F
+
+from kontor.operators import changes, chains, documents, exports, kpis, master_data, quality, reports
 from kontor.plans import change_batch, snapshots
 from kontor.session import new_run_folder
 from kontor.sources.tables import load_tables, purchase_side, sales_side
@@ -342,3 +344,60 @@ def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
     """Apply all of the day's change requests; writes step snapshots, rejects and the final snapshot."""
     folder = new_run_folder(spark, "apply_change_batch")
     return change_batch.apply_change_batch(load_tables(spark, root), folder)
+
+
+# ---- exports ---------------------------------------------------------------------------
+
+def export_parties_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write active parties as JSON Lines with a manifest; return the rows written, read back."""
+    from kontor.schema import EXPORT_PARTIES
+
+    folder = new_run_folder(spark, "export_parties_json")
+    rows = exports.export_parties(load_tables(spark, root))
+    exports.write_json_lines(rows, f"{folder}/personen")
+    written = spark.read.schema(EXPORT_PARTIES).json(f"{folder}/personen")
+    manifest = exports.manifest(written, "personen", "personen", "1.0", exports.DEFAULT_EXPORTED_AT)
+    exports.write_json_lines(manifest, f"{folder}/manifest")
+    return written
+
+
+def export_articles_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Write active articles as one semicolon CSV; return the exported rows."""
+    folder = new_run_folder(spark, "export_articles_csv")
+    rows = exports.export_articles(load_tables(spark, root))
+    exports.write_articles_csv(rows, f"{folder}/artikel")
+    return rows
+
+
+def export_invoices_xml(spark: SparkSession, root: str) -> DataFrame:
+    """Write one XML file per invoice; return (id, file_name, xml) as written.
+
+    The documents are rendered once into a Parquet table in the run folder,
+    and the per-invoice files are written from it.
+    """
+    folder = new_run_folder(spark, "export_invoices_xml")
+    exports.export_invoices(load_tables(spark, root)).write.mode("errorifexists").parquet(f"{folder}/rendered")
+    rendered = spark.read.parquet(f"{folder}/rendered")
+    exports.write_invoices_xml(rendered, f"{folder}/rechnungen")
+    return rendered
+
+
+def export_open_orders_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write open purchase orders with nested lines as JSON Lines plus manifest; return them read back."""
+    from kontor.schema import EXPORT_OPEN_ORDERS
+
+    folder = new_run_folder(spark, "export_open_orders_json")
+    rows = exports.export_open_orders(load_tables(spark, root))
+    exports.write_json_lines(rows, f"{folder}/offene_bestellungen")
+    written = spark.read.schema(EXPORT_OPEN_ORDERS).json(f"{folder}/offene_bestellungen")
+    manifest = exports.manifest(written, "offene_bestellungen", "bestellungen", None, exports.DEFAULT_EXPORTED_AT)
+    exports.write_json_lines(manifest, f"{folder}/manifest")
+    return written
+
+
+def export_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The envelopes of both JSON exports, written beside each other; returned read back."""
+    folder = new_run_folder(spark, "export_manifest")
+    rows = exports.export_manifest(load_tables(spark, root))
+    rows.write.mode("errorifexists").parquet(f"{folder}/manifests")
+    return spark.read.parquet(f"{folder}/manifests")

@@ -6,6 +6,7 @@ Every table is read with one of these StructTypes; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -202,3 +203,42 @@ SALES_STATUSES = ["entwurf", "offen", "angenommen", "abgelehnt", "teilgeliefert"
 OPEN = "offen"
 INVOICE = "REC"
 PURCHASE_ORDER = "BES"
+
+# Shapes of the JSON exports, used to read written files back with exact types.
+EXPORT_PARTIES = _struct(
+    ("id", LongType()),
+    ("typ", StringType()),
+    ("kundennummer", StringType()),
+    ("lieferantennummer", StringType()),
+    ("firma", StringType()),
+    ("vorname", StringType()),
+    ("nachname", StringType()),
+    ("email", StringType()),
+    ("telefon", StringType()),
+    ("zahlungsbedingung", StringType()),
+)
+
+EXPORT_OPEN_ORDERS = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("belegnummer", StringType()),
+        StructField("beleg_datum", DateType()),
+        StructField("status", StringType()),
+        StructField("nettobetrag", MONEY),
+        StructField("bruttobetrag", MONEY),
+        StructField("lieferant", StringType()),
+        StructField(
+            "positionen",
+            ArrayType(
+                _struct(
+                    ("position", IntegerType()),
+                    ("bezeichnung", StringType()),
+                    ("menge", QUANTITY),
+                    ("einheit", StringType()),
+                    ("einzelpreis", UNIT_PRICE),
+                    ("nettobetrag", MONEY),
+                )
+            ),
+        ),
+    ]
+)
