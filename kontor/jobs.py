@@ -401,3 +401,39 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     rows = exports.export_manifest(load_tables(spark, root))
     rows.write.mode("errorifexists").parquet(f"{folder}/manifests")
     return spark.read.parquet(f"{folder}/manifests")
+
+
+# ---- streams ---------------------------------------------------------------------------
+
+def apply_status_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the change requests under ``root`` into document statuses; return the statuses."""
+    from kontor.streaming import status_stream
+    from kontor.streaming.sources import stream_table
+
+    folder = new_run_folder(spark, "apply_status_stream")
+    t = load_tables(spark, root)
+    requests = stream_table(spark, root, "change_requests", file_glob="change_requests.parquet")
+    status_stream.start_status_stream(requests, t, folder, f"{folder}/checkpoint")
+    return status_stream.current_statuses(spark, t, folder)
+
+
+def monthly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the sales documents under ``root`` into the monthly revenue report; return the report."""
+    from kontor.streaming import revenue_stream
+    from kontor.streaming.sources import stream_table
+
+    folder = new_run_folder(spark, "monthly_revenue_stream")
+    docs = stream_table(spark, root, "sales_docs", file_glob="sales_docs.parquet")
+    revenue_stream.start_revenue_stream(docs, folder, f"{folder}/checkpoint")
+    return revenue_stream.current_report(spark, folder)
+
+
+def change_request_intake(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the raw change requests under ``root`` into the landed table; return it with copy counts."""
+    from kontor.streaming import intake
+    from kontor.streaming.sources import stream_table
+
+    folder = new_run_folder(spark, "change_request_intake")
+    requests = stream_table(spark, root, "change_requests", file_glob="change_requests.parquet")
+    intake.start_intake(requests, folder, f"{folder}/checkpoint")
+    return intake.landed_requests(spark, folder)
