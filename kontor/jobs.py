@@ -437,3 +437,24 @@ def change_request_intake(spark: SparkSession, root: str) -> DataFrame:
     requests = stream_table(spark, root, "change_requests", file_glob="change_requests.parquet")
     intake.start_intake(requests, folder, f"{folder}/checkpoint")
     return intake.landed_requests(spark, folder)
+
+
+# ---- ingest and audit ------------------------------------------------------------------
+
+def ingest_erp_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Load the raw extract under ``root`` into a new snapshot with quarantine; return counts per table."""
+    from kontor.plans import ingest
+
+    folder = new_run_folder(spark, "ingest_erp_snapshot")
+    counts = ingest.ingest_erp_snapshot(spark, root, folder)
+    ingest.register(spark, folder)
+    return counts
+
+
+def change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Audit entries for the parties changed by the day's inserts and patches, appended to the log."""
+    from kontor.operators import audit
+
+    folder = new_run_folder(spark, "change_log")
+    audit.change_log(load_tables(spark, root)).write.mode("append").parquet(f"{folder}/change_log.parquet")
+    return spark.read.parquet(f"{folder}/change_log.parquet")

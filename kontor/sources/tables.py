@@ -52,10 +52,10 @@ class Tables:
         return Tables(self.spark, self.root, **merged)
 
     def register_views(self) -> None:
-        """Register every table, and the five ERP views, as temporary SQL views."""
+        """Register the eleven ERP tables, and the five ERP views, as temporary SQL views."""
         from kontor.operators import documents, master_data
 
-        for name in S.SCHEMAS:
+        for name in S.ERP_TABLES:
             getattr(self, name).createOrReplaceTempView(name)
         master_data.customers_view(self).createOrReplaceTempView("customers")
         master_data.suppliers_view(self).createOrReplaceTempView("suppliers")
