@@ -378,7 +378,7 @@ def export_invoices_xml(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "export_invoices_xml")
     exports.export_invoices(load_tables(spark, root)).write.mode("errorifexists").parquet(f"{folder}/rendered")
     rendered = spark.read.parquet(f"{folder}/rendered")
-    exports.write_invoices_xml(rendered, f"{folder}/rechnungen")
+    exports.write_invoices_xml(rendered, f"{folder}/rechnungen").write.mode("errorifexists").parquet(f"{folder}/files")
     return rendered
 
 

@@ -181,12 +181,57 @@ def export_invoices(t: Tables, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     )
 
 
-def write_invoices_xml(df: DataFrame, path: str) -> None:
-    """One file per invoice: ``path/file_name=<doc_no>.xml/id=<id>/part-*``, written in parallel.
+def safe_file_names(df: DataFrame) -> DataFrame:
+    """Add ``path_name``: the file name made safe for storage, unique per invoice.
 
-    The id level keeps two invoices that share a number apart.
+    Slashes and control characters become ``_``; when two invoices share a
+    number, each file gets its id before the extension so neither is lost.
     """
-    df.select("file_name", "id", "xml").write.mode("errorifexists").partitionBy("file_name", "id").text(path)
+    clean = F.regexp_replace(F.col("file_name"), r"[/\\\x00-\x1f]", "_")
+    shared = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("_same"))
+    return df.join(shared, "file_name").withColumn(
+        "path_name",
+        F.when(F.col("_same") > 1, F.regexp_replace(clean, r"\.xml$", F.concat(F.lit("."), F.col("id").cast("string"), F.lit(".xml"))))
+        .otherwise(clean),
+    ).drop("_same")
+
+
+def _file_writer(folder: str):
+    """A mapInPandas function writing each row's xml to ``folder/<path_name>`` and reporting the bytes."""
+
+    def write(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(folder)
+        filesystem.create_dir(base, recursive=True)
+        for batch in batches:
+            sizes = []
+            for name, text in zip(batch["path_name"], batch["xml"]):
+                data = text.encode("utf-8")
+                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                    out.write(data)
+                sizes.append(len(data))
+            yield pd.DataFrame({"id": batch["id"], "path_name": batch["path_name"], "bytes": sizes})
+
+    return write
+
+
+def write_invoices_xml(df: DataFrame, folder: str) -> DataFrame:
+    """Write one file per invoice, ``folder/<doc_no>.xml``, from the executors in parallel.
+
+    The DataFrame writers produce part files, not files named by a column, so
+    each task writes its own invoices through Arrow's file system layer (local,
+    HDFS or S3 paths alike). Names are deterministic, so a retried task simply
+    rewrites the same files. Returns (id, path_name, bytes) per file written.
+    """
+    import os
+
+    if "://" not in folder:
+        folder = "file://" + os.path.abspath(folder)
+    named = safe_file_names(df.select("id", "file_name", "xml"))
+    written = named.mapInPandas(_file_writer(folder), "id long, path_name string, bytes long")
+    return written
 
 
 # ---- open orders JSON ------------------------------------------------------------------

@@ -99,9 +99,10 @@ def test_invoice_xml_tree(spark):
     assert list(empty.find(NS + "Positionen")) == []
     assert rows[1].file_name == "REC-2026-0001.xml"
     path = os.path.join(_fresh(), "xml")
-    X.write_invoices_xml(X.export_invoices(t), path)
-    files = glob.glob(f"{path}/file_name=*/id=*/part-*")
-    assert len(files) == 2
+    report = X.write_invoices_xml(X.export_invoices(t), path).collect()
+    assert sorted(r.path_name for r in report) == ["REC-2026-0001.xml", "REC-2026-0002.xml"]
+    tree = ET.parse(os.path.join(path, "REC-2026-0001.xml")).getroot()
+    assert len(tree.findall(NS + "Positionen/" + NS + "Position")) == 10
 
 
 def test_open_orders_json_round_trip(spark):
@@ -121,3 +122,13 @@ def test_open_orders_json_round_trip(spark):
     assert records[0]["positionen"] == [] and records[0]["lieferant"] is None
     assert [p["position"] for p in records[1]["positionen"]] == [1, 2]
     assert records[1]["beleg_datum"] == "2026-01-09"
+
+
+def test_invoice_file_names_stay_apart(spark):
+    df = spark.createDataFrame(
+        [(1, "REC-1.xml", "<a/>"), (2, "REC-1.xml", "<b/>"), (3, "A/B.xml", "<c/>")], "id long, file_name string, xml string"
+    )
+    path = os.path.join(_fresh(), "xml")
+    names = sorted(r.path_name for r in X.write_invoices_xml(df, path).collect())
+    assert names == ["A_B.xml", "REC-1.1.xml", "REC-1.2.xml"]
+    assert open(os.path.join(path, "REC-1.2.xml")).read() == "<b/>"
