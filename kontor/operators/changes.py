@@ -503,3 +503,48 @@ def cascade_delete(t: Tables) -> ChangeResult:
         tables[side.docs] = side.docs_of(t).join(gone, "id", "left_anti")
         tables[side.lines] = side.lines_of(t).join(gone.withColumnRenamed("id", "doc_id"), "doc_id", "left_anti")
     return ChangeResult(tables, decided, ("deleted",))
+
+
+# Reference SQL (DuckDB dialect) for the outcomes of the simpler changes, over the tables as views.
+
+ASSIGN_IDS_SQL = """
+SELECT seq, (SELECT coalesce(max(id), 0) FROM parties) + row_number() OVER (ORDER BY seq) AS new_id
+FROM (SELECT DISTINCT seq FROM change_requests WHERE entity = 'party' AND action = 'insert')
+"""
+
+
+def _status_sql(entity: str, docs: str, statuses: tuple[str, ...]) -> str:
+    allowed = ", ".join(f"'{s}'" for s in statuses)
+    return f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, target_id, CASE WHEN json_valid(body) THEN body END AS body
+  FROM change_requests WHERE entity = '{entity}' AND action = 'status'
+)
+SELECT seq, target_id,
+       CASE WHEN NOT coalesce(json_type(body) = 'OBJECT', false)
+              OR NOT coalesce(json_type(body, '$.status') = 'VARCHAR'
+                              AND json_extract_string(body, '$.status') IN ({allowed}), false) THEN 'invalid'
+            WHEN target_id NOT IN (SELECT id FROM {docs}) OR target_id IS NULL THEN 'not_found'
+            ELSE 'applied' END AS outcome
+FROM r
+"""
+
+
+SET_PURCHASE_STATUS_SQL = _status_sql("purchase_doc", "purchase_docs", tuple(S.PURCHASE_STATUSES))
+SET_SALES_STATUS_SQL = _status_sql("sales_doc", "sales_docs", tuple(S.SALES_STATUSES))
+
+
+def _toggle_sql(action: str, make_active: bool, label: str) -> str:
+    wrong = "false" if make_active else "true"
+    return f"""
+WITH r AS (SELECT DISTINCT seq, target_id FROM change_requests WHERE entity = 'party' AND action = '{action}'),
+e AS (SELECT r.seq, r.target_id, p.id IS NOT NULL AND p.active = {wrong} AS eligible
+      FROM r LEFT JOIN parties p ON p.id = r.target_id),
+f AS (SELECT target_id, min(seq) AS first_seq FROM e WHERE eligible GROUP BY 1)
+SELECT e.seq, e.target_id, CASE WHEN e.eligible AND e.seq = f.first_seq THEN '{label}' ELSE 'not_found' END AS outcome
+FROM e LEFT JOIN f ON f.target_id = e.target_id
+"""
+
+
+DEACTIVATE_PARTIES_SQL = _toggle_sql("deactivate", False, "deactivated")
+REACTIVATE_PARTIES_SQL = _toggle_sql("reactivate", True, "reactivated")

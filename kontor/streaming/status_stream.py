@@ -105,3 +105,31 @@ def batch_statuses(t: Tables) -> DataFrame:
         joined = docs.join(overlay, ["side", "id"], "left")
         parts.append(joined.select("side", "id", F.coalesce("status", "_stored").alias("status"), "status_seq"))
     return parts[0].unionByName(parts[1])
+
+
+def _winners_sql(side: str, entity: str, docs: str, statuses: list[str]) -> str:
+    allowed = ", ".join(f"'{s}'" for s in statuses)
+    return f"""
+SELECT '{side}' AS side, d.id, coalesce(w.status, d.status) AS status, w.status_seq
+FROM {docs} d LEFT JOIN (
+  SELECT target_id, arg_max(json_extract_string(body, '$.status'), seq) AS status, max(seq) AS status_seq
+  FROM (SELECT DISTINCT seq, target_id, CASE WHEN json_valid(body) THEN body END AS body
+        FROM change_requests WHERE entity = '{entity}' AND action = 'status')
+  WHERE coalesce(json_type(body) = 'OBJECT'
+                 AND json_type(body, '$.status') = 'VARCHAR'
+                 AND json_extract_string(body, '$.status') IN ({allowed}), false)
+    AND target_id IN (SELECT id FROM {docs})
+  GROUP BY target_id
+) w ON w.target_id = d.id
+"""
+
+
+# Reference SQL (DuckDB dialect): the statuses after the whole feed has streamed through.
+APPLY_STATUS_STREAM_SQL = (
+    _winners_sql("purchase", "purchase_doc", "purchase_docs", ["entwurf", "offen", "teilgeliefert", "abgeschlossen", "storniert"])
+    + " UNION ALL "
+    + _winners_sql(
+        "sales", "sales_doc", "sales_docs",
+        ["entwurf", "offen", "angenommen", "abgelehnt", "teilgeliefert", "abgeschlossen", "storniert"],
+    )
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import decimal
 import math
 import os
@@ -62,6 +63,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return v.isoformat()[:10] if len(v.isoformat()) == 10 else v.isoformat()
     return v
