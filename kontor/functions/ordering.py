@@ -38,8 +38,8 @@ def row_positions(
         .withColumn("_rp_pid", F.shiftright("_rp_mid", 33))
         .withColumn("_rp_idx", F.col("_rp_mid").bitwiseAND(F.lit(_LOW_BITS)))
         .drop("_rp_mid")
-        .checkpoint()
     )
+    ranged = freeze(ranged)
     offsets = (
         ranged.groupBy("_rp_pid")
         .agg(F.count(F.lit(1)).alias("_rp_n"))
@@ -94,3 +94,15 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     return df.withColumn("_one", F.lit(1)).join(
         F.broadcast(totals.withColumn("_one", F.lit(1))), "_one"
     ).drop("_one")
+
+
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint (in spark.checkpoint.dir) and cut its lineage.
+
+    The frame is cached first so the checkpoint writes it without computing it
+    a second time; the cache is dropped once the checkpoint files exist.
+    """
+    df.persist()
+    frozen = df.checkpoint(eager=True)
+    df.unpersist()
+    return frozen

@@ -274,11 +274,17 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def _write_change(spark: SparkSession, job: str, result: changes.ChangeResult) -> DataFrame:
     """Write outcomes, rejects and the changed tables to a new run folder; return the outcomes."""
+    from kontor.plans.concurrent import run_all
+
     folder = new_run_folder(spark, job)
     result.outcomes.write.mode("errorifexists").parquet(f"{folder}/outcomes")
-    result.rejected().write.mode("errorifexists").parquet(f"{folder}/rejected")
-    snapshots.write_snapshot(result.tables, f"{folder}/snapshot")
-    return spark.read.parquet(f"{folder}/outcomes")
+    outcomes = spark.read.parquet(f"{folder}/outcomes")
+    written = result._replace(outcomes=outcomes)
+    run_all(
+        [lambda: written.rejected().write.mode("errorifexists").parquet(f"{folder}/rejected")]
+        + [(lambda n=name, d=df: snapshots.write_table(d, f"{folder}/snapshot", n)) for name, df in result.tables.items()]
+    )
+    return outcomes
 
 
 def assign_ids(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kontor.functions.ordering import freeze
 from kontor.sources.tables import SIDES, Tables
 
 MAX_ROUNDS = 64
@@ -30,7 +31,8 @@ def chain_roots(docs: DataFrame) -> DataFrame:
         F.when(resolved_now, F.col("id")).otherwise(F.col("predecessor_id")).alias("ptr"),
         F.when(resolved_now, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
         (F.col("predecessor_id").isNotNull() & F.col("_known").isNull()).alias("broken"),
-    ).checkpoint()
+    )
+    state = freeze(state)
 
     active = state.filter(~F.col("done")).count()
     for _ in range(MAX_ROUNDS):
@@ -48,7 +50,7 @@ def chain_roots(docs: DataFrame) -> DataFrame:
             (F.col("dist") + F.col("_adist")).alias("dist"),
             F.col("_abroken").alias("broken"),
         )
-        state = state.filter(F.col("done")).unionByName(stepped).checkpoint()
+        state = freeze(state.filter(F.col("done")).unionByName(stepped))
         still = state.filter(~F.col("done")).count()
         if still == active:
             break

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from kontor import schema as S
 from kontor.functions import json_body as J
-from kontor.functions.ordering import row_positions, with_totals
+from kontor.functions.ordering import freeze, row_positions, with_totals
 from kontor.operators.documents import counters
-from kontor.operators.quality import party_request_checks, requests_of
+from kontor.operators.quality import PARTY_INSERT_KEYS, party_request_checks, requests_of
 from kontor.sources.tables import Side, Tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -82,7 +82,7 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
     naming a term. conflict: the normalised email is held by any party (active
     or not) or was taken by an earlier request. The rest get consecutive ids.
     """
-    reqs = party_request_checks(J.with_parsed_body(requests_of(t, "party", "insert")))
+    reqs = party_request_checks(J.with_parsed_body(requests_of(t, "party", "insert"), PARTY_INSERT_KEYS))
     terms = t.payment_terms.select(F.col("id").alias("_term"))
     term_id = J.as_type("payment_term_id", "bigint")
     reqs = reqs.withColumn("_term_given", J.given("payment_term_id")).withColumn(
@@ -90,7 +90,7 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
     )
     reqs = reqs.join(terms, reqs["_term_value"] == terms["_term"], "left")
     term_bad = F.col("_term_given") & F.col("_term").isNull()
-    reqs = reqs.withColumn("_invalid", ~F.col("valid") | term_bad)
+    reqs = freeze(reqs.withColumn("_invalid", ~F.col("valid") | term_bad))
 
     held = t.parties.select(F.col("email").alias("_held")).filter(F.col("_held").isNotNull()).distinct()
     reqs = reqs.join(held, reqs["email"] == held["_held"], "left")
@@ -103,7 +103,7 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
     )
 
     inserted = decided.filter(F.col("outcome") == "inserted")
-    numbered = with_totals(row_positions(inserted.select("seq", "_v", "email"), [F.col("seq")], "_pos"), _max_id(t.parties))
+    numbered = with_totals(row_positions(inserted.select("seq", "_v", "_t_credit_limit", "email"), [F.col("seq")], "_pos"), _max_id(t.parties))
     numbered = numbered.withColumn("new_id", F.col("_max_id") + F.col("_pos"))
     credit = F.when(J.present("credit_limit"), J.as_type("credit_limit", "decimal(12,2)")).otherwise(
         F.lit(5000).cast(S.MONEY)
@@ -171,11 +171,11 @@ def patch_parties(t: Tables) -> ChangeResult:
     conflict: the given email is held by another party when the job begins,
     or was set earlier in the job for another party.
     """
-    reqs = J.with_parsed_body(requests_of(t, "party", "patch"))
+    reqs = J.with_parsed_body(requests_of(t, "party", "patch"), (*PARTY_TEXT_FIELDS, "credit_limit"))
     typed = {"credit_limit": (J.is_number("credit_limit"), J.as_type("credit_limit", "decimal(12,2)"))}
     reqs = reqs.withColumn("_invalid", _patch_checks(reqs, PARTY_TEXT_FIELDS, typed))
     reqs = _exists(reqs, t.parties, "_found")
-    reqs = reqs.withColumn("_email", F.when(~F.col("_invalid") & J.is_text("email"), J.text("email")))
+    reqs = freeze(reqs.withColumn("_email", F.when(~F.col("_invalid") & J.is_text("email"), J.text("email"))))
 
     holders = t.parties.select(F.col("id").alias("_holder"), F.col("email").alias("_held")).filter(F.col("_held").isNotNull())
     taken = (
@@ -235,7 +235,9 @@ def reactivate_parties(t: Tables) -> ChangeResult:
 
 def patch_articles(t: Tables) -> ChangeResult:
     """Partial updates of article name, prices and stock levels (absolute values, negatives allowed)."""
-    reqs = J.with_parsed_body(requests_of(t, "article", "patch"))
+    reqs = J.with_parsed_body(
+        requests_of(t, "article", "patch"), ("name", "sale_price", "cost_price", "stock", "min_stock")
+    )
 
     def price(key: str) -> tuple[Column, Column]:
         value = J.as_type(key, "decimal(12,4)")
@@ -267,7 +269,9 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
     restarts per year. New documents are open, dated ``as_of``, with zero
     amounts and no lines.
     """
-    reqs = J.with_parsed_body(requests_of(t, side.entity, "create"))
+    reqs = J.with_parsed_body(
+        requests_of(t, side.entity, "create"), (side.party_col, "doc_type", "notes", "payment_term_id")
+    )
     codes = t.doc_types.select(F.col("code").alias("_code"))
     doc_type = F.when(J.given("doc_type"), J.text("doc_type")).otherwise(F.lit(side.default_type))
     reqs = reqs.withColumn("_type", doc_type).withColumn(
@@ -282,8 +286,8 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
         terms, reqs["_term_value"] == terms["_term"], "left"
     )
     not_found = F.col("_pid").isNull() | (J.given("payment_term_id") & F.col("_term").isNull())
-    decided = reqs.withColumn(
-        "outcome", _outcome((invalid, INVALID), (not_found, NOT_FOUND), otherwise="created")
+    decided = freeze(
+        reqs.withColumn("outcome", _outcome((invalid, INVALID), (not_found, NOT_FOUND), otherwise="created"))
     )
 
     created = decided.filter(F.col("outcome") == "created").select("seq", "_type", "_party", "_term_value", "_v", "user_name")
@@ -334,7 +338,7 @@ def set_status(t: Tables, side: Side) -> ChangeResult:
 
     Any status may follow any other; nothing but the status changes.
     """
-    reqs = J.with_parsed_body(requests_of(t, side.entity, "status"))
+    reqs = J.with_parsed_body(requests_of(t, side.entity, "status"), ("status",))
     status = J.text("status")
     reqs = reqs.withColumn("_status", status)
     invalid = ~J.is_object() | ~F.coalesce(F.col("_status").isin(*side.statuses), F.lit(False))
@@ -372,7 +376,7 @@ def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
     reqs = requests.join(docs.select(F.col("id").alias("target_id")), "target_id", "left_semi")
     targets = reqs.select(F.col("target_id").alias("id")).distinct()
     edges = docs.select(F.col("id").alias("succ"), F.col("predecessor_id").alias("id")).join(targets, "id", "left_semi")
-    state = targets.select("id", F.lit(None).cast("long").alias("del_seq"), F.lit(False).alias("resolved")).checkpoint()
+    state = freeze(targets.select("id", F.lit(None).cast("long").alias("del_seq"), F.lit(False).alias("resolved")))
     resolved = 0
     for _ in range(MAX_ROUNDS):
         succ_state = state.select(
@@ -399,10 +403,9 @@ def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
         newly = ready.select("id").join(first_after, "id", "left").select(
             "id", F.col("_del").alias("del_seq"), F.lit(True).alias("resolved")
         )
-        state = (
+        state = freeze(
             state.join(newly.select(F.col("id").alias("_nid")), state["id"] == F.col("_nid"), "left_anti")
             .unionByName(newly)
-            .checkpoint()
         )
         now = state.filter(F.col("resolved")).count()
         if now == resolved:
@@ -421,7 +424,7 @@ def cascade_delete(t: Tables) -> ChangeResult:
     """
     from kontor.sources.tables import SIDES
 
-    reqs = (
+    reqs = freeze(
         t.change_requests.filter((F.col("action") == "delete") & F.col("entity").isin("party", *[s.entity for s in SIDES]))
         .dropDuplicates(["seq"])
         .select("seq", "entity", "target_id")

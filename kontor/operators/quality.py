@@ -32,6 +32,11 @@ def normalise_email(col: F.Column) -> F.Column:
     return F.regexp_replace(F.lower(col), _STRIP, "")
 
 
+PARTY_INSERT_KEYS = (
+    "party_type", "company", "first_name", "last_name", "email", "phone", "credit_limit", "payment_term_id",
+)
+
+
 def party_request_checks(requests: DataFrame) -> DataFrame:
     """Add ``errors`` (broken entry rules, in order), ``valid`` and the normalised ``email``.
 
@@ -61,7 +66,7 @@ def party_request_checks(requests: DataFrame) -> DataFrame:
 
 def validate_party_requests(t: Tables) -> DataFrame:
     """Entry rules for every new-party request: which rules break, and the normalised email."""
-    checked = party_request_checks(J.with_parsed_body(requests_of(t, "party", "insert")))
+    checked = party_request_checks(J.with_parsed_body(requests_of(t, "party", "insert"), PARTY_INSERT_KEYS))
     return checked.select("seq", "valid", "errors", "email")
 
 

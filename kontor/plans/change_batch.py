@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from kontor.operators import changes as C
 from kontor.operators.quality import requests_of
-from kontor.plans.snapshots import read_snapshot, write_snapshot
+from kontor.plans.concurrent import run_all
+from kontor.plans.snapshots import read_snapshot, write_snapshot, write_table
 from kontor.sources.tables import SIDES, Tables
 
 
@@ -81,10 +82,13 @@ def apply_change_batch(t: Tables, folder: str, as_of: dt.datetime = C.DEFAULT_AS
         result = step(current, as_of)
         step_dir = f"{folder}/steps/{i:02d}_{entity}_{kind}"
         result.outcomes.write.mode("errorifexists").parquet(f"{step_dir}/outcomes")
-        result.rejected().write.mode("errorifexists").parquet(f"{step_dir}/rejected")
-        write_snapshot(result.tables, f"{step_dir}/snapshot")
-        current = current.with_tables(**read_snapshot(spark, f"{step_dir}/snapshot", result.tables))
         done = spark.read.parquet(f"{step_dir}/outcomes")
+        written = result._replace(outcomes=done)
+        run_all(
+            [lambda: written.rejected().write.mode("errorifexists").parquet(f"{step_dir}/rejected")]
+            + [(lambda n=name, d=df: write_table(d, f"{step_dir}/snapshot", n)) for name, df in result.tables.items()]
+        )
+        current = current.with_tables(**read_snapshot(spark, f"{step_dir}/snapshot", result.tables))
         if "entity" not in done.columns:
             done = done.withColumn("entity", F.lit(entity))
         outcomes.append(done.select("seq", "entity", "target_id", "outcome"))

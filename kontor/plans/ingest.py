@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kontor import schema as S
 from kontor.operators import quality
+from kontor.plans.concurrent import run_all
 from kontor.plans.snapshots import write_table
 from kontor.sources.tables import Tables, read_table
 
@@ -43,18 +44,19 @@ def ingest_erp_snapshot(spark: SparkSession, source: str, folder: str) -> DataFr
     repeats_dropped, with rows_read = rows_written + rows_quarantined + repeats_dropped.
     """
     staged_dir = f"{folder}/staged"
-    raw_counts = {}
-    for name in S.ERP_TABLES:
+
+    def stage(name: str) -> int:
         raw = read_table(spark, source, name)
-        raw_counts[name] = raw.count()
         raw.dropDuplicates().write.mode("errorifexists").parquet(f"{staged_dir}/{name}.parquet")
+        return raw.count()
+
+    raw_counts = dict(zip(S.ERP_TABLES, run_all([(lambda n=name: stage(n)) for name in S.ERP_TABLES])))
     staged = Tables(spark, staged_dir)
 
     violations(staged).write.mode("errorifexists").parquet(f"{folder}/violations")
     found = spark.read.parquet(f"{folder}/violations")
 
-    rows = []
-    for name in S.ERP_TABLES:
+    def split(name: str) -> tuple:
         df = getattr(staged, name)
         bad_ids = found.filter(F.col("table_name") == name).select(F.col("record_id").alias("_rid"), "rules")
         marked = df.join(bad_ids, df["id"].eqNullSafe(bad_ids["_rid"]), "left").drop("_rid")
@@ -63,7 +65,9 @@ def ingest_erp_snapshot(spark: SparkSession, source: str, folder: str) -> DataFr
         kept = read_table(spark, f"{folder}/snapshot", name).count()
         quarantined = spark.read.parquet(f"{folder}/quarantine/{name}.parquet").count()
         deduped = spark.read.parquet(f"{staged_dir}/{name}.parquet").count()
-        rows.append((name, raw_counts[name], kept, quarantined, raw_counts[name] - deduped))
+        return (name, raw_counts[name], kept, quarantined, raw_counts[name] - deduped)
+
+    rows = run_all([(lambda n=name: split(n)) for name in S.ERP_TABLES])
     return spark.createDataFrame(
         rows, "table_name string, rows_read bigint, rows_written bigint, rows_quarantined bigint, repeats_dropped bigint"
     )

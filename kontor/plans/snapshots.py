@@ -30,8 +30,10 @@ def write_table(df: DataFrame, folder: str, name: str) -> None:
 
 
 def write_snapshot(tables: dict[str, DataFrame], folder: str) -> None:
-    for name, df in tables.items():
-        write_table(df, folder, name)
+    """Write the tables of a snapshot, as concurrent jobs."""
+    from kontor.plans.concurrent import run_all
+
+    run_all([(lambda n=name, d=df: write_table(d, folder, n)) for name, df in tables.items()])
 
 
 def read_snapshot(spark: SparkSession, folder: str, names) -> dict[str, DataFrame]:

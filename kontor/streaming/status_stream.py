@@ -27,7 +27,8 @@ def classify(batch: DataFrame, t: Tables) -> DataFrame:
     parts = []
     for side in SIDES:
         reqs = J.with_parsed_body(
-            batch.filter((F.col("entity") == side.entity) & (F.col("action") == "status")).dropDuplicates(["seq"])
+            batch.filter((F.col("entity") == side.entity) & (F.col("action") == "status")).dropDuplicates(["seq"]),
+            ("status",),
         )
         status = J.text("status")
         invalid = ~J.is_object() | ~F.coalesce(status.isin(*side.statuses), F.lit(False))
