@@ -377,8 +377,11 @@ def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
     targets = reqs.select(F.col("target_id").alias("id")).distinct()
     edges = docs.select(F.col("id").alias("succ"), F.col("predecessor_id").alias("id")).join(targets, "id", "left_semi")
     state = freeze(targets.select("id", F.lit(None).cast("long").alias("del_seq"), F.lit(False).alias("resolved")))
+    total = state.count()
     resolved = 0
     for _ in range(MAX_ROUNDS):
+        if resolved == total:
+            break
         succ_state = state.select(
             F.col("id").alias("succ"), F.col("del_seq").alias("_sdel"), F.col("resolved").alias("_sres")
         )
@@ -436,22 +439,26 @@ def cascade_delete(t: Tables) -> ChangeResult:
         doc_times.append(times.select(F.lit(side.entity).alias("entity"), "id", "del_seq"))
         deleted_docs[side.name] = times.filter(F.col("del_seq").isNotNull()).select("id")
 
+    # Only rows touching a requested target matter: restrict every large table by a semi-join
+    # against the (small) target sets before any aggregation or wide join.
+    party_reqs = reqs.filter(F.col("entity") == "party").join(
+        t.parties.select(F.col("id").alias("target_id")), "target_id", "left_semi"
+    )
+    party_targets = party_reqs.select(F.col("target_id").alias("party_id")).distinct()
+    target_addresses = t.addresses.select("id", "party_id").join(party_targets, "party_id", "left_semi")
+
     # Documents that block a party: they name it, or one of its addresses, and are deleted at del_seq (NULL: never).
     refs = []
     for side, times in zip(SIDES, doc_times):
         docs = side.docs_of(t).select("id", F.col(side.party_col).alias("party_id"), "delivery_address_id")
-        by_address = docs.join(
-            t.addresses.select(F.col("id").alias("delivery_address_id"), F.col("party_id").alias("_owner")),
-            "delivery_address_id",
-        ).select("id", F.col("_owner").alias("party_id"))
-        named = docs.select("id", "party_id").unionByName(by_address).filter(F.col("party_id").isNotNull())
-        refs.append(named.join(times.select("id", "del_seq"), "id", "left"))
+        named = docs.select("id", "party_id").join(party_targets, "party_id", "left_semi")
+        by_address = docs.select("id", "delivery_address_id").join(
+            target_addresses.select(F.col("id").alias("delivery_address_id"), "party_id"), "delivery_address_id"
+        ).select("id", "party_id")
+        refs.append(named.unionByName(by_address).join(times.select("id", "del_seq"), "id", "left"))
     blockers = refs[0].unionByName(refs[1]).groupBy("party_id").agg(
         F.max(F.when(F.col("del_seq").isNull(), 1).otherwise(0)).alias("_never"), F.max("del_seq").alias("_after")
     )
-    party_reqs = reqs.filter(F.col("entity") == "party").join(
-        t.parties.select(F.col("id").alias("target_id")), "target_id", "left_semi"
-    )
     blocked = party_reqs.join(blockers.withColumnRenamed("party_id", "target_id"), "target_id", "left")
     party_times = (
         blocked.filter(F.coalesce(F.col("_never"), F.lit(0)) == 0)
@@ -471,10 +478,12 @@ def cascade_delete(t: Tables) -> ChangeResult:
     times = existing.join(party_times.unionByName(doc_times[0]).unionByName(doc_times[1]), ["entity", "id"], "left")
     times = times.withColumn("_exists", F.lit(True))
 
-    children = t.addresses.select(F.lit("party").alias("entity"), F.col("party_id").alias("id"), F.col("id").alias("child"))
+    children = target_addresses.select(F.lit("party").alias("entity"), F.col("party_id").alias("id"), F.col("id").alias("child"))
     for side in SIDES:
+        doc_targets = reqs.filter(F.col("entity") == side.entity).select(F.col("target_id").alias("doc_id")).distinct()
         children = children.unionByName(
-            side.lines_of(t).select(F.lit(side.entity).alias("entity"), F.col("doc_id").alias("id"), F.col("id").alias("child"))
+            side.lines_of(t).select("doc_id", "id").join(doc_targets, "doc_id", "left_semi")
+            .select(F.lit(side.entity).alias("entity"), F.col("doc_id").alias("id"), F.col("id").alias("child"))
         )
     child_counts = children.groupBy("entity", "id").agg(F.countDistinct("child").alias("_children"))
 
