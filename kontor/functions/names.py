@@ -10,8 +10,8 @@ from kontor import schema as S
 
 def display_name(prefix: str = "") -> Column:
     """Company, or else first name, a space and last name (NULL if either is NULL)."""
-    c = lambda n: F.col(f"{prefix}{n}")
-    return F.coalesce(c("company"), F.concat(c("first_name"), F.lit(" "), c("last_name")))
+    company, first, last = (F.col(f"{prefix}{n}") for n in ("company", "first_name", "last_name"))
+    return F.coalesce(company, F.concat(first, F.lit(" "), last))
 
 
 def sort_name() -> Column:

@@ -464,3 +464,15 @@ def change_log(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run_folder(spark, "change_log")
     audit.change_log(load_tables(spark, root)).write.mode("append").parquet(f"{folder}/change_log.parquet")
     return spark.read.parquet(f"{folder}/change_log.parquet")
+
+
+# ---- further reports -------------------------------------------------------------------
+
+def stock_value_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Active articles, stock value at cost and short articles per article group."""
+    return reports.stock_value_by_group(load_tables(spark, root))
+
+
+def overdue_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Open invoices, open gross and overdue figures per customer as of 2026-07-01."""
+    return documents.overdue_by_customer(load_tables(spark, root))

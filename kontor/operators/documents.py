@@ -175,6 +175,25 @@ def overdue_worklist(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
     )
 
 
+def overdue_by_customer(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Receivables per customer for dunning: open invoices, their gross, overdue count, oldest overdue.
+
+    Invoices are aggregated per customer on the executors (partial sums per
+    partition), so a customer holding many invoices costs no more than others.
+    """
+    return (
+        _open_invoice_rows(t, as_of)
+        .groupBy("customer_id", "customer", "customer_no")
+        .agg(
+            F.count(F.lit(1)).alias("open_invoices"),
+            F.sum("gross_amount").cast(SUM_MONEY).alias("open_gross"),
+            F.count(F.when(F.col("days_overdue") > 0, F.lit(1))).alias("overdue_invoices"),
+            F.max("days_overdue").alias("max_days_overdue"),
+        )
+        .orderBy(F.col("max_days_overdue").desc(), F.col("customer_id"))
+    )
+
+
 def invoice_labels(t: Tables) -> DataFrame:
     """Labels 'number | customer | 1,234.50 €' for every sales invoice, any status."""
     docs = t.sales_docs.filter(F.col("doc_type") == S.INVOICE)
@@ -414,3 +433,14 @@ RECONCILE_TOTALS_SQL = (
     + " UNION ALL "
     + _reconcile_sql("sales", "sales_docs", "sales_lines")
 )
+
+OVERDUE_BY_CUSTOMER_SQL = f"""
+SELECT d.customer_id, {_DISPLAY} AS customer, p.customer_no, count(*) AS open_invoices,
+       sum(d.gross_amount) AS open_gross,
+       count(*) FILTER (WHERE coalesce(greatest(0, DATE '2026-07-01' - (d.doc_date + z.net_days)), 0) > 0) AS overdue_invoices,
+       max(coalesce(greatest(0, DATE '2026-07-01' - (d.doc_date + z.net_days)), 0)) AS max_days_overdue
+FROM sales_docs d JOIN parties p ON p.id = d.customer_id
+LEFT JOIN payment_terms z ON z.id = d.payment_term_id
+WHERE d.doc_type = 'REC' AND d.status = 'offen'
+GROUP BY 1, 2, 3
+"""

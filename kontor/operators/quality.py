@@ -43,7 +43,10 @@ def party_request_checks(requests: DataFrame) -> DataFrame:
     Expects the parsed body in ``_v`` (see :func:`kontor.functions.json_body.with_parsed_body`).
     """
     obj = J.is_object()
-    nonempty = lambda k: J.is_text(k) & (F.length(J.text(k)) > 0)
+
+    def nonempty(k: str) -> F.Column:
+        return J.is_text(k) & (F.length(J.text(k)) > 0)
+
     email_ok = J.is_text("email") & J.text("email").contains("@")
     checks = [
         ("party_type", J.is_text("party_type") & J.text("party_type").isin(*S.PARTY_TYPES)),

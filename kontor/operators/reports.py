@@ -196,6 +196,26 @@ def stock_warnings_by_urgency(t: Tables) -> DataFrame:
     )
 
 
+def stock_value_by_group(t: Tables) -> DataFrame:
+    """Inventory per article group: active articles, their stock value at cost, and how many are short.
+
+    Articles without a known group form one row with NULL group. Stock value
+    is sum(stock * cost_price) rounded to cents; negative stock lowers it.
+    """
+    groups = t.article_groups.select(F.col("id").alias("_gid"), F.col("name").alias("group_name"))
+    arts = t.articles.filter(F.col("active"))
+    joined = arts.join(groups, arts["group_id"] == groups["_gid"], "left")
+    return (
+        joined.groupBy(F.col("_gid").alias("group_id"), "group_name")
+        .agg(
+            F.count(F.lit(1)).alias("article_count"),
+            F.round(F.sum(F.col("stock") * F.col("cost_price")), 2).cast(SUM_MONEY).alias("stock_value"),
+            F.count(F.when(reorder_strict(), F.lit(1))).alias("short_count"),
+        )
+        .orderBy(F.col("stock_value").desc(), F.col("group_id").asc_nulls_last())
+    )
+
+
 def active_customers_by_month_approx(t: Tables, rsd: float = 0.01) -> DataFrame:
     """Invoices per month and an estimate of their distinct customers (HyperLogLog++).
 
@@ -319,3 +339,12 @@ STOCK_WARNINGS_BY_URGENCY_SQL = f"""
 SELECT *, CASE urgency WHEN 'KRITISCH' THEN 1 WHEN 'HOCH' THEN 2 WHEN 'NORMAL' THEN 3 ELSE 99 END AS priority
 FROM ({STOCK_WARNINGS_SQL}) w
 """
+
+STOCK_VALUE_BY_GROUP_SQL = """
+SELECT g.id AS group_id, g.name AS group_name, count(*) AS article_count,
+       round(sum(a.stock * a.cost_price), 2) AS stock_value,
+       count(*) FILTER (WHERE a.min_stock > 0 AND a.stock <= a.min_stock) AS short_count
+FROM articles a LEFT JOIN article_groups g ON g.id = a.group_id
+WHERE a.active
+GROUP BY 1, 2
+"""

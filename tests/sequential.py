@@ -63,7 +63,10 @@ def party_errors(b):
     email_ok = is_text(email) and "@" in email
     if not email_ok:
         errors.append("email")
-    nonempty = lambda k: is_text(b.get(k)) and len(b.get(k)) > 0
+
+    def nonempty(k):
+        return is_text(b.get(k)) and len(b.get(k)) > 0
+
     if not (nonempty("company") or (nonempty("first_name") and nonempty("last_name"))):
         errors.append("name")
     if "credit_limit" in b and not is_number(b["credit_limit"]):

@@ -7,6 +7,7 @@ import pytest
 from kontor.operators import documents as D
 from kontor.operators import kpis as K
 from kontor.operators import master_data as M
+from kontor.operators import reports as R
 from kontor.schema import SCHEMAS
 
 ALL = list(SCHEMAS)
@@ -45,6 +46,8 @@ CASES = [
     ("home_kpis", K.home_kpis, K.HOME_KPIS_SQL),
     ("reporting_kpis", K.reporting_kpis, K.REPORTING_KPIS_SQL),
     ("table_counts", K.table_counts, K.TABLE_COUNTS_SQL),
+    ("stock_value_by_group", R.stock_value_by_group, R.STOCK_VALUE_BY_GROUP_SQL),
+    ("overdue_by_customer", D.overdue_by_customer, D.OVERDUE_BY_CUSTOMER_SQL),
 ]
 
 
