@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
 from kontor.operators import changes, chains, documents, exports, kpis, master_data, quality, reports
 from kontor.plans import change_batch, snapshots
 from kontor.session import new_run_folder

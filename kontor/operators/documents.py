@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontor import schema as S
-from kontor.functions.names import display_name
 from kontor.operators.common import lookup, party_names, requested_ids
 from kontor.operators.reports import DEFAULT_AS_OF, SUM_MONEY, distinct_lines
 from kontor.sources.tables import SIDES, Side, Tables, purchase_side, sales_side
