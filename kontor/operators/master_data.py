@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor import schema as S
 from kontor.functions.names import is_customer, is_supplier, name_order, reorder_loose, reorder_strict
 from kontor.operators.common import lookup, requested_ids
 from kontor.sources.tables import Tables
