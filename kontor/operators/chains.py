@@ -72,3 +72,35 @@ def document_chains(t: Tables) -> DataFrame:
         chain_roots(side.docs_of(t)).select(F.lit(side.name).alias("side"), "*") for side in SIDES
     ]
     return parts[0].unionByName(parts[1])
+
+
+def _chains_sql(side: str, docs: str) -> str:
+    return f"""
+SELECT '{side}' AS side, l.id,
+       CASE WHEN cyc THEN NULL ELSE l.cur END AS root_id,
+       CASE WHEN cyc THEN NULL ELSE l.depth END AS depth,
+       NOT cyc AND d.predecessor_id IS NOT NULL AND p.id IS NULL AS broken,
+       cyc AS in_cycle
+FROM (
+  SELECT w.id, arg_max(w.cur, w.depth) AS cur, max(w.depth) AS depth
+  FROM (
+    WITH RECURSIVE w(id, cur, depth, path) AS (
+      SELECT id, id, 0, [id] FROM {docs}
+      UNION ALL
+      SELECT w.id, d.predecessor_id, w.depth + 1, list_append(w.path, d.predecessor_id)
+      FROM w JOIN {docs} d ON d.id = w.cur JOIN {docs} p ON p.id = d.predecessor_id
+      WHERE NOT list_contains(w.path, d.predecessor_id)
+    )
+    SELECT * FROM w
+  ) w
+  GROUP BY w.id
+) l
+JOIN {docs} d ON d.id = l.cur
+LEFT JOIN {docs} p ON p.id = d.predecessor_id,
+LATERAL (SELECT d.predecessor_id IS NOT NULL AND p.id IS NOT NULL AS cyc)
+"""
+
+
+# Reference SQL (DuckDB dialect): walk each chain with a visited list; stopping on a known
+# predecessor means the walk entered a loop.
+DOCUMENT_CHAINS_SQL = _chains_sql("purchase", "purchase_docs") + " UNION ALL " + _chains_sql("sales", "sales_docs")
