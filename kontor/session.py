@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,16 +35,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that write snapshots, rejects, exports or stream state put them in a
-    fresh sub-folder of it. It must be set (on a cluster, to shared storage).
+    fresh sub-folder of it. On a cluster it must be set, to shared storage. A
+    local-mode session without one (a developer machine or a test) gets a
+    fresh temporary folder, since there all executors share the one disk.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="kontor-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

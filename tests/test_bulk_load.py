@@ -42,3 +42,12 @@ def test_bulk_load_writes_a_new_table(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "snap")
     bulk_load(existing, rows, "countries", folder)
     assert sorted(r.iso_code for r in read_table(spark, folder, "countries").collect()) == ["AT", "DE"]
+
+
+def test_checkpoint_root_is_reused(spark):
+    from kontor.session import checkpoint_root, new_run_folder
+
+    root = checkpoint_root(spark)
+    assert root == spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert new_run_folder(spark, "x").startswith(root + "/kontor/x/run-")
+    assert new_run_folder(spark, "x") != new_run_folder(spark, "x")
