@@ -560,3 +560,71 @@ FROM e LEFT JOIN f ON f.target_id = e.target_id
 
 DEACTIVATE_PARTIES_SQL = _toggle_sql("deactivate", False, "deactivated")
 REACTIVATE_PARTIES_SQL = _toggle_sql("reactivate", True, "reactivated")
+
+_JSON_INTEGER = "({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND {v}::DOUBLE = floor({v}::DOUBLE)))"
+
+
+def _given(t: str) -> str:
+    return f"({t} IS NOT NULL AND {t} <> 'NULL')"
+
+
+PATCH_ARTICLES_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, target_id, CASE WHEN json_valid(body) THEN body END AS b
+  FROM change_requests WHERE entity = 'article' AND action = 'patch'
+), f AS (
+  SELECT seq, target_id, coalesce(json_type(b) = 'OBJECT', false) AS obj,
+         json_type(b, '$.name') AS t_name,
+         json_type(b, '$.sale_price') AS t_sp, json_extract(b, '$.sale_price') AS v_sp,
+         json_type(b, '$.cost_price') AS t_cp, json_extract(b, '$.cost_price') AS v_cp,
+         json_type(b, '$.stock') AS t_st, json_extract(b, '$.stock') AS v_st,
+         json_type(b, '$.min_stock') AS t_ms, json_extract(b, '$.min_stock') AS v_ms
+  FROM r
+), c AS (
+  SELECT seq, target_id,
+    NOT obj
+    OR ({_given('t_name')} AND t_name <> 'VARCHAR')
+    OR ({_given('t_sp')} AND NOT (t_sp IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(round(v_sp::DOUBLE, 4)) < 1e8))
+    OR ({_given('t_cp')} AND NOT (t_cp IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(round(v_cp::DOUBLE, 4)) < 1e8))
+    OR ({_given('t_st')} AND NOT ({_JSON_INTEGER.format(t='t_st', v='v_st')} AND v_st::DOUBLE BETWEEN -2147483648 AND 2147483647))
+    OR ({_given('t_ms')} AND NOT ({_JSON_INTEGER.format(t='t_ms', v='v_ms')} AND v_ms::DOUBLE BETWEEN -2147483648 AND 2147483647))
+    OR NOT ({_given('t_name')} OR {_given('t_sp')} OR {_given('t_cp')} OR {_given('t_st')} OR {_given('t_ms')}) AS invalid
+  FROM f
+)
+SELECT seq, target_id,
+       CASE WHEN invalid THEN 'invalid'
+            WHEN target_id IS NULL OR target_id NOT IN (SELECT id FROM articles) THEN 'not_found'
+            ELSE 'updated' END AS outcome
+FROM c
+"""
+
+
+def _insert_parties_sql() -> str:
+    from kontor.operators.quality import VALIDATE_PARTY_REQUESTS_SQL
+
+    return f"""
+WITH v AS ({VALIDATE_PARTY_REQUESTS_SQL}),
+r AS (
+  SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS b
+  FROM change_requests WHERE entity = 'party' AND action = 'insert'
+), t AS (
+  SELECT seq, json_type(b, '$.payment_term_id') AS tt, json_extract(b, '$.payment_term_id') AS tv FROM r
+), c AS (
+  SELECT v.seq, v.email,
+         NOT v.valid OR ({_given('tt')} AND NOT coalesce({_JSON_INTEGER.format(t='tt', v='tv')}
+             AND tv::DOUBLE IN (SELECT id FROM payment_terms), false)) AS invalid
+  FROM v JOIN t USING (seq)
+), k AS (
+  SELECT c.*, NOT invalid AND email NOT IN (SELECT email FROM parties WHERE email IS NOT NULL) AS candidate FROM c
+), w AS (
+  SELECT k.*, candidate AND seq = min(CASE WHEN candidate THEN seq END) OVER (PARTITION BY email) AS winner FROM k
+)
+SELECT seq,
+       CASE WHEN winner THEN (SELECT coalesce(max(id), 0) FROM parties)
+            + sum(CASE WHEN winner THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS target_id,
+       CASE WHEN invalid THEN 'invalid' WHEN winner THEN 'inserted' ELSE 'conflict' END AS outcome
+FROM w
+"""
+
+
+INSERT_PARTIES_SQL = _insert_parties_sql()
