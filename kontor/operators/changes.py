@@ -628,3 +628,47 @@ FROM w
 
 
 INSERT_PARTIES_SQL = _insert_parties_sql()
+
+
+def _create_docs_sql(entity: str, docs: str, party_col: str, default_type: str, year: int = 2026) -> str:
+    party_int = _JSON_INTEGER.format(t="tp", v="vp")
+    term_int = _JSON_INTEGER.format(t="tt", v="tv")
+    return f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, CASE WHEN json_valid(body) THEN body END AS b
+  FROM change_requests WHERE entity = '{entity}' AND action = 'create'
+), f AS (
+  SELECT seq, coalesce(json_type(b) = 'OBJECT', false) AS obj,
+         json_type(b, '$.{party_col}') AS tp, json_extract(b, '$.{party_col}') AS vp,
+         CASE WHEN {_given("json_type(b, '$.doc_type')")}
+              THEN CASE WHEN json_type(b, '$.doc_type') = 'VARCHAR' THEN json_extract_string(b, '$.doc_type') END
+              ELSE '{default_type}' END AS typ,
+         json_type(b, '$.payment_term_id') AS tt, json_extract(b, '$.payment_term_id') AS tv
+  FROM r
+), c AS (
+  SELECT seq, typ,
+         NOT obj OR NOT coalesce({party_int}, false) OR NOT coalesce(typ IN (SELECT code FROM doc_types), false) AS invalid,
+         NOT coalesce(vp::DOUBLE IN (SELECT id FROM parties), false)
+           OR ({_given('tt')} AND NOT coalesce({term_int} AND tv::DOUBLE IN (SELECT id FROM payment_terms), false)) AS nf
+  FROM f
+), used AS (
+  SELECT doc_type, max(TRY_CAST(substr(doc_no, length(doc_type) + 7) AS BIGINT)) AS m
+  FROM {docs}
+  WHERE starts_with(doc_no, doc_type || '-') AND regexp_full_match(substr(doc_no, length(doc_type) + 2), '[0-9]{{4}}-[0-9]+')
+  GROUP BY 1
+), k AS (
+  SELECT c.*, CASE WHEN invalid THEN 'invalid' WHEN nf THEN 'not_found' ELSE 'created' END AS outcome FROM c
+)
+SELECT seq,
+       CASE WHEN outcome = 'created' THEN (SELECT coalesce(max(id), 0) FROM {docs})
+            + sum(CASE WHEN outcome = 'created' THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) END AS target_id,
+       outcome,
+       CASE WHEN outcome = 'created' THEN typ || '-{year}-' || printf('%04d',
+            coalesce((SELECT m FROM used WHERE used.doc_type = k.typ), 0)
+            + sum(CASE WHEN outcome = 'created' THEN 1 ELSE 0 END) OVER (PARTITION BY typ ORDER BY seq ROWS UNBOUNDED PRECEDING)) END AS doc_no
+FROM k
+"""
+
+
+CREATE_PURCHASE_DOCS_SQL = _create_docs_sql("purchase_doc", "purchase_docs", "supplier_id", "BES")
+CREATE_SALES_DOCS_SQL = _create_docs_sql("sales_doc", "sales_docs", "customer_id", "ANG")
