@@ -672,3 +672,44 @@ FROM k
 
 CREATE_PURCHASE_DOCS_SQL = _create_docs_sql("purchase_doc", "purchase_docs", "supplier_id", "BES")
 CREATE_SALES_DOCS_SQL = _create_docs_sql("sales_doc", "sales_docs", "customer_id", "ANG")
+
+
+def _patch_parties_sql() -> str:
+    texts = ["company", "first_name", "last_name", "email", "phone"]
+    type_cols = ",\n         ".join(f"json_type(b, '$.{k}') AS t_{k}" for k in texts + ["credit_limit"])
+    wrong = " OR ".join(f"({_given(f't_{k}')} AND t_{k} <> 'VARCHAR')" for k in texts)
+    nothing = " AND ".join(f"NOT {_given(f't_{k}')}" for k in texts + ["credit_limit"])
+    return f"""
+WITH r AS (
+  SELECT DISTINCT ON (seq) seq, target_id, CASE WHEN json_valid(body) THEN body END AS b
+  FROM change_requests WHERE entity = 'party' AND action = 'patch'
+), f AS (
+  SELECT seq, target_id, coalesce(json_type(b) = 'OBJECT', false) AS obj,
+         {type_cols},
+         json_extract_string(b, '$.email') AS v_email
+  FROM r
+), c AS (
+  SELECT seq, target_id,
+         NOT obj OR {wrong}
+         OR ({_given('t_credit_limit')} AND t_credit_limit NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))
+         OR ({nothing}) AS invalid,
+         coalesce(target_id IN (SELECT id FROM parties), false) AS found,
+         CASE WHEN t_email = 'VARCHAR' THEN v_email END AS email
+  FROM f
+), h AS (
+  SELECT c.*, NOT invalid AND email IS NOT NULL
+         AND EXISTS (SELECT 1 FROM parties p WHERE p.email = c.email AND p.id <> c.target_id) AS held_by_other
+  FROM c
+), o AS (
+  SELECT email, arg_min(target_id, seq) AS owner
+  FROM h WHERE NOT invalid AND found AND email IS NOT NULL AND NOT held_by_other GROUP BY email
+)
+SELECT h.seq, h.target_id,
+       CASE WHEN invalid THEN 'invalid' WHEN NOT found THEN 'not_found'
+            WHEN h.email IS NOT NULL AND (held_by_other OR o.owner <> h.target_id) THEN 'conflict'
+            ELSE 'updated' END AS outcome
+FROM h LEFT JOIN o ON o.email = h.email
+"""
+
+
+PATCH_PARTIES_SQL = _patch_parties_sql()
