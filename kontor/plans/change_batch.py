@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kontor.operators import changes as C
 from kontor.operators.quality import requests_of
 from kontor.plans.concurrent import run_all
-from kontor.plans.snapshots import read_snapshot, write_snapshot, write_table
+from kontor.plans.snapshots import read_snapshot, write_table
 from kontor.sources.tables import SIDES, Tables
 
 
@@ -55,6 +55,8 @@ def toggle_activity(t: Tables) -> C.ChangeResult:
     return C.ChangeResult({"parties": new}, decided.select("seq", "target_id", "outcome"), ("reactivated", "deactivated"))
 
 
+REJECTED = (C.INVALID, C.NOT_FOUND, C.CONFLICT)
+
 STEPS = [
     ("party", "insert", lambda t, as_of: C.insert_parties(t, as_of)),
     ("party", "patch", lambda t, as_of: C.patch_parties(t)),
@@ -70,10 +72,11 @@ STEPS = [
 
 
 def apply_change_batch(t: Tables, folder: str, as_of: dt.datetime = C.DEFAULT_AS_OF) -> DataFrame:
-    """Apply all change requests, writing each step's snapshot and rejects under ``folder``.
+    """Apply all change requests, writing each step's outcomes and snapshot under ``folder``.
 
     Returns one row per request: seq, entity, action, target_id, outcome.
-    The final snapshot is under ``folder/snapshot``.
+    The final snapshot is under ``folder/snapshot`` and the rejected requests,
+    with their reason, under ``folder/rejected``.
     """
     spark = t.spark
     outcomes = []
@@ -81,20 +84,23 @@ def apply_change_batch(t: Tables, folder: str, as_of: dt.datetime = C.DEFAULT_AS
     for i, (entity, kind, step) in enumerate(STEPS):
         result = step(current, as_of)
         step_dir = f"{folder}/steps/{i:02d}_{entity}_{kind}"
-        result.outcomes.write.mode("errorifexists").parquet(f"{step_dir}/outcomes")
-        done = spark.read.parquet(f"{step_dir}/outcomes")
-        written = result._replace(outcomes=done)
         run_all(
-            [lambda: written.rejected().write.mode("errorifexists").parquet(f"{step_dir}/rejected")]
+            [lambda: result.outcomes.write.mode("errorifexists").parquet(f"{step_dir}/outcomes")]
             + [(lambda n=name, d=df: write_table(d, f"{step_dir}/snapshot", n)) for name, df in result.tables.items()]
         )
         current = current.with_tables(**read_snapshot(spark, f"{step_dir}/snapshot", result.tables))
+        done = spark.read.parquet(f"{step_dir}/outcomes")
         if "entity" not in done.columns:
             done = done.withColumn("entity", F.lit(entity))
         outcomes.append(done.select("seq", "entity", "target_id", "outcome"))
-    changed = ["parties", "addresses", "articles", "purchase_docs", "purchase_lines", "sales_docs", "sales_lines"]
-    write_snapshot({name: getattr(current, name) for name in changed}, f"{folder}/snapshot")
     requests = t.change_requests.dropDuplicates(["seq"]).select("seq", "action")
-    return reduce(DataFrame.unionByName, outcomes).join(requests, "seq").select(
+    everything = reduce(DataFrame.unionByName, outcomes).join(requests, "seq").select(
         "seq", "entity", "action", "target_id", "outcome"
     )
+    changed = ["parties", "addresses", "articles", "purchase_docs", "purchase_lines", "sales_docs", "sales_lines"]
+    run_all(
+        [lambda: everything.filter(F.col("outcome").isin(*REJECTED)).withColumnRenamed("outcome", "reason")
+         .write.mode("errorifexists").parquet(f"{folder}/rejected")]
+        + [(lambda n=name: write_table(getattr(current, n), f"{folder}/snapshot", n)) for name in changed]
+    )
+    return everything
