@@ -19,14 +19,20 @@ def sort_name() -> Column:
     return F.coalesce(F.col("company"), F.concat(F.col("last_name"), F.lit(" "), F.col("first_name")))
 
 
+def company_or_last_name() -> Column:
+    """The shorter sort key of search results and the parties export: company, else last name."""
+    return F.coalesce(F.col("company"), F.col("last_name"))
+
+
 def german(col: Column) -> Column:
     """The column under German collation, for name sorting (umlauts sort with their base letter)."""
     return F.collate(col, "de")
 
 
-def name_order(*tie_breakers: str) -> list[Column]:
-    """Sort order of party lists: sort name in German collation, NULLs last, then the tie breakers."""
-    return [german(sort_name()).asc_nulls_last(), *[F.col(c).asc() for c in tie_breakers]]
+def name_order(*tie_breakers: str, key: Column | None = None) -> list[Column]:
+    """Sort order of party lists: sort name (or ``key``) in German collation, NULLs last, then the tie breakers."""
+    key = sort_name() if key is None else key
+    return [german(key).asc_nulls_last(), *[F.col(c).asc() for c in tie_breakers]]
 
 
 def is_customer(col: str = "party_type") -> Column:

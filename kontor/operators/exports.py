@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor import schema as S
-from kontor.functions.names import display_name, german, reorder_loose, sort_name
+from kontor.functions.names import company_or_last_name, display_name, german, reorder_loose
 from kontor.operators.reports import distinct_lines
 from kontor.sources.tables import Tables
 
@@ -25,12 +25,15 @@ DEFAULT_NAMESPACE = "urn:kontor:rechnung:1.0"
 # ---- parties JSON ----------------------------------------------------------------------
 
 def export_parties(t: Tables) -> DataFrame:
-    """Active parties with their payment-term name, in German name order, values unchanged."""
+    """Active parties with their payment-term name, values unchanged.
+
+    Ordered by company, else last name (German collation, NULLs last), then id.
+    """
     terms = t.payment_terms.select(F.col("id").alias("_term"), F.col("name").alias("zahlungsbedingung"))
     parties = t.parties.filter(F.col("active"))
     return (
         parties.join(terms, parties["payment_term_id"] == terms["_term"], "left")
-        .orderBy(german(sort_name()).asc_nulls_last(), F.col("id"))
+        .orderBy(german(company_or_last_name()).asc_nulls_last(), F.col("id"))
         .select(
             "id",
             F.col("party_type").alias("typ"),

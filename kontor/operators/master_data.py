@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.functions.names import is_customer, is_supplier, name_order, reorder_loose, reorder_strict
+from kontor.functions.names import (
+    company_or_last_name,
+    is_customer,
+    is_supplier,
+    name_order,
+    reorder_loose,
+    reorder_strict,
+)
 from kontor.operators.common import lookup, requested_ids
 from kontor.sources.tables import Tables
 
@@ -75,7 +82,8 @@ def like_pattern(q: str) -> str:
 def search_parties(t: Tables, q: str = "berg", limit: int = 50) -> DataFrame:
     """Active parties whose company, names or email contain ``q``, ignoring case; the first ``limit``.
 
-    ``q`` is stripped and must keep at least two characters.
+    ``q`` is stripped and must keep at least two characters. Results are ordered
+    by company, else last name (German collation, NULLs last), then id.
     """
     import re
 
@@ -89,7 +97,7 @@ def search_parties(t: Tables, q: str = "berg", limit: int = 50) -> DataFrame:
         hit = cond if hit is None else hit | cond
     return (
         t.parties.filter(F.col("active") & hit)
-        .orderBy(*name_order("id"))
+        .orderBy(*name_order("id", key=company_or_last_name()))
         .limit(limit)
         .select("id", "party_type", "company", "first_name", "last_name", "email", "active")
     )
@@ -207,7 +215,7 @@ SELECT id, party_type, company, first_name, last_name, email, active
 FROM parties
 WHERE active AND (lower(company) LIKE '%berg%' OR lower(first_name) LIKE '%berg%'
                   OR lower(last_name) LIKE '%berg%' OR lower(email) LIKE '%berg%')
-ORDER BY coalesce(company, last_name || ' ' || first_name) COLLATE de NULLS LAST, id
+ORDER BY coalesce(company, last_name) COLLATE de NULLS LAST, id
 LIMIT 50
 """
 

@@ -137,3 +137,16 @@ def test_top_articles_counts_order_and_invoice(spark):
     assert (row.article_id, row.total_quantity, row.net_revenue, row.rank) == (7, Decimal("4.000"), Decimal("20.00"), 1)
     [only_invoices] = R.top_articles(t, doc_types=("REC",)).collect()
     assert only_invoices.net_revenue == Decimal("10.00")
+
+
+def test_search_and_export_sort_by_company_else_last_name(spark):
+    from kontor.operators import exports as X
+
+    # Party 2 has a last name but no first name: the list's key is NULL, the search key is "Adler".
+    parties = spark.createDataFrame(
+        [party(1, "Zeta Berg"), party(2, None, None, "Adler", email="berg2@x.test"), party(3, "Mitte Berg")], S.PARTIES
+    )
+    t = Tables(spark, parties=parties, payment_terms=spark.createDataFrame([], S.PAYMENT_TERMS))
+    assert [r.id for r in M.search_parties(t, q="berg").collect()] == [2, 3, 1]
+    assert [r.id for r in X.export_parties(t).collect()] == [2, 3, 1]
+    assert [r.id for r in M.list_parties(t).collect()] == [3, 1, 2]
