@@ -19,31 +19,45 @@ from kontor.sources.tables import SIDES, Tables
 MAX_ROUNDS = 64
 
 
-def chain_roots(docs: DataFrame) -> DataFrame:
-    """(id, root_id, depth, broken, in_cycle) for documents given as (id, predecessor_id)."""
-    nodes = docs.select("id", "predecessor_id")
-    known = nodes.select(F.col("id").alias("_known"))
-    start = nodes.join(known, nodes["predecessor_id"] == known["_known"], "left")
+def chain_roots(docs: DataFrame, group: str | None = None) -> DataFrame:
+    """(id, root_id, depth, broken, in_cycle) for documents given as (id, predecessor_id).
+
+    With ``group``, chains are followed within each value of that column
+    (e.g. the side), and the column is kept in the result.
+    """
+    keys = [group] if group else []
+    nodes = docs.select(*keys, "id", "predecessor_id")
+    known = nodes.select(*[F.col(k).alias(f"_k{k}") for k in keys], F.col("id").alias("_known"))
+    start = nodes.join(
+        known,
+        [nodes["predecessor_id"] == known["_known"]] + [nodes[k] == known[f"_k{k}"] for k in keys],
+        "left",
+    ).select(*keys, "id", "predecessor_id", "_known")
     resolved_now = F.col("predecessor_id").isNull() | F.col("_known").isNull()
-    state = start.select(
-        "id",
-        F.when(resolved_now, F.lit(True)).otherwise(F.lit(False)).alias("done"),
-        F.when(resolved_now, F.col("id")).otherwise(F.col("predecessor_id")).alias("ptr"),
-        F.when(resolved_now, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
-        (F.col("predecessor_id").isNotNull() & F.col("_known").isNull()).alias("broken"),
+    state = freeze(
+        start.select(
+            *keys,
+            "id",
+            resolved_now.alias("done"),
+            F.when(resolved_now, F.col("id")).otherwise(F.col("predecessor_id")).alias("ptr"),
+            F.when(resolved_now, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("dist"),
+            (F.col("predecessor_id").isNotNull() & F.col("_known").isNull()).alias("broken"),
+        )
     )
-    state = freeze(state)
 
     active = state.filter(~F.col("done")).count()
     for _ in range(MAX_ROUNDS):
         if active == 0:
             break
         ahead = state.select(
+            *[F.col(k).alias(f"_a{k}") for k in keys],
             F.col("id").alias("_aid"), F.col("done").alias("_adone"), F.col("ptr").alias("_aptr"),
             F.col("dist").alias("_adist"), F.col("broken").alias("_abroken"),
         )
         pending = state.filter(~F.col("done"))
-        stepped = pending.join(ahead, pending["ptr"] == ahead["_aid"], "inner").select(
+        cond = [pending["ptr"] == ahead["_aid"]] + [pending[k] == ahead[f"_a{k}"] for k in keys]
+        stepped = pending.join(ahead, cond, "inner").select(
+            *[pending[k] for k in keys],
             "id",
             F.col("_adone").alias("done"),
             F.col("_aptr").alias("ptr"),
@@ -58,6 +72,7 @@ def chain_roots(docs: DataFrame) -> DataFrame:
 
     cyc = ~F.col("done")
     return state.select(
+        *keys,
         "id",
         F.when(cyc, F.lit(None)).otherwise(F.col("ptr")).cast("long").alias("root_id"),
         F.when(cyc, F.lit(None)).otherwise(F.col("dist")).cast("int").alias("depth"),
@@ -67,11 +82,12 @@ def chain_roots(docs: DataFrame) -> DataFrame:
 
 
 def document_chains(t: Tables) -> DataFrame:
-    """Root, depth, broken and in-cycle flags for every document of both header tables."""
-    parts = [
-        chain_roots(side.docs_of(t)).select(F.lit(side.name).alias("side"), "*") for side in SIDES
-    ]
-    return parts[0].unionByName(parts[1])
+    """Root, depth, broken and in-cycle flags for every document of both header tables.
+
+    Both tables are walked together, keyed by side, so the rounds run once.
+    """
+    both = [side.docs_of(t).select(F.lit(side.name).alias("side"), "id", "predecessor_id") for side in SIDES]
+    return chain_roots(both[0].unionByName(both[1]), group="side")
 
 
 def _chains_sql(side: str, docs: str) -> str:
