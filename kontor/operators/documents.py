@@ -16,6 +16,7 @@ from kontor.operators.common import lookup, party_names, requested_ids
 from kontor.operators.reports import DEFAULT_AS_OF, SUM_MONEY, distinct_lines
 from kontor.sources.tables import SIDES, Side, Tables, purchase_side, sales_side
 
+SIDE_BY_NAME = {side.name: side for side in SIDES}
 HEADER_COLUMNS = ["id", "doc_no", "doc_type", "doc_date", "status", "net_amount", "vat_amount", "gross_amount", "paid_on"]
 
 
@@ -37,7 +38,7 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("doc_date").desc(), F.col("id").desc())
 
 
-def _filtered(df: DataFrame, **filters) -> DataFrame:
+def filtered(df: DataFrame, **filters) -> DataFrame:
     """Apply each filter that is given (not None) as an exact match; 0 and '' are real values."""
     for col, value in filters.items():
         if value is not None:
@@ -49,7 +50,7 @@ def list_purchase_docs(
     t: Tables, doc_type: str | None = None, status: str | None = None, supplier_id: int | None = None
 ) -> DataFrame:
     """Purchase headers with the supplier's display name, optionally filtered, newest first."""
-    docs = _filtered(t.purchase_docs, doc_type=doc_type, status=status, supplier_id=supplier_id)
+    docs = filtered(t.purchase_docs, doc_type=doc_type, status=status, supplier_id=supplier_id)
     out = _with_party(t, purchase_side, docs, "left", with_number=False)
     return _newest_first(out).select(*_header_columns(purchase_side), "supplier")
 
@@ -58,7 +59,7 @@ def list_sales_docs(
     t: Tables, doc_type: str | None = None, status: str | None = None, customer_id: int | None = None
 ) -> DataFrame:
     """Sales headers with the customer's display name and number, optionally filtered, newest first."""
-    docs = _filtered(t.sales_docs, doc_type=doc_type, status=status, customer_id=customer_id)
+    docs = filtered(t.sales_docs, doc_type=doc_type, status=status, customer_id=customer_id)
     out = _with_party(t, sales_side, docs, "left", with_number=True)
     return _newest_first(out).select(*_header_columns(sales_side), "customer", "customer_no")
 
@@ -130,7 +131,8 @@ def sales_doc_lines(t: Tables, ids: DataFrame | None = None) -> DocLines:
     return doc_lines(t, sales_side, ids)
 
 
-def _open_invoice_rows(t: Tables, as_of: dt.date | str) -> DataFrame:
+def open_invoice_rows(t: Tables, as_of: dt.date | str) -> DataFrame:
+    """Open invoices of known customers with due date, age and days overdue, unsorted."""
     day = F.to_date(F.lit(str(as_of)))
     docs = t.sales_docs.filter((F.col("doc_type") == S.INVOICE) & (F.col("status") == S.OPEN))
     parties = party_names(t, "_party_id", "customer", "customer_no")
@@ -153,7 +155,7 @@ def open_invoices(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     only, whatever ``paid_on`` says.
     """
     return (
-        _open_invoice_rows(t, as_of)
+        open_invoice_rows(t, as_of)
         .orderBy(F.col("due_date").asc_nulls_last(), F.col("id"))
         .select(
             "id", "doc_no", "doc_date", "age_days", "customer_no", "customer", "net_days", "due_date",
@@ -165,7 +167,7 @@ def open_invoices(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
 def overdue_worklist(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Dunning worklist: open invoices, most overdue first, including those not yet due."""
     return (
-        _open_invoice_rows(t, as_of)
+        open_invoice_rows(t, as_of)
         .orderBy(F.col("days_overdue").desc(), F.col("id"))
         .select(
             "id", "doc_no", "doc_date", "age_days", "customer_no", "customer", "due_date", "days_overdue",
@@ -181,7 +183,7 @@ def overdue_by_customer(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> Data
     partition), so a customer holding many invoices costs no more than others.
     """
     return (
-        _open_invoice_rows(t, as_of)
+        open_invoice_rows(t, as_of)
         .groupBy("customer_id", "customer", "customer_no")
         .agg(
             F.count(F.lit(1)).alias("open_invoices"),
@@ -296,7 +298,6 @@ def reconcile_totals(t: Tables) -> DataFrame:
 
 
 
-SIDE_BY_NAME = {side.name: side for side in SIDES}
 
 
 # Reference SQL (DuckDB dialect) at default parameters, over the tables as views of their own names.

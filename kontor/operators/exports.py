@@ -139,12 +139,14 @@ def shortest_decimal_text(col: Column) -> Column:
     return F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
 
 
-def export_invoices(t: Tables, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
-    """(id, file_name, xml) for every invoice (REC, any status) of a known customer.
+def export_invoices(t: Tables, namespace: str = DEFAULT_NAMESPACE, ids: DataFrame | None = None) -> DataFrame:
+    """(id, file_name, xml) for every invoice (REC, any status) of a known customer, or for ``ids`` only.
 
     Lines are grouped per document (a bounded list) and ordered by line number.
     """
     docs = t.sales_docs.filter(F.col("doc_type") == S.INVOICE)
+    if ids is not None:
+        docs = docs.join(ids.select("id"), "id", "left_semi")
     customers = t.parties.select(F.col("id").alias("_cid"), display_name().alias("_name"), F.col("email").alias("_email"))
     lines = distinct_lines(
         t.sales_lines.join(docs.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")

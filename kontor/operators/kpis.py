@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kontor import schema as S
 from kontor.functions.names import is_customer, is_supplier, reorder_loose, reorder_strict
 from kontor.operators import reports
-from kontor.operators.documents import _filtered, _open_invoice_rows
+from kontor.operators.documents import filtered, open_invoice_rows
 from kontor.operators.reports import DEFAULT_AS_OF, SUM_MONEY
 from kontor.sources.tables import Tables
 
@@ -60,17 +60,17 @@ def _doc_kpis(docs: DataFrame) -> DataFrame:
 
 def purchase_kpis(t: Tables, doc_type=None, status=None, supplier_id=None) -> DataFrame:
     """Count, open count and gross total over the filtered purchase documents."""
-    return _doc_kpis(_filtered(t.purchase_docs, doc_type=doc_type, status=status, supplier_id=supplier_id))
+    return _doc_kpis(filtered(t.purchase_docs, doc_type=doc_type, status=status, supplier_id=supplier_id))
 
 
 def sales_kpis(t: Tables, doc_type=None, status=None, customer_id=None) -> DataFrame:
     """Count, open count and gross total over the filtered sales documents."""
-    return _doc_kpis(_filtered(t.sales_docs, doc_type=doc_type, status=status, customer_id=customer_id))
+    return _doc_kpis(filtered(t.sales_docs, doc_type=doc_type, status=status, customer_id=customer_id))
 
 
 def receivables_kpis(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Open invoice count, their gross sum, and how many are overdue."""
-    return _open_invoice_rows(t, as_of).agg(
+    return open_invoice_rows(t, as_of).agg(
         F.count(F.lit(1)).alias("open_count"),
         _money_sum("gross_amount").alias("open_gross"),
         count_if(F.col("days_overdue") > 0).alias("overdue_count"),
@@ -86,7 +86,7 @@ def home_kpis(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     orders = t.purchase_docs.agg(
         count_if((F.col("doc_type") == S.PURCHASE_ORDER) & (F.col("status") == S.OPEN)).alias("open_purchase_orders")
     )
-    invoices = _open_invoice_rows(t, as_of).agg(
+    invoices = open_invoice_rows(t, as_of).agg(
         F.count(F.lit(1)).alias("open_invoices"), count_if(F.col("days_overdue") > 0).alias("overdue_invoices")
     )
     reorder = t.articles.agg(count_if(F.col("active") & reorder_strict()).alias("reorder_articles"))

@@ -132,3 +132,15 @@ def test_invoice_file_names_stay_apart(spark):
     names = sorted(r.path_name for r in X.write_invoices_xml(df, path).collect())
     assert names == ["A_B.xml", "REC-1.1.xml", "REC-1.2.xml"]
     assert open(os.path.join(path, "REC-1.2.xml")).read() == "<b/>"
+
+
+def test_invoice_export_for_chosen_ids(spark):
+    docs = spark.createDataFrame([_doc(1, "REC", 1), _doc(2, "REC", 1)], S.SALES_DOCS)
+    t = Tables(
+        spark,
+        sales_docs=docs,
+        sales_lines=spark.createDataFrame([], S.LINES),
+        parties=spark.createDataFrame([_party(1, "A")], S.PARTIES),
+    )
+    ids = spark.createDataFrame([(2,)], "id long")
+    assert [r.id for r in X.export_invoices(t, ids=ids).collect()] == [2]
