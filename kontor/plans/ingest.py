@@ -78,3 +78,34 @@ def register(spark: SparkSession, folder: str) -> Tables:
     t = Tables(spark, f"{folder}/snapshot")
     t.register_views()
     return t
+
+
+def _ingest_sql() -> str:
+    dedup = ",\n  ".join(f"{name} AS (SELECT DISTINCT * FROM {name})" for name in S.ERP_TABLES)
+    checks = " UNION ".join(
+        f"({sql})"
+        for sql in (
+            quality.CHECK_COLUMNS_SQL, quality.CHECK_DOMAINS_SQL, quality.CHECK_UNIQUE_SQL, quality.CHECK_FOREIGN_KEYS_SQL,
+        )
+    )
+    per_table = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS deduped, "
+        f"(SELECT count(*) FROM {name} x WHERE EXISTS (SELECT 1 FROM bad b WHERE b.table_name = '{name}' "
+        f"AND b.record_id IS NOT DISTINCT FROM x.id)) AS quarantined"
+        for name in S.ERP_TABLES
+    )
+    raw = " UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS rows_read FROM {name}" for name in S.ERP_TABLES)
+    return f"""
+SELECT r.table_name, r.rows_read, d.deduped - d.quarantined AS rows_written, d.quarantined AS rows_quarantined,
+       r.rows_read - d.deduped AS repeats_dropped
+FROM ({raw}) r
+JOIN (
+  WITH {dedup},
+  bad AS (SELECT DISTINCT table_name, record_id FROM ({checks}) v)
+  {per_table}
+) d USING (table_name)
+"""
+
+
+# Reference SQL (DuckDB dialect): the counts per table, with the checks run over de-duplicated rows.
+INGEST_ERP_SNAPSHOT_SQL = _ingest_sql()

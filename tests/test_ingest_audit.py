@@ -76,3 +76,9 @@ def test_id_ranges_cover_everything_once():
     assert set(hits.values()) == {1}
     assert id_range_predicates(3, 2, 4) == ["id IS NULL"]
     assert changes.DEFAULT_AS_OF.year == 2026
+
+
+def test_ingest_counts_match_sql(spark, oracle):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
+    oracle(ingest.ingest_erp_snapshot(spark, root, folder), root, ingest.INGEST_ERP_SNAPSHOT_SQL, list(S.SCHEMAS))
