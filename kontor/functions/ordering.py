@@ -89,11 +89,13 @@ def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach the columns of a one-row aggregate to every row of ``df``.
 
     ``totals`` must be a global aggregate (no grouping), which has exactly one
-    row, so broadcasting it is safe. The join is an equi-join on a constant key.
+    row. It runs once as a scalar subquery and its values are attached to each
+    row as constants: no join and no shuffle of ``df``.
     """
-    return df.withColumn("_one", F.lit(1)).join(
-        F.broadcast(totals.withColumn("_one", F.lit(1))), "_one"
-    ).drop("_one")
+    packed = totals.select(F.struct(*totals.columns)).scalar()
+    return df.withColumn("_totals", packed).select("*", *[F.col(f"_totals.{c}").alias(c) for c in totals.columns]).drop(
+        "_totals"
+    )
 
 
 def freeze(df: DataFrame) -> DataFrame:

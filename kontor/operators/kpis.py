@@ -1,8 +1,8 @@
 """One-row KPI figures for the dashboards, and the table row counts.
 
 Each figure is a global aggregate computed on the executors (partial, then
-final aggregation); only one row per figure ever reaches the driver. Several
-figures are combined by joining one-row frames on a constant key.
+final aggregation). Several figures are combined as scalar subqueries of one
+row, so no join is involved.
 """
 
 from __future__ import annotations
@@ -26,9 +26,10 @@ def count_if(cond: F.Column) -> F.Column:
 
 
 def combine(*frames: DataFrame) -> DataFrame:
-    """Put one-row frames side by side (each has exactly one row, so this is a scalar join)."""
-    keyed = [f.withColumn("_one", F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(F.broadcast(b), "_one"), keyed).drop("_one")
+    """Put one-row aggregates side by side as one row; each runs once as a scalar subquery."""
+    spark = frames[0].sparkSession
+    packed = [f.select(F.struct(*f.columns)).scalar().alias(f"_f{i}") for i, f in enumerate(frames)]
+    return spark.range(1).select(*packed).select(*[f"_f{i}.*" for i in range(len(frames))])
 
 
 def _money_sum(col: str) -> F.Column:
