@@ -14,9 +14,10 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kontor.functions.ordering import row_positions
 from kontor.operators import changes as C
 from kontor.operators.quality import requests_of
 from kontor.plans.concurrent import run_all
@@ -30,17 +31,24 @@ def toggle_activity(t: Tables) -> C.ChangeResult:
     After any such request the party's active flag equals what the request
     asks for, whether it succeeded or not. So a request succeeds exactly when
     it asks for something else than the previous request for that party did
-    (for the first one: than the stored flag); no request-by-request loop is
-    needed, only ``lag`` within each party's requests.
+    (for the first one: than the stored flag). The previous request is found
+    without grouping a party's requests into one task: requests are numbered
+    in (party, seq) order by the distributed numbering, and each one is joined
+    to the row numbered one lower, which belongs to the same party or is the
+    previous party's last request.
     """
     reqs = requests_of(t, "party", "deactivate").unionByName(requests_of(t, "party", "reactivate"))
-    reqs = reqs.withColumn("_want", F.col("action") == "reactivate")
+    reqs = reqs.select("seq", "target_id", (F.col("action") == "reactivate").alias("_want"))
+    numbered = row_positions(reqs, [F.col("target_id").asc_nulls_first(), F.col("seq")], "_pos")
+    previous = numbered.select(
+        (F.col("_pos") + 1).alias("_pos"), F.col("target_id").alias("_prev_target"), F.col("_want").alias("_prev_want")
+    )
     parties = t.parties.select(F.col("id").alias("_tid"), F.col("active").alias("_stored"))
-    reqs = reqs.join(parties, reqs["target_id"] == parties["_tid"], "left")
-    before = F.lag("_want").over(Window.partitionBy("target_id").orderBy("seq"))
-    reqs = reqs.withColumn("_before", F.coalesce(before, F.col("_stored")))
-    ok = F.col("_tid").isNotNull() & (F.col("_before") != F.col("_want"))
-    decided = reqs.withColumn(
+    joined = numbered.join(previous, "_pos", "left").join(parties, F.col("target_id") == F.col("_tid"), "left")
+    same_party = F.col("_prev_target").isNotNull() & (F.col("_prev_target") == F.col("target_id"))
+    before = F.when(same_party, F.col("_prev_want")).otherwise(F.col("_stored"))
+    ok = F.col("_tid").isNotNull() & (before != F.col("_want"))
+    decided = joined.withColumn(
         "outcome",
         F.when(ok & F.col("_want"), "reactivated").when(ok, "deactivated").otherwise(C.NOT_FOUND),
     )
