@@ -1,4 +1,4 @@
-"""A one-request-at-a-time reference for the bulk changes, in plain Python.
+"""A one-request-at-a-time model of the bulk changes, in plain Python.
 
 It applies requests in ascending seq exactly as the entry API would, one by
 one, so the set-based Spark operators can be compared with it.
