@@ -1,4 +1,7 @@
-"""Bulk loads fill omitted columns with defaults and keep explicit NULLs."""
+"""Bulk loads fill omitted columns with defaults and keep explicit NULLs.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

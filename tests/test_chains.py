@@ -1,4 +1,7 @@
-"""Predecessor chains: DuckDB's recursive walk and hand-made chains, loops and broken links."""
+"""Predecessor chains: DuckDB's recursive walk and hand-made chains, loops and broken links.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-made rows for the semantics that the real tables rarely exercise."""
+"""Hand-made rows for the semantics that the real tables rarely exercise.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Exports: DuckDB comparisons, bytes of the CSV, parsed XML trees and JSON round trips."""
+"""Exports: DuckDB comparisons, bytes of the CSV, parsed XML trees and JSON round trips.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

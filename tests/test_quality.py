@@ -1,4 +1,7 @@
-"""Validation jobs: DuckDB comparisons and planted defects."""
+"""Validation jobs: DuckDB comparisons and planted defects.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Reports: DuckDB comparisons on the sf0.01 tables and hand-made edge cases."""
+"""Reports: DuckDB comparisons on the sf0.01 tables and hand-made edge cases.
+
+Names, emails and documents built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
