@@ -3,7 +3,8 @@
 Steps, each writing to the run folder so later steps read materialised data:
 
 1. typed read of every ERP table with its explicit schema;
-2. rows identical in every column are reduced to one (staged tables);
+2. rows identical in every column are reduced to one (staged tables); only
+   rows whose id repeats are compared in full;
 3. the column, domain, uniqueness and foreign-key checks run on the staged
    tables; their findings are written once as a violations table;
 4. rows whose id a check reports for their table go to a quarantine with the
@@ -28,6 +29,23 @@ from kontor.plans.snapshots import write_table
 from kontor.sources.tables import Tables, read_table
 
 
+def without_repeats(df: DataFrame) -> DataFrame:
+    """``df`` with rows identical in every column reduced to one.
+
+    Identical rows share their id, so only rows whose id occurs more than once
+    can be repeats. Counting ids shuffles one column; rows with a unique id
+    pass through untouched, and only the (few) rows with a repeated id are
+    compared in full.
+    """
+    repeated = (
+        df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(F.col("id").alias("_rid"))
+    )
+    key = df["id"].eqNullSafe(repeated["_rid"])
+    unique = df.join(repeated, key, "left_anti")
+    suspects = df.join(repeated, key, "left_semi")
+    return unique.unionByName(suspects.dropDuplicates())
+
+
 def violations(t: Tables) -> DataFrame:
     """(table_name, record_id, rules) over all four checks, one row per reported id."""
     found = reduce(
@@ -47,7 +65,7 @@ def ingest_erp_snapshot(spark: SparkSession, source: str, folder: str) -> DataFr
 
     def stage(name: str) -> int:
         raw = read_table(spark, source, name)
-        raw.dropDuplicates().write.mode("errorifexists").parquet(f"{staged_dir}/{name}.parquet")
+        without_repeats(raw).write.mode("errorifexists").parquet(f"{staged_dir}/{name}.parquet")
         return raw.count()
 
     raw_counts = dict(zip(S.ERP_TABLES, run_all([(lambda n=name: stage(n)) for name in S.ERP_TABLES])))

@@ -82,3 +82,10 @@ def test_ingest_counts_match_sql(spark, oracle):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "ingest")
     oracle(ingest.ingest_erp_snapshot(spark, root, folder), root, ingest.INGEST_ERP_SNAPSHOT_SQL, list(S.SCHEMAS))
+
+
+def test_without_repeats_keeps_one_copy_of_identical_rows(spark):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "d"), (None, "e")]
+    df = spark.createDataFrame(rows, "id long, v string")
+    got = sorted(ingest.without_repeats(df).collect(), key=lambda r: (r.id is None, r.id or 0, r.v))
+    assert [(r.id, r.v) for r in got] == [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")]
