@@ -27,7 +27,3 @@ def round_ratio(num: str, den: str, factor: int, digits: int) -> Column:
         f"ELSE CAST({signed} AS DOUBLE) / {10**digits} END"
     )
 
-
-def round_half_up(col: Column, digits: int) -> Column:
-    """Decimal rounding half away from zero (Spark's ``round`` on decimals does exactly that)."""
-    return F.round(col, digits)

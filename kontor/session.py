@@ -27,7 +27,7 @@ def build_session(master: str | None = None, app_name: str = "kontor", **conf: s
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
