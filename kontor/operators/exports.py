@@ -201,6 +201,24 @@ def safe_file_names(df: DataFrame) -> DataFrame:
     ).drop("_same")
 
 
+def arrow_uri(folder: str) -> str:
+    """A folder as a URI Arrow's file systems accept.
+
+    Spark and Hadoop write local folders as ``file:/path`` and S3 as ``s3a://``;
+    Arrow wants ``file:///path`` and ``s3://``. A bare path is made absolute.
+    """
+    import os
+    from urllib.parse import urlparse
+
+    parsed = urlparse(folder)
+    if parsed.scheme in ("", "file"):
+        path = parsed.path if parsed.scheme else folder
+        return "file://" + os.path.abspath(path)
+    if parsed.scheme in ("s3a", "s3n"):
+        return "s3://" + folder.split("://", 1)[1]
+    return folder
+
+
 def _file_writer(folder: str):
     """A mapInPandas function writing each row's xml to ``folder/<path_name>`` and reporting the bytes."""
 
@@ -230,11 +248,8 @@ def write_invoices_xml(df: DataFrame, folder: str) -> DataFrame:
     HDFS or S3 paths alike). Names are deterministic, so a retried task simply
     rewrites the same files. Returns (id, path_name, bytes) per file written.
     """
-    import os
-
-    if "://" not in folder:
-        folder = "file://" + os.path.abspath(folder)
     named = safe_file_names(df.select("id", "file_name", "xml"))
+    folder = arrow_uri(folder)
     written = named.mapInPandas(_file_writer(folder), "id long, path_name string, bytes long")
     return written
 

@@ -147,3 +147,11 @@ def test_invoice_export_for_chosen_ids(spark):
     )
     ids = spark.createDataFrame([(2,)], "id long")
     assert [r.id for r in X.export_invoices(t, ids=ids).collect()] == [2]
+
+
+def test_arrow_uri_forms():
+    assert X.arrow_uri("file:/tmp/a/b") == "file:///tmp/a/b"
+    assert X.arrow_uri("file:///tmp/a") == "file:///tmp/a"
+    assert X.arrow_uri("/tmp/a") == "file:///tmp/a"
+    assert X.arrow_uri("s3a://bucket/x") == "s3://bucket/x"
+    assert X.arrow_uri("hdfs://nn:8020/x") == "hdfs://nn:8020/x"
