@@ -21,6 +21,8 @@ costs one bit.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -249,12 +251,18 @@ def count_bits(texts: DataFrame):
         total = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
         return pd.DataFrame({"block": rows["block"][:1], "lot": rows["lot"][:1], "counts": [total.tobytes()]})
 
+    def pack(batches):
+        """Most counters are empty or small, so the driver receives a fraction of the tables' size."""
+        for batch in batches:
+            packed = [zlib.compress(np.frombuffer(x, np.int64).astype(np.float32).tobytes(), 1) for x in batch["counts"]]
+            yield batch.assign(counts=packed)
+
     schema = "block int, lot int, counts binary"
     counted = texts.coalesce(tasks).mapInPandas(count, schema)
     added = counted.groupBy("block", "lot").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
     tally = np.zeros(2 * CELLS, np.float32)
-    for row in added.toLocalIterator():
-        block = np.frombuffer(row["counts"], np.int64)
+    for row in added.mapInPandas(pack, schema).collect():
+        block = np.frombuffer(zlib.decompress(row["counts"]), np.float32)
         tally[row["block"] * BLOCK : row["block"] * BLOCK + len(block)] = block
     return tally[0::2].copy(), tally[1::2].copy()
 
@@ -271,7 +279,7 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     if chars:
         draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
         sample = shown.filter((draw < MIXER_CHARS / chars) & (F.length("text") <= MIXER_CHARS))
-        for _, keys in byte_runs(sorted(row["text"] for row in sample.toLocalIterator())):
+        for _, keys in byte_runs(sorted(row["text"] for row in sample.collect())):
             mixer.learn(counts, *np.unique(keys, return_counts=True))
     return LanguageModel(counts, mixer)
 
