@@ -189,7 +189,7 @@ def near_documents(df: DataFrame, key: str = "doc_id", text: str = "text", simil
     )
     likely = stored(likely, "candidates")
     buckets = likely.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))  # a few for each run
-    wanted = texts.join(buckets, "id")
+    wanted = texts.join(buckets.hint("merge"), "id")  # the candidates grow with the data and are never broadcast
     linked = by_meeting(likely.join(wanted, "id")).mapInPandas(lambda batches: _linked(batches, similarity), "id long, links long, root long")
     linked = stored(linked, "links")
     links = linked.groupBy("id").agg(F.sum("links").alias("links"))
