@@ -1,7 +1,7 @@
 """Removing lines that occur elsewhere, also with small differences.
 
 A line is normalised to its lower-case words with every number as 0. Equal
-normal forms are repeats. Different ones get a 64-bit SimHash of their words. If
+normal forms are repeats. Different ones get a 64-bit SimHash of their word pairs. If
 two hashes differ in at most ``RADIUS`` bits, some ``blocks - RADIUS`` of their
 blocks are equal; lines that share such blocks meet, and are linked if their edit
 similarity is high enough. Of every connected group of lines the occurrence with
@@ -53,16 +53,26 @@ def _hashed_lines(texts) -> tuple:
     if not len(lengths):
         return rows, numbers, [], []
     starts = np.cumsum(lengths) - lengths
+    # pairs of neighbouring words vote; single words would be mostly the same frequent ones
+    pairs = mixed(hashes[:-1] + hashes[1:] * np.uint64(0xD6E8FEB86659FD93))
     place = (np.arange(len(hashes)) - np.repeat(starts, lengths)).astype(np.uint64)
     whole = mixed(np.add.reduceat(mixed(hashes + place * np.uint64(0xD6E8FEB86659FD93)), starts))
     prints, u = np.zeros(len(lengths), np.uint64), np.uint64
     for bit in range(32):  # and the bit 32 places higher, counted in the upper half of the same number
-        ones = np.add.reduceat((hashes >> u(bit)) & u((1 << 32) | 1), starts)
+        ones = _sums((pairs >> u(bit)) & u((1 << 32) | 1), starts, lengths - 1)
         for place, votes in ((bit, ones & u((1 << 32) - 1)), (bit + 32, ones >> u(32))):
-            prints |= (2 * votes > lengths.astype(u)).astype(u) << u(place)
+            prints |= (2 * votes > (lengths - 1).astype(u)).astype(u) << u(place)
     return rows, numbers, whole.view(np.int64), prints.view(np.int64)
 
 
+def _sums(values, starts, lengths):
+    """Sums of ``lengths`` values from each start on."""
+    import numpy as np
+
+    upto = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
+    return upto[starts + lengths] - upto[starts]
+
+
 def block_masks(lines: int) -> list[int]:
     """Masks of the blocks that are equal in two near hashes, as signed 64-bit numbers.
 
