@@ -34,7 +34,7 @@ CONTEXTS = ((1, 18), (2, 18), (3, 20), (WORD, 21), (4, 21), (5, 22))  # (bytes,
 LONGEST = 5
 CELLS = sum(1 << bits for _, bits in CONTEXTS)
 GATES = 7
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 LEVELS = 33  # steps of a prediction in the refining table
 MEMO_BITS = 22
 LEARNING_RATE = 0.02

@@ -7,45 +7,77 @@ learned every word has probability one.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.llm.language_model import LOWER, UPPER
+from kontor.llm.language_model import canonical
 from kontor.llm.storage import stored
-from kontor.llm.words import words
+from kontor.llm.workers import send_package
 
 END = ""  # no word is empty
 FREQUENT = 50_000  # words looked up in a broadcast table; all others are joined
 LONGEST = 64  # characters of a word in that table, which bounds its size
 
 
-def tokens(df: DataFrame, key: str, text: str) -> DataFrame:
-    """One row of ``key`` and ``token`` for each word and the end mark."""
-    all_words = F.concat(words(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, LOWER)), F.array(F.lit(END)))
-    return df.select(key, F.explode(all_words).alias("token"))
+def tokens(shown: str) -> list[str]:
+    """The words of a text as ``canonical`` shows it, and the end mark."""
+    return shown[:-1].split(" ") + [END] if len(shown) > 1 else [END]
+
+
+def word_counts(texts: DataFrame) -> DataFrame:
+    """token and c, its number in all rows of ``texts`` (column text, in canonical form)."""
+
+    def count(batches):
+        import pandas as pd
+
+        for batch in batches:
+            found = Counter()
+            for text in batch["text"]:
+                found.update(tokens(text))
+            yield pd.DataFrame({"token": found.keys(), "c": found.values()})
+
+    return texts.mapInPandas(count, "token string, c long").groupBy("token").agg(F.sum("c").alias("c"))
 
 
 def word_scores(learned: DataFrame, df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, n_tokens, n_known, train_tokens and base_score of each row of ``df``; ``key`` must be unique.
 
-    Frequent words make up most of the text and meet the counts without a
-    shuffle; only the rare ones are shuffled to the table of all counts.
+    Frequent words make up most of the text and are looked up in place; only the
+    rare ones are shuffled to the table of all counts.
     """
-    counts = stored(tokens(learned, key, text).groupBy("token").agg(F.count(F.lit(1)).alias("c")), "word-counts")
+    send_package(df.sparkSession)
+    counts = stored(word_counts(learned.select(canonical(F.col(text)).alias("text"))), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    frequent = counts.filter(F.length("token") <= LONGEST).orderBy(F.desc("c"), "token").limit(FREQUENT)
-    frequent = stored(frequent, "frequent-words")
-    spread = tokens(df, key, text)
-    common = spread.join(F.broadcast(frequent), "token")
-    rare = spread.join(F.broadcast(frequent), "token", "left_anti").groupBy(key, "token").agg(F.count(F.lit(1)).alias("times"))
-    rare = rare.join(counts, "token", "left").select(key, F.coalesce("c", F.lit(0)).alias("c"), "times")
-    part = lambda rows, times: rows.groupBy(key).agg(
-        F.sum(times).alias("n_tokens"),
-        F.sum(F.when(F.col("c") > 0, times).otherwise(0)).alias("n_known"),
-        F.sum(times * F.log10(F.col("c") + 1)).alias("logs"),
-    )
-    both = part(common, F.lit(1)).unionByName(part(rare, F.col("times"))).groupBy(key)
+    top = counts.filter(F.length("token") <= LONGEST).orderBy(F.desc("c"), "token").limit(FREQUENT).collect()
+    frequent = df.sparkSession.sparkContext.broadcast({row["token"]: row["c"] for row in top})
+
+    def look_up(batches):
+        import math
+
+        import pandas as pd
+
+        logs = {token: math.log10(c + 1) for token, c in frequent.value.items()}
+        for batch in batches:
+            rows = []
+            for row_key, text in zip(batch["key"], batch["text"]):
+                words = tokens(text)
+                found = [logs.get(word) for word in words]
+                rare = [word for word, log in zip(words, found) if log is None]
+                rows.append((row_key, len(words), len(words) - len(rare), math.fsum(filter(None, found)), rare))
+            yield pd.DataFrame(rows, columns=["key", "n_tokens", "n_known", "logs", "rare"])
+
+    shown = df.select(F.col(key).cast("long").alias("key"), canonical(F.col(text)).alias("text"))
+    looked_up = stored(shown.mapInPandas(look_up, "key long, n_tokens long, n_known long, logs double, rare array<string>"), "words")
+    rare = looked_up.select("key", F.explode("rare").alias("token")).join(counts, "token")
+    extra = rare.groupBy("key").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("more_logs"))
     unseen = F.log10(F.lit(float(total["n"] + total["v"] + 1)))
-    return both.agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("logs").alias("logs")).select(
-        key, "n_tokens", "n_known", F.lit(total["n"]).cast("long").alias("train_tokens"), (F.col("logs") - F.col("n_tokens") * unseen).alias("base_score")
+    logs = F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
+    return looked_up.drop("rare").join(extra, "key", "left").select(
+        F.col("key").alias(key),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+        F.lit(total["n"]).cast("long").alias("train_tokens"),
+        (logs - F.col("n_tokens") * unseen).alias("base_score"),
     )
