@@ -408,37 +408,38 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- streams ---------------------------------------------------------------------------
+# With a ``folder`` that lasts, a job called again goes on where the last call stopped.
 
-def apply_status_stream(spark: SparkSession, root: str) -> DataFrame:
+def apply_status_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the change requests under ``root`` into document statuses; return the statuses."""
     from kontor.streaming import status_stream
-    from kontor.streaming.sources import stream_table
+    from kontor.streaming.sources import stream_stored_table
 
-    folder = new_run_folder(spark, "apply_status_stream")
+    folder = folder or new_run_folder(spark, "apply_status_stream")
     t = load_tables(spark, root)
-    requests = stream_table(spark, root, "change_requests", file_glob="change_requests.parquet")
+    requests = stream_stored_table(spark, root, "change_requests")
     status_stream.start_status_stream(requests, t, folder, f"{folder}/checkpoint")
     return status_stream.current_statuses(spark, t, folder)
 
 
-def monthly_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+def monthly_revenue_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the sales documents under ``root`` into the monthly revenue report; return the report."""
     from kontor.streaming import revenue_stream
-    from kontor.streaming.sources import stream_table
+    from kontor.streaming.sources import stream_stored_table
 
-    folder = new_run_folder(spark, "monthly_revenue_stream")
-    docs = stream_table(spark, root, "sales_docs", file_glob="sales_docs.parquet")
+    folder = folder or new_run_folder(spark, "monthly_revenue_stream")
+    docs = stream_stored_table(spark, root, "sales_docs")
     revenue_stream.start_revenue_stream(docs, folder, f"{folder}/checkpoint")
     return revenue_stream.current_report(spark, folder)
 
 
-def change_request_intake(spark: SparkSession, root: str) -> DataFrame:
+def change_request_intake(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Stream the raw change requests under ``root`` into the landed table; return it with copy counts."""
     from kontor.streaming import intake
-    from kontor.streaming.sources import stream_table
+    from kontor.streaming.sources import stream_stored_table
 
-    folder = new_run_folder(spark, "change_request_intake")
-    requests = stream_table(spark, root, "change_requests", file_glob="change_requests.parquet")
+    folder = folder or new_run_folder(spark, "change_request_intake")
+    requests = stream_stored_table(spark, root, "change_requests")
     intake.start_intake(requests, folder, f"{folder}/checkpoint")
     return intake.landed_requests(spark, folder)
 
@@ -455,15 +456,30 @@ def ingest_erp_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return counts
 
 
-def change_log(spark: SparkSession, root: str) -> DataFrame:
+def change_log(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Audit entries for the parties changed by the day's inserts and patches, appended to the log."""
     from kontor.operators import audit
 
-    folder = new_run_folder(spark, "change_log")
+    folder = folder or new_run_folder(spark, "change_log")
     audit.change_log(load_tables(spark, root)).write.mode("append").parquet(f"{folder}/change_log.parquet")
     return spark.read.parquet(f"{folder}/change_log.parquet")
 
 
+def bulk_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Load the part catalogue into the article master as a new snapshot; return the new articles."""
+    from kontor.functions.ordering import freeze
+    from kontor.plans.snapshots import write_table
+    from kontor.sources.bulk_load import catalogue_articles
+
+    folder = folder or new_run_folder(spark, "bulk_load")
+    articles = load_tables(spark, root).articles
+    loaded, rejected = catalogue_articles(spark.read.parquet(f"{root}/part.parquet"), articles)
+    loaded = freeze(loaded)
+    write_table(articles.unionByName(loaded), folder, "articles")
+    rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
+    return loaded
+
+
 # ---- further reports -------------------------------------------------------------------
 
 def stock_value_by_group(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from kontor.functions.ordering import freeze
 from kontor.sources.tables import SIDES, Tables
 
-MAX_ROUNDS = 64
 
 
 def chain_roots(docs: DataFrame, group: str | None = None) -> DataFrame:
@@ -46,9 +45,7 @@ def chain_roots(docs: DataFrame, group: str | None = None) -> DataFrame:
     )
 
     active = state.filter(~F.col("done")).count()
-    for _ in range(MAX_ROUNDS):
-        if active == 0:
-            break
+    while active:
         ahead = state.select(
             *[F.col(k).alias(f"_a{k}") for k in keys],
             F.col("id").alias("_aid"), F.col("done").alias("_adone"), F.col("ptr").alias("_aptr"),

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor import schema as S
+from kontor.functions.times import fixed_time
 from kontor.functions import json_body as J
 from kontor.functions.ordering import freeze, row_positions, with_totals
 from kontor.operators.documents import counters
@@ -123,7 +124,7 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
         credit.alias("credit_limit"),
         F.lit(True).alias("active"),
         F.lit(None).cast("string").alias("notes"),
-        F.lit(as_of).cast("timestamp_ntz").alias("created_at"),
+        fixed_time(as_of).alias("created_at"),
     )
     outcomes = decided.join(numbered.select("seq", "new_id"), "seq", "left").select(
         "seq", F.col("new_id").alias("target_id"), "outcome"
@@ -318,7 +319,7 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
         "vat_amount": zero,
         "gross_amount": zero,
         "notes": J.as_type("notes", "string"),
-        "created_at": F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz"),
+        "created_at": fixed_time(dt.datetime.combine(as_of, dt.time())),
         "created_by": F.col("user_name"),
     }
     new_rows = numbered.select(
@@ -360,9 +361,6 @@ def set_status(t: Tables, side: Side) -> ChangeResult:
 
 # ---- deletes ---------------------------------------------------------------------------
 
-MAX_ROUNDS = 10_000
-
-
 def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """(id, del_seq, resolved) for every requested existing document.
 
@@ -379,9 +377,7 @@ def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
     state = freeze(targets.select("id", F.lit(None).cast("long").alias("del_seq"), F.lit(False).alias("resolved")))
     total = state.count()
     resolved = 0
-    for _ in range(MAX_ROUNDS):
-        if resolved == total:
-            break
+    while resolved < total:
         succ_state = state.select(
             F.col("id").alias("succ"), F.col("del_seq").alias("_sdel"), F.col("resolved").alias("_sres")
         )

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor import schema as S
+from kontor.sources.paths import rename_parts
+from kontor.functions.times import fixed_time
 from kontor.functions.names import company_or_last_name, display_name, german, reorder_loose
 from kontor.operators.reports import distinct_lines
 from kontor.sources.tables import Tables
@@ -93,30 +95,24 @@ def export_articles(t: Tables) -> DataFrame:
 def write_articles_csv(df: DataFrame, path: str) -> None:
     """One semicolon CSV for spreadsheets: UTF-8 BOM, header, CRLF, minimal quoting, True/False.
 
-    The file is a single part because spreadsheet tools open one file; the
-    sort before it still runs distributed. An empty export is an error and
-    writes nothing.
+    The file is a single part because spreadsheet tools open one file, so one
+    task sorts and writes it. Line feeds inside a value stay as they are. An
+    empty export is an error and writes nothing.
     """
     if df.isEmpty():
         raise ValueError("no active articles to export")
-    text = df.withColumn(
-        "nachbestellung", F.when(F.col("nachbestellung"), "True").otherwise("False")
-    ).withColumnRenamed("artikelnummer", "﻿artikelnummer")
-    (
-        text.coalesce(1)
-        .write.mode("errorifexists")
-        .option("header", True)
-        .option("sep", ";")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("lineSep", "\r\n")
-        .option("emptyValue", "")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .csv(path)
-    )
+    text = df.withColumn("nachbestellung", F.when(F.col("nachbestellung"), "True").otherwise("False"))
+
+    def field(name: str):
+        value = F.coalesce(F.col(name).cast("string"), F.lit(""))
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike('[;"\r\n]'), quoted).otherwise(value)
+
+    header = df.sparkSession.createDataFrame([(-1, "\ufeff" + ";".join(df.columns))], "place long, value string")
+    line = F.concat_ws(";", *[field(c) for c in df.columns])
+    lines = text.select(F.monotonically_increasing_id().alias("place"), line.alias("value"))  # the rows come in order
+    header.union(lines).repartition(1).sortWithinPartitions("place").select("value").write.mode("errorifexists").option("lineSep", "\r\n").text(path)
+    rename_parts(df.sparkSession, path, ".txt", ".csv")
 
 
 # ---- invoice XML -----------------------------------------------------------------------
@@ -193,12 +189,14 @@ def safe_file_names(df: DataFrame) -> DataFrame:
     number, each file gets its id before the extension so neither is lost.
     """
     clean = F.regexp_replace(F.col("file_name"), r"[/\\\x00-\x1f]", "_")
-    shared = df.groupBy("file_name").agg(F.count(F.lit(1)).alias("_same"))
-    return df.join(shared, "file_name").withColumn(
+    df = df.withColumn("_clean", clean)
+    shared = df.groupBy("_clean").agg(F.count(F.lit(1)).alias("_same"))
+    clean = F.col("_clean")
+    return df.join(shared, "_clean").withColumn(
         "path_name",
         F.when(F.col("_same") > 1, F.regexp_replace(clean, r"\.xml$", F.concat(F.lit("."), F.col("id").cast("string"), F.lit(".xml"))))
         .otherwise(clean),
-    ).drop("_same")
+    ).drop("_same", "_clean")
 
 
 def arrow_uri(folder: str) -> str:
@@ -298,7 +296,7 @@ def manifest(rows: DataFrame, export_name: str, file_prefix: str, version: str |
     """The one-row envelope of a JSON export: time, version, row count and dated file name."""
     return rows.agg(F.count(F.lit(1)).alias("anzahl")).select(
         F.lit(export_name).alias("export_name"),
-        F.lit(exported_at).cast("timestamp").alias("exportiert_am"),
+        fixed_time(exported_at, "timestamp").alias("exportiert_am"),
         F.lit(version).cast("string").alias("version"),
         "anzahl",
         F.lit(f"{file_prefix}_{exported_at:%Y-%m-%d}.json").alias("file_name"),

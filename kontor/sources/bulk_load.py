@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor import schema as S
+from kontor.functions.ordering import row_positions
+from kontor.functions.times import fixed_time
 from kontor.plans.snapshots import write_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
@@ -22,7 +24,7 @@ DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 def column_defaults(table: str, as_of: dt.datetime, user: str) -> dict[str, Column]:
     """The ERP schema's defaults for ``table``: literals, the load time or the loading user."""
     today = F.lit(as_of.date())
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = fixed_time(as_of)
     zero = F.lit(0)
     header = {
         "doc_date": today, "status": F.lit("offen"), "net_amount": zero, "vat_amount": zero,
@@ -63,3 +65,30 @@ def bulk_load(existing: DataFrame, rows: DataFrame, table: str, folder: str,
               as_of: dt.datetime = DEFAULT_AS_OF, user: str = "erp_batch") -> None:
     """Write ``existing`` plus the defaulted ``rows`` as ``table`` of the snapshot in ``folder``."""
     write_table(existing.unionByName(with_defaults(rows, table, as_of, user)), folder, table)
+
+
+def catalogue_articles(parts: DataFrame, articles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A supplier's parts as new articles, and the rejected parts with their reason.
+
+    ``invalid``: no name or price, a number or name too long for its column, or a
+    price that does not fit. ``conflict``: the article number exists already. Ids
+    follow the largest existing one in the order of the part keys.
+    """
+    price = F.col("p_retailprice").try_cast("decimal(38,10)")
+    given = parts.select(
+        "p_partkey",
+        F.concat(F.lit("P-"), F.col("p_partkey").cast("string")).alias("article_no"),
+        F.col("p_name").alias("name"),
+        F.col("p_type").alias("description"),
+        F.round(price, 4).try_cast("decimal(12,4)").alias("sale_price"),
+    )
+    valid = F.col("name").isNotNull() & F.col("sale_price").isNotNull()
+    valid &= (F.length("article_no") <= 20) & (F.length("name") <= 120)
+    known = articles.select("article_no").distinct().withColumn("_known", F.lit(True))
+    judged = given.join(known, "article_no", "left").withColumn(
+        "reason", F.when(~valid, "invalid").when(F.col("_known"), "conflict")
+    )
+    largest = articles.agg(F.coalesce(F.max("id"), F.lit(0)).alias("id")).first()["id"]
+    placed = row_positions(judged.filter("reason is null").drop("reason", "_known"), [F.col("p_partkey")])
+    rows = placed.withColumn("id", F.col("position") + largest).drop("position", "p_partkey")
+    return with_defaults(rows, "articles"), judged.filter("reason is not null").drop("_known")

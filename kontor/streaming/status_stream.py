@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions import json_body as J
 from kontor.sources.tables import SIDES, Tables
+from kontor.sources.paths import exists
 from kontor.streaming.sources import run_available
 
 OVERLAY_SCHEMA = "side string, id bigint, status string, status_seq bigint"
@@ -82,11 +83,11 @@ def start_status_stream(requests: DataFrame, t: Tables, folder: str, checkpoint:
 
 def current_statuses(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
     """Every document of both sides with its status after the latest overlay: side, id, status, status_seq."""
-    try:
+    if exists(spark, f"{folder}/overlay"):
         overlays = spark.read.parquet(f"{folder}/overlay")
         latest = overlays.agg(F.max("batch_id")).first()[0]
         overlay = overlays.filter(F.col("batch_id") == latest).drop("batch_id")
-    except Exception:  # no batch has run yet
+    else:  # no batch has run yet
         overlay = spark.createDataFrame([], OVERLAY_SCHEMA)
     parts = []
     for side in SIDES:
