@@ -196,8 +196,8 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     """``df`` with repeated lines removed from ``text``, and ``removed_lines``: how many were."""
     removed = repeated_lines(df, key, text, similarity).filter("removed")
     # The line numbers of a text in one array; where[i] tells whether line i goes, without a search.
-    numbers = removed.groupBy("doc").agg(F.sort_array(F.collect_list("line")).alias("_gone"))
-    joined = df.join(numbers, F.col(key).cast("long") == F.col("doc"), "left").drop("doc")
+    numbers = removed.groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
+    joined = df.join(numbers, F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc")
     kept = F.concat_ws("\n", _without(F.split(text, "\n"), F.col("_gone")))
     return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).select(
         *df.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines")
