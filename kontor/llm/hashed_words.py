@@ -5,6 +5,14 @@ from __future__ import annotations
 from itertools import chain
 
 SHINGLE = 5
+ROWS_AT_ONCE = 500  # texts whose words are held in a worker at a time
+
+
+def slices(batches):
+    """The rows of data frames, a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
 
 
 def word_hashes(texts: list[list[str]]):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kontor.llm.buckets import by_meeting, comparable, meetings, of_one_size, overlaps, roots, whole_meetings
 from kontor.llm.components import connected_groups
-from kontor.llm.hashed_words import mixed, shingles
+from kontor.llm.hashed_words import mixed, shingles, slices
 from kontor.llm.storage import stored
 from kontor.llm.workers import send_package
 
@@ -177,9 +177,9 @@ def near_documents(df: DataFrame, key: str = "doc_id", text: str = "text", simil
     def sign(batches):
         import pandas as pd
 
-        for batch in batches:
+        for batch in slices(batches):
             signatures, sizes = _signatures(batch["text"])
-            rows = pd.DataFrame({"id": batch["id"], "signature": [s.tobytes() for s in signatures]})
+            rows = pd.DataFrame({"id": batch["id"].to_numpy(), "signature": [s.tobytes() for s in signatures]})
             yield rows[sizes > 0]
 
     signatures = stored(texts.mapInPandas(sign, "id long, signature binary").join(own, "id", "left_semi"), "signatures")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from kontor.llm.buckets import by_meeting, comparable, meetings, of_one_size, whole_meetings
 from kontor.llm.components import connected_groups
-from kontor.llm.hashed_words import mixed, word_hashes
+from kontor.llm.hashed_words import mixed, slices, word_hashes
 from kontor.llm.storage import stored
 from kontor.llm.workers import send_package
 
@@ -161,7 +161,7 @@ def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> Dat
     def hashed(batches):
         import pandas as pd
 
-        for batch in batches:
+        for batch in slices(batches):
             rows, numbers, hashes, prints = _hashed_lines(batch["text"])
             yield pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints})
 
