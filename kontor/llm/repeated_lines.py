@@ -88,6 +88,21 @@ def block_masks(lines: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
+def _sharing_blocks(distinct: DataFrame) -> DataFrame:
+    """bucket, id of the lines (columns id, print) that share blocks with a line they may be near to.
+
+    Most shared blocks hold two unrelated lines that agree by chance. The smallest and the
+    largest hash of a bucket tell so while it is counted, and its lines are never gathered.
+    """
+    masks = block_masks(distinct.count())
+    keys = F.array(*[F.xxhash64(F.lit(n), F.col("print").bitwiseAND(F.lit(mask))) for n, mask in enumerate(masks)])
+    members = distinct.select("id", "print", F.explode(keys).alias("bucket"))
+    counted = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
+    apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
+    shared = stored(counted.filter((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= RADIUS))).select("bucket"), "shared-blocks")
+    return members.select("bucket", "id").join(shared, "bucket", "left_semi")
+
+
 def _near_hashes(batches):
     """Rows of meetings with a partner within the radius."""
     import numpy as np
@@ -163,17 +178,17 @@ def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> Dat
 
         for batch in slices(batches):
             rows, numbers, hashes, prints = _hashed_lines(batch["text"])
-            yield pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints})
+            found = pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints})
+            yield found.assign(again=found.duplicated(["doc", "id"]))
 
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("text <> ''")
-    lines = stored(texts.mapInPandas(hashed, "doc long, line int, id long, print long"), "lines")
-    first = F.min(F.struct("doc", "line")).alias("first")
-    distinct = stored(lines.groupBy("id").agg(first, F.first("print").alias("print"), F.count(F.lit(1)).alias("n")), "distinct-lines")
-
-    masks = block_masks(distinct.count())
-    keys = F.array(*[F.xxhash64(F.lit(n), F.col("print").bitwiseAND(F.lit(mask))) for n, mask in enumerate(masks)])
-    meeting = meetings(distinct.select("id", F.explode(keys).alias("bucket")))
-    placed = distinct.select("id", "print", F.col("first.doc").alias("doc"), F.col("first.line").alias("line"))
+    lines = stored(texts.mapInPandas(hashed, "doc long, line int, id long, print long, again boolean"), "lines")
+    # A text counts once for each of its lines, so the smallest document names one line.
+    first = F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line")
+    firsts = lines.filter("not again").groupBy("id").agg(*first, F.min("print").alias("print"), F.count(F.lit(1)).alias("n"))
+    distinct = stored(firsts, "distinct-lines")
+    meeting = meetings(_sharing_blocks(distinct))
+    placed = distinct.select("id", "print", "doc", "line")
     kept = "bucket long, meeting long, chunk long, id long, print long, doc long, line int"
     near = stored(by_meeting(meeting.join(placed, "id")).mapInPandas(_near_hashes, kept), "near-lines")
     wanted = near.select("doc", "line").distinct()
@@ -181,14 +196,15 @@ def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> Dat
     edges = by_meeting(near.join(words, ["doc", "line"])).mapInPandas(lambda b: _similar_lines(b, similarity), "a long, b long")
 
     groups = connected_groups(edges)
-    grouped = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    first = F.struct("doc", "line")
+    grouped = distinct.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("first", first)
     leaders = grouped.filter("group is not null").groupBy("group").agg(F.min("first").alias("leader"))
     repeats = (
         grouped.filter("n > 1 or group is not null")
         .join(leaders, "group", "left")
         .select("id", F.coalesce("leader", "first").alias("leader"))
     )
-    removed = F.coalesce(F.col("leader") != F.struct("doc", "line"), F.lit(False))
+    removed = F.col("again") | F.coalesce(F.col("leader") != first, F.lit(False))
     return lines.join(repeats, "id", "left").select("doc", "line", removed.alias("removed"))
 
 
