@@ -7,6 +7,8 @@ blocks are equal; lines that share such blocks meet, and are linked if their edi
 similarity is high enough. Of every connected group of lines the occurrence with
 the smallest document key and line number stays, and all others are removed.
 
+What is found grows with the texts, so it is joined to them by sorting and never broadcast.
+
 Lines of fewer than ``MIN_WORDS`` words carry too little to be called repeats and
 stay. Null and empty texts stay as they are. A text whose lines are all removed
 becomes empty. The key must be unique and not null; other columns are kept.
@@ -100,7 +102,7 @@ def _sharing_blocks(distinct: DataFrame) -> DataFrame:
     counted = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
     apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
     shared = stored(counted.filter((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= RADIUS))).select("bucket"), "shared-blocks")
-    return members.select("bucket", "id").join(shared, "bucket", "left_semi")
+    return members.select("bucket", "id").join(shared.hint("merge"), "bucket", "left_semi")
 
 
 def _near_hashes(batches):
@@ -191,8 +193,10 @@ def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> Dat
     placed = distinct.select("id", "print", "doc", "line")
     kept = "bucket long, meeting long, chunk long, id long, print long, doc long, line int"
     near = stored(by_meeting(meeting.join(placed, "id")).mapInPandas(_near_hashes, kept), "near-lines")
-    wanted = near.select("doc", "line").distinct()
-    words = texts.join(wanted, "doc").select("doc", "line", F.get(F.split("text", "\n"), F.col("line")).alias("text"))
+    wanted = near.groupBy("doc").agg(F.collect_set("line").alias("wanted"))
+    parts = texts.join(wanted.hint("merge"), "doc").select("doc", "wanted", F.split("text", "\n").alias("parts"))
+    chosen = F.transform("wanted", lambda line: F.struct(line.alias("line"), F.get("parts", line).alias("text")))
+    words = parts.select("doc", F.inline(chosen))
     edges = by_meeting(near.join(words, ["doc", "line"])).mapInPandas(lambda b: _similar_lines(b, similarity), "a long, b long")
 
     groups = connected_groups(edges)
@@ -213,7 +217,7 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     removed = repeated_lines(df, key, text, similarity).filter("removed")
     # The line numbers of a text in one array; where[i] tells whether line i goes, without a search.
     numbers = removed.groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
-    joined = df.join(numbers, F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc")
+    joined = df.join(numbers.hint("merge"), F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc")
     kept = F.concat_ws("\n", _without(F.split(text, "\n"), F.col("_gone")))
     return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).select(
         *df.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines")
