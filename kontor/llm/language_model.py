@@ -23,10 +23,9 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.llm.words import SPACE
 from kontor.llm.workers import send_package
 
 WORD = 0  # the context that holds the bytes of the current word so far
@@ -42,13 +41,13 @@ EVENTS = 4096  # bits between two updates of the weights
 MIXER_CHARS = 16_000_000  # text the weights are fitted on, in expectation; the counts cover all text
 BLOCK = 1 << 17  # counters in a row while the tables of all tasks are added up
 FAN_IN = 64  # tables added up at once
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+PIECE = 1 << 16  # bytes whose counters are looked up at a time
+TASK_BYTES = 1 << 30  # learned bytes after which a task hands over its tables, so that no counter overflows
 
 
-def canonical(text: Column) -> Column:
-    """The text whose probability is taken."""
-    spaced = F.regexp_replace(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), SPACE, " ")
-    return F.concat(F.trim(spaced), F.lit("\n"))
+def canonical(text: str | None) -> bytes:
+    """The text whose probability is taken. Bytes know only A-Z as upper case, and only ASCII white space."""
+    return b" ".join((text or "").encode("utf-8", "replace").lower().split()) + b"\n"
 
 
 def byte_runs(texts):
@@ -70,7 +69,7 @@ def byte_runs(texts):
         return np.repeat([row for row, _ in held], lengths - len(pad)), keys[own]
 
     for row, text in enumerate(texts):
-        raw = pad + text.encode("utf-8", "replace")
+        raw = pad + canonical(text)
         for start in range(len(pad), len(raw), BATCH_BYTES):
             held.append((row, raw[start - len(pad) : start + BATCH_BYTES]))
             size += len(held[-1][1])
@@ -182,6 +181,11 @@ class LanguageModel:
         """Bits that the last byte of each key costs."""
         import numpy as np
 
+        return np.concatenate([self._costs(keys[i : i + PIECE]) for i in range(0, len(keys), PIECE)])
+
+    def _costs(self, keys):
+        import numpy as np
+
         total = np.zeros(len(keys))
         for bit in range(8):
             at, so_far, outcome = slots(keys, bit)
@@ -231,19 +235,29 @@ def count_bits(texts: DataFrame):
         import pandas as pd
         from pyspark import TaskContext
 
-        tally = np.zeros(2 * CELLS, np.int64)
+        tally, size = np.zeros(2 * CELLS, np.int32), 0
+        lot = TaskContext.get().partitionId() % FAN_IN
+
+        def blocks():
+            for start in range(0, len(tally), BLOCK):
+                block = tally[start : start + BLOCK]
+                if block.any():
+                    yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [block.astype(np.int64).tobytes()]})
+
         for batch in batches:
             for _, keys in byte_runs(batch["text"]):
+                size += len(keys)
                 keys, times = np.unique(keys, return_counts=True)
-                for bit in range(8):
-                    at, _, outcome = slots(keys, bit)
-                    for cells in at:
-                        np.add.at(tally, cells * 2 + outcome, times)
-        lot = TaskContext.get().partitionId() % FAN_IN
-        for start in range(0, len(tally), BLOCK):
-            block = tally[start : start + BLOCK]
-            if block.any():
-                yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [block.tobytes()]})
+                for start in range(0, len(keys), PIECE):
+                    part = slice(start, start + PIECE)
+                    for bit in range(8):
+                        at, _, outcome = slots(keys[part], bit)
+                        for cells in at:
+                            np.add.at(tally, cells * 2 + outcome, times[part].astype(np.int32))
+                if size >= TASK_BYTES:
+                    yield from blocks()
+                    tally[:], size = 0, 0
+        yield from blocks()
 
     def add(rows):
         import pandas as pd
@@ -272,7 +286,7 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     import numpy as np
 
     send_package(texts.sparkSession)
-    shown = texts.select(canonical(F.col(text)).alias("text"))
+    shown = texts.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
     counts = count_bits(shown)
     chars = shown.agg(F.sum(F.length("text"))).first()[0] or 0
     mixer = Mixer()
@@ -298,4 +312,4 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "
         for texts in batches:
             yield pd.Series(shared.value.code_lengths(texts) * -np.log10(2))
 
-    return df.withColumn(into, pandas_udf(run, "double", PandasUDFType.SCALAR_ITER)(canonical(F.col(text))))
+    return df.withColumn(into, pandas_udf(run, "double", PandasUDFType.SCALAR_ITER)(F.col(text)))

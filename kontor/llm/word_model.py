@@ -21,13 +21,14 @@ FREQUENT = 50_000  # words looked up in a broadcast table; all others are joined
 LONGEST = 64  # characters of a word in that table, which bounds its size
 
 
-def tokens(shown: str) -> list[str]:
-    """The words of a text as ``canonical`` shows it, and the end mark."""
-    return shown[:-1].split(" ") + [END] if len(shown) > 1 else [END]
+def tokens(text: str | None) -> list[str]:
+    """The words of a text and the end mark."""
+    shown = canonical(text)[:-1].decode()
+    return [*shown.split(" "), END] if shown else [END]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """token and c, its number in all rows of ``texts`` (column text, in canonical form)."""
+    """token and c, its number in all rows of ``texts`` (column text)."""
 
     def count(batches):
         import pandas as pd
@@ -48,7 +49,7 @@ def word_scores(learned: DataFrame, df: DataFrame, key: str = "doc_id", text: st
     rare ones are shuffled to the table of all counts.
     """
     send_package(df.sparkSession)
-    counts = stored(word_counts(learned.select(canonical(F.col(text)).alias("text"))), "word-counts")
+    counts = stored(word_counts(learned.select(F.col(text).alias("text"))), "word-counts")
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     top = counts.filter(F.length("token") <= LONGEST).orderBy(F.desc("c"), "token").limit(FREQUENT).collect()
     frequent = df.sparkSession.sparkContext.broadcast({row["token"]: row["c"] for row in top})
@@ -68,7 +69,7 @@ def word_scores(learned: DataFrame, df: DataFrame, key: str = "doc_id", text: st
                 rows.append((row_key, len(words), len(words) - len(rare), math.fsum(filter(None, found)), rare))
             yield pd.DataFrame(rows, columns=["key", "n_tokens", "n_known", "logs", "rare"])
 
-    shown = df.select(F.col(key).cast("long").alias("key"), canonical(F.col(text)).alias("text"))
+    shown = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     looked_up = stored(shown.mapInPandas(look_up, "key long, n_tokens long, n_known long, logs double, rare array<string>"), "words")
     rare = looked_up.select("key", F.explode("rare").alias("token")).join(counts, "token")
     extra = rare.groupBy("key").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("c") + 1)).alias("more_logs"))
