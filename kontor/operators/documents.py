@@ -80,14 +80,16 @@ def purchase_overview(t: Tables) -> DataFrame:
 def get_purchase_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Purchase headers by id with supplier name and ``found``; ids default to those requested."""
     ids = requested_ids(t, purchase_side.entity) if ids is None else ids
-    rows = _with_party(t, purchase_side, t.purchase_docs, "left", with_number=False)
+    docs = t.purchase_docs.join(ids.select("id"), "id", "left_semi")
+    rows = _with_party(t, purchase_side, docs, "left", with_number=False)
     return lookup(ids, rows, _header_columns(purchase_side) + ["supplier"])
 
 
 def get_sales_docs(t: Tables, ids: DataFrame | None = None) -> DataFrame:
     """Sales headers by id with customer name and ``found``; ids default to those requested."""
     ids = requested_ids(t, sales_side.entity) if ids is None else ids
-    rows = _with_party(t, sales_side, t.sales_docs, "left", with_number=False)
+    docs = t.sales_docs.join(ids.select("id"), "id", "left_semi")
+    rows = _with_party(t, sales_side, docs, "left", with_number=False)
     return lookup(ids, rows, _header_columns(sales_side) + ["customer"])
 
 
@@ -131,22 +133,26 @@ def sales_doc_lines(t: Tables, ids: DataFrame | None = None) -> DocLines:
     return doc_lines(t, sales_side, ids)
 
 
-def open_invoice_rows(t: Tables, as_of: dt.date | str) -> DataFrame:
-    """Open invoices of known customers with due date, age and days overdue, unsorted."""
+def aged_invoices(t: Tables, as_of: dt.date | str) -> DataFrame:
+    """Open invoices with due date, age and days overdue, unsorted."""
     day = F.to_date(F.lit(str(as_of)))
     docs = t.sales_docs.filter((F.col("doc_type") == S.INVOICE) & (F.col("status") == S.OPEN))
-    parties = party_names(t, "_party_id", "customer", "customer_no")
     terms = t.payment_terms.select(F.col("id").alias("_term_id"), "net_days")
     due = F.date_add(F.col("doc_date"), F.col("net_days"))
     return (
-        docs.join(parties, docs["customer_id"] == parties["_party_id"], "inner")
-        .join(terms, docs["payment_term_id"] == terms["_term_id"], "left")
+        docs.join(terms, docs["payment_term_id"] == terms["_term_id"], "left")
         .withColumn("due_date", due)
         .withColumn("age_days", F.datediff(day, F.col("doc_date")))
         .withColumn("days_overdue", F.coalesce(F.greatest(F.lit(0), F.datediff(day, due)), F.lit(0)))
     )
 
 
+def open_invoice_rows(t: Tables, as_of: dt.date | str) -> DataFrame:
+    """Open invoices of known customers with due date, age and days overdue, unsorted."""
+    parties = party_names(t, "_party_id", "customer", "customer_no")
+    return aged_invoices(t, as_of).join(parties, F.col("customer_id") == F.col("_party_id"), "inner")
+
+
 def open_invoices(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Open invoices (REC, status exactly 'offen') with age, due date and days overdue.
 
@@ -179,18 +185,26 @@ def overdue_worklist(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFra
 def overdue_by_customer(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Receivables per customer for dunning: open invoices, their gross, overdue count, oldest overdue.
 
-    Invoices are aggregated per customer on the executors (partial sums per
-    partition), so a customer holding many invoices costs no more than others.
+    Invoices are summed up before customers are joined, so of a customer holding
+    many invoices only one row per partition is shuffled.
     """
-    return (
-        open_invoice_rows(t, as_of)
-        .groupBy("customer_id", "customer", "customer_no")
+    parties = party_names(t, "_party_id", "customer", "customer_no")
+    totals = (
+        aged_invoices(t, as_of)
+        .groupBy("customer_id")
         .agg(
             F.count(F.lit(1)).alias("open_invoices"),
             F.sum("gross_amount").cast(SUM_MONEY).alias("open_gross"),
             F.count(F.when(F.col("days_overdue") > 0, F.lit(1))).alias("overdue_invoices"),
             F.max("days_overdue").alias("max_days_overdue"),
         )
+    )
+    return (
+        totals.join(parties, F.col("customer_id") == F.col("_party_id"), "inner")
+        .select(
+            "customer_id", "customer", "customer_no", "open_invoices", "open_gross", "overdue_invoices",
+            "max_days_overdue",
+        )
         .orderBy(F.col("max_days_overdue").desc(), F.col("customer_id"))
     )
 
