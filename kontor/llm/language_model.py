@@ -221,6 +221,18 @@ class LanguageModel:
         return total
 
 
+def packed(counts) -> bytes:
+    import numpy as np
+
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def unpacked(data: bytes):
+    import numpy as np
+
+    return np.frombuffer(zlib.decompress(data), np.int64)
+
+
 def count_bits(texts: DataFrame):
     """Counters of zeros and ones over all rows of ``texts`` (column text), as two arrays of a fixed size.
 
@@ -238,11 +250,11 @@ def count_bits(texts: DataFrame):
         tally, size = np.zeros(2 * CELLS, np.int32), 0
         lot = TaskContext.get().partitionId() % FAN_IN
 
-        def blocks():
+        def blocks():  # most counters are empty or small, so packed blocks are a fraction of the tables' size
             for start in range(0, len(tally), BLOCK):
                 block = tally[start : start + BLOCK]
                 if block.any():
-                    yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [block.astype(np.int64).tobytes()]})
+                    yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [packed(block)]})
 
         for batch in batches:
             for _, keys in byte_runs(batch["text"]):
@@ -262,21 +274,15 @@ def count_bits(texts: DataFrame):
     def add(rows):
         import pandas as pd
 
-        total = sum(np.frombuffer(x, np.int64) for x in rows["counts"])
-        return pd.DataFrame({"block": rows["block"][:1], "lot": rows["lot"][:1], "counts": [total.tobytes()]})
-
-    def pack(batches):
-        """Most counters are empty or small, so the driver receives a fraction of the tables' size."""
-        for batch in batches:
-            packed = [zlib.compress(np.frombuffer(x, np.int64).astype(np.float32).tobytes(), 1) for x in batch["counts"]]
-            yield batch.assign(counts=packed)
+        total = sum(map(unpacked, rows["counts"]))
+        return pd.DataFrame({"block": rows["block"][:1], "lot": rows["lot"][:1], "counts": [packed(total)]})
 
     schema = "block int, lot int, counts binary"
     counted = texts.coalesce(tasks).mapInPandas(count, schema)
     added = counted.groupBy("block", "lot").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
     tally = np.zeros(2 * CELLS, np.float32)
-    for row in added.mapInPandas(pack, schema).collect():
-        block = np.frombuffer(zlib.decompress(row["counts"]), np.float32)
+    for row in added.collect():
+        block = unpacked(row["counts"])
         tally[row["block"] * BLOCK : row["block"] * BLOCK + len(block)] = block
     return tally[0::2].copy(), tally[1::2].copy()
 
