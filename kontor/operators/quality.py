@@ -191,7 +191,7 @@ UNIQUE_KEYS: list[tuple[str, tuple[str, ...]]] = [(name, ("id",)) for name in S.
 
 
 def duplicate_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Ids of the rows whose (non-NULL) key value is held by two or more rows.
+    """Ids of the rows whose (non-NULL) key value is held by two or more rows; an id may be named once or more.
 
     Counting happens in an aggregation (partial counts per partition, so a hot
     key value costs nothing extra); the few repeated values are then matched
@@ -199,6 +199,8 @@ def duplicate_key_rows(df: DataFrame, key: tuple[str, ...]) -> DataFrame:
     """
     keyed = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
     repeated = keyed.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
+    if key == ("id",):  # the repeated values are the answer
+        return repeated.select(F.col("id").alias("record_id"))
     return keyed.join(repeated, list(key), "left_semi").select(F.col("id").alias("record_id"))
 
 
