@@ -21,8 +21,6 @@ costs one bit.
 
 from __future__ import annotations
 
-import zlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +37,11 @@ MEMO_BITS = 22
 LEARNING_RATE = 0.02
 EVENTS = 4096  # bits between two updates of the weights
 MIXER_CHARS = 16_000_000  # text the weights are fitted on, in expectation; the counts cover all text
-BLOCK = 1 << 17  # counters in a row while the tables of all tasks are added up
+BLOCK = 1 << 17  # counters in a row while the tables of all tasks are added up; divides every table
 FAN_IN = 64  # tables added up at once
 PIECE = 1 << 16  # bytes whose counters are looked up at a time
-TASK_BYTES = 1 << 30  # learned bytes after which a task hands over its tables, so that no counter overflows
+TASK_BYTES = 1 << 29  # learned bytes after which a task hands over its tables, so that no counter overflows
+HELD_KEYS = 1 << 21  # distinct bytes in context that a task gathers before it counts their bits
 
 
 def canonical(text: str | None) -> bytes:
@@ -57,14 +56,14 @@ def byte_runs(texts):
     pad, held, size = b"\n" * LONGEST, [], 0
 
     def joined():
-        data = np.frombuffer(b"".join(piece for _, piece in held), np.uint8)
-        keys = data.astype(np.uint64)
-        for i in range(1, len(pad) + 1):
-            keys[i:] |= data[:-i].astype(np.uint64) << np.uint64(8 * i)
+        data = b"".join([bytes(7), *[piece for _, piece in held]])
+        # the eight bytes that end at each byte, read as one number
+        keys = np.ndarray(len(data) - 7, ">u8", data, strides=(1,)).astype(np.uint64)
+        keys &= np.uint64((1 << 8 * (len(pad) + 1)) - 1)
         lengths = np.array([len(piece) for _, piece in held])
-        own = np.ones(len(data), bool)
-        starts = np.cumsum(lengths) - lengths
-        for i in range(len(pad)):
+        own = np.ones(len(keys), bool)
+        starts = np.cumsum(lengths) - lengths - 1
+        for i in range(1, len(pad) + 1):
             own[starts + i] = False
         return np.repeat([row for row, _ in held], lengths - len(pad)), keys[own]
 
@@ -80,6 +79,34 @@ def byte_runs(texts):
         yield joined()
 
 
+def counted_keys(batches):
+    """(keys, times): the distinct keys of the texts in data frames, and how often each occurs.
+
+    A key comes again only after more than half of ``HELD_KEYS`` others, or after ``TASK_BYTES``.
+    """
+    import numpy as np
+
+    def merged():
+        keys, times = (np.concatenate(parts) for parts in zip(*held))
+        order = np.argsort(keys)
+        keys = keys[order]
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        return keys[first], np.add.reduceat(times[order], first)
+
+    held, size = [], 0
+    for batch in batches:
+        for _, keys in byte_runs(batch["text"]):
+            held.append(np.unique(keys, return_counts=True))
+            size += len(keys)
+            if sum(len(keys) for keys, _ in held) > HELD_KEYS or size >= TASK_BYTES:
+                held = [merged()]
+                if len(held[0][0]) > HELD_KEYS // 2 or size >= TASK_BYTES:
+                    yield held.pop()
+                    size = 0
+    if held:
+        yield merged()
+
+
 def slots(keys, bit: int):
     """Counter of each context for the ``bit``-th bit of the last byte, the byte's bits so far, and the bit."""
     import numpy as np
@@ -222,15 +249,20 @@ class LanguageModel:
 
 
 def packed(counts) -> bytes:
+    """Counters as compressed numbers of the smallest type that holds them, after that type's letter."""
     import numpy as np
+    import pyarrow as pa
 
-    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+    small = counts.astype(np.min_scalar_type(counts.max()))
+    return small.dtype.char.encode() + pa.compress(small, codec="zstd", asbytes=True)
 
 
 def unpacked(data: bytes):
     import numpy as np
+    import pyarrow as pa
 
-    return np.frombuffer(zlib.decompress(data), np.int64)
+    kind = np.dtype(data[:1].decode())
+    return np.frombuffer(pa.decompress(data[1:], BLOCK * kind.itemsize, codec="zstd"), kind).astype(np.int64)
 
 
 def count_bits(texts: DataFrame):
@@ -256,19 +288,17 @@ def count_bits(texts: DataFrame):
                 if block.any():
                     yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [packed(block)]})
 
-        for batch in batches:
-            for _, keys in byte_runs(batch["text"]):
-                size += len(keys)
-                keys, times = np.unique(keys, return_counts=True)
-                for start in range(0, len(keys), PIECE):
-                    part = slice(start, start + PIECE)
-                    for bit in range(8):
-                        at, _, outcome = slots(keys[part], bit)
-                        for cells in at:
-                            np.add.at(tally, cells * 2 + outcome, times[part].astype(np.int32))
-                if size >= TASK_BYTES:
-                    yield from blocks()
-                    tally[:], size = 0, 0
+        for keys, times in counted_keys(batches):
+            size += int(times.sum())
+            for start in range(0, len(keys), PIECE):
+                part = slice(start, start + PIECE)
+                for bit in range(8):
+                    at, _, outcome = slots(keys[part], bit)
+                    for cells in at:
+                        np.add.at(tally, cells * 2 + outcome, times[part].astype(np.int32))
+            if size >= TASK_BYTES:
+                yield from blocks()
+                tally[:], size = 0, 0
         yield from blocks()
 
     def add(rows):
