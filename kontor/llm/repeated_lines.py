@@ -60,10 +60,14 @@ def _hashed_lines(texts) -> tuple:
     place = (np.arange(len(hashes)) - np.repeat(starts, lengths)).astype(np.uint64)
     whole = mixed(np.add.reduceat(mixed(hashes + place * np.uint64(0xD6E8FEB86659FD93)), starts))
     prints, u = np.zeros(len(lengths), np.uint64), np.uint64
-    for bit in range(32):  # and the bit 32 places higher, counted in the upper half of the same number
-        ones = _sums((pairs >> u(bit)) & u((1 << 32) | 1), starts, lengths - 1)
-        for place, votes in ((bit, ones & u((1 << 32) - 1)), (bit + 32, ones >> u(32))):
-            prints |= (2 * votes > (lengths - 1).astype(u)).astype(u) << u(place)
+    # Several bits are counted in one number, each in a part of it that holds the longest line's votes.
+    width = next(w for w in (8, 16, 32) if int(lengths.max()) < 1 << w)
+    places = range(0, 64, width)
+    for bit in range(width):
+        ones = _sums((pairs >> u(bit)) & u(sum(1 << p for p in places)), starts, lengths - 1)
+        for place in places:
+            votes = (ones >> u(place)) & u((1 << width) - 1)
+            prints |= (2 * votes > (lengths - 1).astype(u)).astype(u) << u(place + bit)
     return rows, numbers, whole.view(np.int64), prints.view(np.int64)
 
 
