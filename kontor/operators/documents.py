@@ -282,7 +282,8 @@ def reconcile_totals(t: Tables) -> DataFrame:
     """
     parts = []
     for side in SIDES:
-        lines = distinct_lines(side.lines_of(t).select("id", "doc_id", "vat_rate", "net_amount"))
+        # One shuffle by document serves the distinct lines, both sums and the join to the headers.
+        lines = distinct_lines(side.lines_of(t).select("id", "doc_id", "vat_rate", "net_amount").repartition("doc_id"))
         per_rate = lines.groupBy("doc_id", "vat_rate").agg(F.sum("net_amount").alias("_net"))
         per_rate = per_rate.withColumn("_vat", F.round(F.col("_net") * F.col("vat_rate") / F.lit(100), 2))
         per_doc = per_rate.groupBy("doc_id").agg(

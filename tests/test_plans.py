@@ -13,7 +13,7 @@ from kontor.operators import kpis as K
 from kontor.operators import master_data as M
 from kontor.operators import quality as Q
 from kontor.operators import reports as R
-from kontor.sources.tables import purchase_side, sales_side
+from kontor.sources.tables import load_tables, purchase_side, sales_side
 
 # Operators whose plans contain a window: over one row per month, over the top-k rows,
 # or (in the daily batch, not listed here) over one party's requests.
@@ -76,3 +76,16 @@ def test_scans_read_only_needed_columns(tables_mid):
     plan = physical_plan(R.monthly_revenue(tables_mid))
     assert "ReadSchema: struct<doc_type:string,doc_date:date,gross_amount:decimal(12,2)>" in plan
     assert "EqualTo(doc_type,REC)" in plan and "GreaterThanOrEqual(doc_date," in plan
+
+
+def test_reconciling_totals_shuffles_each_table_once(spark, root_small):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = D.reconcile_totals(load_tables(spark, root_small))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert plan.count("Exchange hashpartitioning") == 4  # headers and lines of both sides
