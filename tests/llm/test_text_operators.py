@@ -9,6 +9,7 @@ import random
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,3 +215,20 @@ def test_context_mixing_predicts_held_out_text(spark):
     scored = language_model.score(documents(spark, texts[60:] + [None, random_texts(1, 60, 77)[0]]), model).orderBy("doc_id").collect()
     bits = [-r["score"] / math.log10(2) / (len(r["text"] or "") + 1) for r in scored]
     assert max(bits[:20]) < 2.2 < bits[21]
+
+
+def test_distinct_bytes_are_counted_whole(monkeypatch):
+    texts = random_texts(30, 60) + [None, "", "a" * 5000]
+    expected = Counter()
+    for text in texts:
+        raw = b"\n" * 5 + language_model.canonical(text)
+        expected.update(int.from_bytes(raw[i - 5 : i + 1]) for i in range(5, len(raw)))
+    monkeypatch.setattr(language_model, "BATCH_BYTES", 700)
+    for held, task in ((1 << 21, 1 << 29), (1000, 1 << 29), (1 << 21, 2000)):
+        monkeypatch.setattr(language_model, "HELD_KEYS", held)
+        monkeypatch.setattr(language_model, "TASK_BYTES", task)
+        got = Counter()
+        for keys, times in language_model.counted_keys([pd.DataFrame({"text": texts[:20]}), pd.DataFrame({"text": texts[20:]})]):
+            assert len(set(keys.tolist())) == len(keys)
+            got.update(dict(zip(keys.tolist(), times.tolist())))
+        assert got == expected
