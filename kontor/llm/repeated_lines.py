@@ -1,10 +1,11 @@
 """Removing lines that occur elsewhere, also with small differences.
 
 A line is normalised to its lower-case words with every number as 0. Equal
-normal forms are repeats. Different ones get a 64-bit SimHash of their word pairs. If
-two hashes differ in at most ``RADIUS`` bits, some ``blocks - RADIUS`` of their
-blocks are equal; lines that share such blocks meet, and are linked if their edit
-similarity is high enough. Of every connected group of lines the occurrence with
+normal forms are repeats. Different ones get ``KEYS`` keys, each the hash of ``DRAWN``
+word pairs that are drawn by an order of its own, so that lines with mostly the same
+pairs are likely to draw the same ones for some key. Lines that share a key meet. Those
+whose 64-bit SimHashes of all pairs are far apart are unrelated; the others are linked if
+their edit similarity is high enough. Of every connected group of lines the occurrence with
 the smallest document key and line number stays, and all others are removed.
 
 What is found grows with the texts, so it is joined to them by sorting and never broadcast.
@@ -17,7 +18,6 @@ becomes empty. The key must be unique and not null; other columns are kept.
 from __future__ import annotations
 
 import re
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +29,11 @@ from kontor.llm.storage import stored
 from kontor.llm.workers import send_package
 
 MIN_WORDS = 4
-RADIUS = 3
+KEYS = 10
+DRAWN = 3
+RADIUS = 22  # SimHashes of unrelated lines differ in about 32 bits
 SIMILARITY = 0.8
+KEY_COLUMNS = [f"key{n}" for n in range(KEYS)]
 NUMBER = re.compile(r"\d+")
 
 
@@ -40,7 +43,7 @@ def normal_words(line: str) -> list[str]:
 
 
 def _hashed_lines(texts) -> tuple:
-    """(row, line number, hash, SimHash) of each line with enough words."""
+    """(row, line number, hash, SimHash, keys) of each line with enough words."""
     import numpy as np
 
     rows, numbers, found = [], [], []
@@ -53,7 +56,7 @@ def _hashed_lines(texts) -> tuple:
                 found.append(words)
     hashes, lengths = word_hashes(found)
     if not len(lengths):
-        return rows, numbers, [], []
+        return rows, numbers, [], [], [[]] * KEYS
     starts = np.cumsum(lengths) - lengths
     # pairs of neighbouring words vote; single words would be mostly the same frequent ones
     pairs = mixed(hashes[:-1] + hashes[1:] * np.uint64(0xD6E8FEB86659FD93))
@@ -68,7 +71,22 @@ def _hashed_lines(texts) -> tuple:
         for place in places:
             votes = (ones >> u(place)) & u((1 << width) - 1)
             prints |= (2 * votes > (lengths - 1).astype(u)).astype(u) << u(place + bit)
-    return rows, numbers, whole.view(np.int64), prints.view(np.int64)
+    return rows, numbers, whole.view(np.int64), prints.view(np.int64), _drawn_keys(pairs, starts)
+
+
+def _drawn_keys(pairs, starts) -> list:
+    """``KEYS`` 32-bit keys of each line, from the hashes of its word pairs."""
+    import numpy as np
+
+    keys, u = [], np.uint64
+    for n in range(KEYS):
+        key = np.zeros(len(starts), u)
+        for i in range(n * DRAWN, (n + 1) * DRAWN):
+            order = pairs * (mixed(np.array([i + 1], u)) | u(1))
+            order[starts[1:] - 1] = u(2**64 - 1)  # these pairs belong to two lines
+            key = mixed(key + np.minimum.reduceat(order, starts))
+        keys.append((key >> u(32)).astype(np.uint32).view(np.int32))
+    return keys
 
 
 def _sums(values, starts, lengths):
@@ -79,33 +97,17 @@ def _sums(values, starts, lengths):
     return upto[starts + lengths] - upto[starts]
 
 
-def block_masks(lines: int) -> list[int]:
-    """Masks of the blocks that are equal in two near hashes, as signed 64-bit numbers.
-
-    The more lines there are, the more blocks are cut, so that masks cover enough
-    bits to keep unrelated lines apart. Every choice finds all pairs in the radius.
-    """
-    blocks = RADIUS + 2
-    while 64 * (blocks - RADIUS) / blocks < max(1, lines).bit_length() + 2 and blocks < RADIUS + 6:
-        blocks += 1
-    cuts = [64 * i // blocks for i in range(blocks + 1)]
-    bits = [(1 << cuts[i + 1]) - (1 << cuts[i]) for i in range(blocks)]
-    masks = [sum(chosen) for chosen in combinations(bits, blocks - RADIUS)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
-
-
-def _sharing_blocks(distinct: DataFrame) -> DataFrame:
-    """bucket, id of the lines (columns id, print) that share blocks with a line they may be near to.
+def _sharing_keys(distinct: DataFrame) -> DataFrame:
+    """bucket, id of the lines (columns id, print and the keys) that share keys with a line they may be near to.
 
-    Most shared blocks hold two unrelated lines that agree by chance. The smallest and the
-    largest hash of a bucket tell so while it is counted, and its lines are never gathered.
+    Of two lines that share a key by chance, the smallest and the largest hash of the
+    bucket tell so while it is counted, and they are never gathered.
     """
-    masks = block_masks(distinct.count())
-    keys = F.array(*[F.xxhash64(F.lit(n), F.col("print").bitwiseAND(F.lit(mask))) for n, mask in enumerate(masks)])
+    keys = F.array(*[F.xxhash64(F.lit(n), F.col(name)) for n, name in enumerate(KEY_COLUMNS)])
     members = distinct.select("id", "print", F.explode(keys).alias("bucket"))
     counted = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
     apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
-    shared = stored(counted.filter((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= RADIUS))).select("bucket"), "shared-blocks")
+    shared = stored(counted.filter((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= RADIUS))).select("bucket"), "shared-keys")
     return members.select("bucket", "id").join(shared.hint("merge"), "bucket", "left_semi")
 
 
@@ -167,8 +169,9 @@ def _similar_lines(batches, similarity: float):
                 left[reached[0]] = False
                 for i in reached:  # grows while it is read
                     for j in np.flatnonzero(near[i] & left):
-                        longest = max(len(lines[i]), len(lines[j]))
-                        if edit_distance(lines[i], lines[j]) <= (1 - similarity) * longest:
+                        shortest, longest = sorted((len(lines[i]), len(lines[j])))
+                        most = (1 - similarity) * longest
+                        if longest - shortest <= most and edit_distance(lines[i], lines[j]) <= most:
                             left[j] = False
                             reached.append(int(j))
                             edges.append((ids[start + i], ids[start + j]))
@@ -183,17 +186,18 @@ def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> Dat
         import pandas as pd
 
         for batch in slices(batches):
-            rows, numbers, hashes, prints = _hashed_lines(batch["text"])
-            found = pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints})
+            rows, numbers, hashes, prints, keys = _hashed_lines(batch["text"])
+            found = pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints, **dict(zip(KEY_COLUMNS, keys))})
             yield found.assign(again=found.duplicated(["doc", "id"]))
 
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("text <> ''")
-    lines = stored(texts.mapInPandas(hashed, "doc long, line int, id long, print long, again boolean"), "lines")
+    columns = ["doc long", "line int", "id long", "print long", *[f"{name} int" for name in KEY_COLUMNS], "again boolean"]
+    lines = stored(texts.mapInPandas(hashed, ", ".join(columns)), "lines")
     # A text counts once for each of its lines, so the smallest document names one line.
     first = F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line")
-    firsts = lines.filter("not again").groupBy("id").agg(*first, F.min("print").alias("print"), F.count(F.lit(1)).alias("n"))
+    firsts = lines.filter("not again").groupBy("id").agg(*first, *[F.min(c).alias(c) for c in ("print", *KEY_COLUMNS)], F.count(F.lit(1)).alias("n"))
     distinct = stored(firsts, "distinct-lines")
-    meeting = meetings(_sharing_blocks(distinct))
+    meeting = meetings(_sharing_keys(distinct))
     placed = distinct.select("id", "print", "doc", "line")
     kept = "bucket long, meeting long, chunk long, id long, print long, doc long, line int"
     near = stored(by_meeting(meeting.join(placed, "id")).mapInPandas(_near_hashes, kept), "near-lines")

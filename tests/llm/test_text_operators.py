@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kontor.llm import bpe, components, fingerprints, html_text, language_id, language_model, mixing, near_documents
 from kontor.llm import repeated_lines, top_k, warc, word_model
-from kontor.llm.workers import send_package
 
 ODD = [None, "", " ", "one", "one two\tthree", "Σίσυφος İ don't <|endoftext|> 日本 🎉", "x" * 5000, "a b " * 3000]
 
@@ -176,18 +175,10 @@ def test_near_lines_equal_brute_force(spark):
             words[draw.choice([0, -1])] = "new"
             lines.append(" ".join(words))
 
-    def hashed(batches):  # in a worker, since other processes hash words differently
-        for batch in batches:
-            yield batch[["doc_id"]].assign(print=repeated_lines._hashed_lines(batch["text"])[3])
-
-    send_package(spark)
-    found = documents(spark, lines).mapInPandas(hashed, "doc_id long, print long").orderBy("doc_id").collect()
-    prints = [r["print"] & (1 << 64) - 1 for r in found]
     group = list(range(len(lines)))
     for b in range(len(lines)):
         for a in range(b):
-            near = (prints[a] ^ prints[b]).bit_count() <= repeated_lines.RADIUS
-            if near and repeated_lines.edit_distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])):
+            if repeated_lines.edit_distance(lines[a], lines[b]) <= 0.2 * max(len(lines[a]), len(lines[b])):
                 group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
     expected = [int(group[i] != i or lines.index(line) != i) for i, line in enumerate(lines)]
     got = repeated_lines.remove_repeated_lines(documents(spark, lines)).orderBy("doc_id").collect()
