@@ -200,7 +200,7 @@ def _score(nodes: list[Node]) -> dict[int, float]:
 
 
 def main_text(html: str | None) -> str:
-    """The page's article: its blocks of text, one a line."""
+    """The page's article: its blocks of text with an empty line between them."""
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
@@ -219,7 +219,7 @@ def main_text(html: str | None) -> str:
         least = 0.2 * scores[id(best)]
         siblings = [c for c in best.parent.children if isinstance(c, Node) and not c.skipped]
         kept = [c for c in siblings if c is best or scores[id(c)] >= max(least, 1) or _is_text(c)]
-    return "\n".join(text for node in kept for text, _ in _blocks(node))
+    return "\n\n".join(text for node in kept for text, _ in _blocks(node))
 
 
 def _is_text(node: Node) -> bool:

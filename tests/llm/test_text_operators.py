@@ -68,7 +68,7 @@ def test_context_tree_costs_follow_the_counts():
         (None, ""),
         ("", ""),
         ("<nav><a href=x>Home</a></nav>", ""),
-        ("<article><h1>T &amp; x</h1><p><b>One\n two<br><p>Three</article><footer>f</footer>", "T & x\nOne two\nThree"),
+        ("<article><h1>T &amp; x</h1><p><b>One\n two<br><p>Three</article><footer>f</footer>", "T & x\n\nOne two\n\nThree"),
         ("<div class=sidebar><p>no</p></div><main><p>A text, with commas, and enough words.</p><aside>no</aside></main>", "A text, with commas, and enough words."),
         ("<article><p>Body text of the page, long enough.</p><div id=comments><p>Nice, I liked it, thanks a lot!</p></div></article>", "Body text of the page, long enough."),
     ],
