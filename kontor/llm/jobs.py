@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import bpe, html_text, language_id, language_model, mixing, near_documents, repeated_lines, top_k, warc, word_model
+from kontor.llm import bpe, html_text, language_id, language_model, mixing, near_documents, piece_encoding, repeated_lines, top_k, warc, word_model
 from kontor.llm.storage import stored
 from kontor.session import new_run_folder
 
 VOCABULARY = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -78,6 +79,20 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def encode_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Number of pieces of every document, with digests of their ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    docs = read(spark, root, "documents").select("doc_id", "text")
+    encoded = piece_encoding.encode(docs, model).select("doc_id", "token_ids")
+    ids = F.concat_ws(",", F.col("token_ids").cast("array<string>"))
+    return piece_encoding.decode(encoded, model).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under the context mixer and under word counts."""
     docs = read(spark, root, "documents").select("doc_id", "text").withColumn("held_out", held_out("doc_id", 7))
