@@ -8,8 +8,8 @@ filled from left to right: an automaton names the pieces that end at a position,
 that is compatible with the last token before it is stored. The ids follow from the
 table, read backwards. Time and memory grow in proportion to the length of the text.
 
-If no piece goes on past a space, each run of spaces with its word is encoded on its own, and
-a worker remembers the words that it has met.
+If no piece goes on past a space, each run of spaces with its word is encoded on its own; so is
+each side of a line feed that no piece holds. A worker remembers the words that it has met.
 
 Null and empty texts have no ids, and null or empty ids an empty text. Repeated rows are encoded each, and
 an empty table stays empty. Other columns are kept; one named like the new column is replaced.
@@ -35,6 +35,7 @@ CACHED_WORDS = 500_000  # words whose ids a worker remembers
 LONGEST_CACHED = 64  # characters
 JOINED, UNKNOWN, CONTROL, BYTE = 1, 2, 3, 6  # kinds of pieces
 BYTE_PAIR_MODEL = 2
+NO_PIECE = -1  # a character that no piece holds
 
 
 def _number(data: bytes, at: int) -> tuple[int, int]:
@@ -107,11 +108,13 @@ class PieceCoder:
                 continue  # other merges always come first
             self.first_parts[i] = (*(self.first_parts[halves[0]] if halves else ()), i)
             self.last_parts[i] = (*(self.last_parts[halves[1]] if halves else ()), i)
-            self.automaton.add_word(piece, (i, len(piece)))
+            self.automaton.add_word(piece, i)
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}
+        self.lengths = [len(s) for s in self.strings]
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.chunk = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        word = f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in self.ids else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+"
+        self.chunk = re.compile(".+" if crossing else word, re.DOTALL)
         self.words = _Words(self)
         self.text_of = [self._bytes_of(i) for i in range(len(pieces))]
 
@@ -147,38 +150,38 @@ class PieceCoder:
 
     def tokens(self, text: str) -> array:
         """Ids of a text in which spaces are written as the vocabulary writes them."""
-        last = array("i", [-1]) * len(text)  # the last token of each prefix; -1 for a character without a piece
-        fits, strings, filled = self.fits, self.strings, -1
-        for end, (piece, length) in self.automaton.iter(text):
+        last = [NO_PIECE] * len(text)  # the last token of each prefix
+        fits, lengths, filled = self.fits, self.lengths, -1
+        for end, piece in self.automaton.iter(text):
             if end == filled:
                 continue
-            before = last[end - length] if end >= length else -1
-            if before >= 0:
-                pair = (before, piece)
-                if pair not in fits:
+            start = end - lengths[piece]
+            if start >= 0 and (before := last[start]) != NO_PIECE:
+                fit = fits.get(pair := before << 32 | piece)
+                if fit is None:
                     if len(fits) >= 2 * CACHED_WORDS:
                         fits.clear()
-                    fits[pair] = self.compatible(before, piece)
-                if not fits[pair]:
+                    fit = fits[pair] = self.compatible(before, piece)
+                if not fit:
                     continue
             last[end], filled = piece, end
-        found, end = array("i"), len(text) - 1
+        found, end = [], len(text) - 1
         while end >= 0:
-            if last[end] < 0:
+            if last[end] == NO_PIECE:
                 found.extend(self.bytes[b] for b in reversed(text[end].encode("utf-8", "replace")))
                 end -= 1
             else:
                 found.append(last[end])
-                end -= len(strings[last[end]])
+                end -= lengths[last[end]]
         found.reverse()
-        return found
+        return array("i", found)
 
     def encode(self, text: str | None) -> array:
-        found = array("i")
+        ids = array("i")
         if text:
-            for chunk in self.chunk.findall((SPACE if self.prefixed else "") + text.replace(" ", SPACE)):
-                found.extend(self.words[chunk])
-        return found
+            chunks = self.chunk.findall((SPACE if self.prefixed else "") + text.replace(" ", SPACE))
+            ids.frombytes(b"".join(map(self.words.__getitem__, chunks)))
+        return ids
 
     def _bytes_of(self, i: int) -> bytes:
         if self.kinds[i] == BYTE:
@@ -204,13 +207,13 @@ def _readable(data: bytes) -> str:
 
 
 class _Words(dict):
-    """Ids of the words met so far; long ones are not kept."""
+    """Ids of the words met so far, as the bytes of an array; long words are not kept."""
 
     def __init__(self, coder: PieceCoder):
         self.coder = coder
 
-    def __missing__(self, word: str) -> array:
-        ids = self.coder.tokens(word)
+    def __missing__(self, word: str) -> bytes:
+        ids = self.coder.tokens(word).tobytes()
         if len(word) <= LONGEST_CACHED:
             if len(self) >= CACHED_WORDS:
                 self.clear()
@@ -253,7 +256,11 @@ def decode(df: DataFrame, model_path: str, ids: str = "token_ids", into: str = "
     def texts_of(lists):
         import pyarrow as pa
 
-        coder = _coder(model.value)
-        return pa.array([coder.decode(value.as_py()) for value in lists], pa.string())
+        coder, flat = _coder(model.value), lists.flatten().to_numpy(zero_copy_only=False).tolist()
+        texts, end = [], 0
+        for size in lists.value_lengths().fill_null(0).to_pylist():
+            texts.append(coder.decode(flat[end : end + size]))
+            end += size
+        return pa.array(texts, pa.string())
 
     return df.withColumn(into, F.arrow_udf(texts_of, "string", F.ArrowUDFType.SCALAR)(F.col(f"`{ids}`")))
