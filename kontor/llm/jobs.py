@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import bpe, html_text, language_id, language_model, mixing, near_documents, piece_encoding, repeated_lines, top_k, warc, word_model
+from kontor.llm import bpe, html_text, language_id, language_model, mixing, near_documents, piece_encoding, repeated_lines, top_k, warc, whitening, word_model
 from kontor.llm.storage import stored
 from kontor.session import new_run_folder
 
@@ -66,6 +66,24 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return top_k.search(vectors.filter(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector along the 16 principal components of all vectors, one row for each component."""
+    whole = F.transform(top_k.quantised(F.col("embedding")), lambda x: x + 1_000_000)
+    vectors = read(spark, root, "embeddings").select("vec_id", whole.alias("x"))
+    fitted = whitening.fit(vectors, "x", components=16)
+    rows = whitening.whiten(vectors, fitted, "x").select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*map(F.lit, fitted.explained)).cast("array<double>")
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the text decoded from them."""
     docs = read(spark, root, "documents").select("doc_id", "text")
