@@ -21,13 +21,13 @@ import re
 import struct
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import groupby
 from math import inf
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from kontor.llm.bpe import _with_column as with_column
 from kontor.llm.workers import send_package
 
 SPACE = "▁"
@@ -74,8 +74,6 @@ class PieceCoder:
     """
 
     def __init__(self, model: bytes):
-        import ahocorasick
-
         parts = list(fields(model))
         pieces = [{1: b"", 2: 0.0, 3: JOINED} | dict(fields(value)) for number, value in parts if number == 1]
         trainer, normalizer = (dict(fields(next((v for n, v in parts if n == number), b""))) for number in (2, 3))
@@ -98,25 +96,32 @@ class PieceCoder:
         ):
             raise ValueError("the model's encoding depends on more than its merges")
 
+        self.lengths = [len(s) for s in self.strings]
+        self.fits: dict[int, bool] = {}
+        crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
+        word = f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in self.ids else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+"
+        self.chunk = re.compile(".+" if crossing else word, re.DOTALL)
+        self.words = _Words(self)
+        self.text_of = [self._bytes_of(i) for i in range(len(pieces))]
+
+    @cached_property
+    def automaton(self):
+        """Names the pieces that end at each character of a text, the longest first."""
+        import ahocorasick
+
         # for each piece the parts that held its first and its last character while it grew
         self.first_parts: dict[int, tuple[int, ...]] = {}
         self.last_parts: dict[int, tuple[int, ...]] = {}
-        self.automaton = ahocorasick.Automaton()
+        automaton = ahocorasick.Automaton()
         for piece in sorted(self.ids, key=len):
             i, halves = self.ids[piece], self._halves(piece)
             if len(piece) > 1 and halves is None:
                 continue  # other merges always come first
             self.first_parts[i] = (*(self.first_parts[halves[0]] if halves else ()), i)
             self.last_parts[i] = (*(self.last_parts[halves[1]] if halves else ()), i)
-            self.automaton.add_word(piece, i)
-        self.automaton.make_automaton()
-        self.fits: dict[int, bool] = {}
-        self.lengths = [len(s) for s in self.strings]
-        crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        word = f"{SPACE}*[^{SPACE}]+|{SPACE}+" if "\n" in self.ids else f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n+"
-        self.chunk = re.compile(".+" if crossing else word, re.DOTALL)
-        self.words = _Words(self)
-        self.text_of = [self._bytes_of(i) for i in range(len(pieces))]
+            automaton.add_word(piece, i)
+        automaton.make_automaton()
+        return automaton
 
     def _halves(self, piece: str) -> tuple[int, int] | None:
         """The two pieces of the last merge that makes ``piece`` from its characters."""
@@ -233,6 +238,12 @@ def _model(df: DataFrame, model_path: str):
         return df.sparkSession.sparkContext.broadcast(file.read())
 
 
+def _numbers(values: array):
+    import pyarrow as pa
+
+    return pa.Array.from_buffers(pa.int32(), len(values), [None, pa.py_buffer(values)])
+
+
 def encode(df: DataFrame, model_path: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add ``into``: the ids of the whole ``text``, without marks for its begin and end."""
     model = _model(df, model_path)
@@ -244,9 +255,9 @@ def encode(df: DataFrame, model_path: str, text: str = "text", into: str = "toke
         for value in texts:
             flat.extend(coder.encode(value.as_py()))
             ends.append(len(flat))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
+        return pa.ListArray.from_arrays(_numbers(ends), _numbers(flat))
 
-    return df.withColumn(into, F.arrow_udf(ids_of, "array<int>", F.ArrowUDFType.SCALAR)(F.col(f"`{text}`")))
+    return with_column(df, text, into, "array<int>", ids_of)
 
 
 def decode(df: DataFrame, model_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -263,4 +274,4 @@ def decode(df: DataFrame, model_path: str, ids: str = "token_ids", into: str = "
             end += size
         return pa.array(texts, pa.string())
 
-    return df.withColumn(into, F.arrow_udf(texts_of, "string", F.ArrowUDFType.SCALAR)(F.col(f"`{ids}`")))
+    return with_column(df, ids, into, "string", texts_of)

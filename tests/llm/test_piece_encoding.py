@@ -53,5 +53,5 @@ def test_tables_keep_rows_and_columns(spark, library):
     found = sorted((r.doc_id, r.text, r.token_ids, r.decoded) for r in both.collect() if r.text)
     assert found == [(1, "one two", library.encode("one two"), "one two")] * 2
     assert sorted((r.doc_id, r.token_ids, r.decoded) for r in both.collect() if not r.text) == [(2, [], ""), (3, [], "")]
-    assert both.columns == ["doc_id", "text", "decoded", "token_ids"]
+    assert both.columns == ["doc_id", "text", "token_ids", "decoded"]
     assert piece_encoding.encode(docs.limit(0), MODEL).count() == 0
