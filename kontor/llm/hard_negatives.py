@@ -31,7 +31,7 @@ from kontor.llm.workers import send_package
 
 BLOCK = 8_192  # rows of a tree, on average
 REQUESTS = 16_384  # anchors that meet a tree in one task, on average
-LEAF = 128  # rows whose scores are computed at once
+LEAF = 1_024  # rows
 BRANCHES = 16
 NO_LIMIT = 1 << 62
 SLACK = 1e-6  # of the largest possible score, for rounding in the bounds
@@ -53,6 +53,11 @@ def score_bounds(queries, centres, radii, sphere):
     return lowest, largest * np.cos(np.maximum(between - around, 0)) + slack
 
 
+def exact_kind(length: float) -> str:
+    """The smallest kind of number that holds all sums of products of whole-number vectors up to this length."""
+    return "float32" if length < 1 << 12 else "float64" if length < 1 << 26 else "int64"
+
+
 class CoverTree:
     """Cover tree over whole-number vectors with ids and labels."""
 
@@ -87,46 +92,63 @@ class CoverTree:
             ends = start + np.cumsum(np.bincount(nearest, minlength=len(chosen)))
             waiting += [(a, b, c, node) for a, b, c in zip([start, *ends], ends, chosen) if a < b]
         self.centres, self.radii = np.array(centres), np.array(self.radii)
-        self.ids, self.labels = ids[order], labels[order]
-        exact = float(np.abs(vectors).max()) ** 2 * max(1, vectors.shape[1]) < 1 << 50
-        self.vectors = vectors[order].astype(float if exact else np.int64)
+        self.ids, self.labels, self.places = ids[order], labels[order], np.arange(len(ids))
+        self.vectors = vectors[order].astype(exact_kind(self.sphere))
 
     def search(self, query, bounds, wanted, windows, k: int):
         """Rows of the ``k`` highest scores in each window of lowest and highest score, as ids and scores.
 
         ``bounds`` are those of all nodes, ``wanted`` tells which rows count. Equal scores: smaller ids first.
+        Leaves are opened in the order of their bounds, and at each step as many rows as before in all.
         """
         import numpy as np
 
-        lowest, highest = bounds
-        least, most = (np.array(side) for side in zip(*windows))
-        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows]
-        heap = [(-highest[0], 0)]
+        lowest, highest = (side.tolist() for side in bounds)
+        windows, kind = [*windows], exact_kind(max(self.sphere, float(np.linalg.norm(query.astype(float)))))
+        query = query.astype(kind)
+        ids = scores = np.zeros(0, np.int64)  # all rows found in some window, best first
+        heap, seen = [(-highest[0], 0)], 0
         while heap:
-            bound, node = heappop(heap)
-            if -bound < least.min():
+            opened, size = [], 0
+            while heap and size <= seen:
+                bound, node = heappop(heap)
+                if not any(-bound >= least and lowest[node] <= most for least, most in windows):
+                    continue
+                if self.children[node]:
+                    for child in self.children[node]:
+                        heappush(heap, (-highest[child], child))
+                else:
+                    opened.append(self.rows[node])
+                    size += self.rows[node][1] - self.rows[node][0]
+            if not opened:
                 break
-            open_windows = np.flatnonzero((-bound >= least) & (lowest[node] <= most))
-            if not len(open_windows):
-                continue
-            if self.children[node]:
-                for child in self.children[node]:
-                    heappush(heap, (-highest[child], child))
-                continue
-            rows = slice(*self.rows[node])
-            scores = (self.vectors[rows] @ query).astype(np.int64)
-            for w in open_windows:
-                hits = np.flatnonzero(wanted[rows] & (scores >= least[w]) & (scores <= most[w]))
-                if len(hits):
-                    ids = np.concatenate([found[w][0], self.ids[rows][hits]])
-                    best = np.concatenate([found[w][1], scores[hits]])
-                    first = np.lexsort((ids, -best))[:k]
-                    found[w] = ids[first], best[first]
-                    if len(first) == k:
-                        least[w] = max(least[w], best[first[-1]])
+            seen += size
+            spans = _joined(sorted(opened))
+            found = np.concatenate([self.vectors[a:b].astype(kind, copy=False) @ query for a, b in spans])
+            hits = np.flatnonzero((found >= min(least for least, _ in windows)) & (found <= max(most for _, most in windows)))
+            rows = np.concatenate([self.places[a:b] for a, b in spans])[hits]
+            ids = np.concatenate([ids, self.ids[rows[wanted[rows]]]])
+            scores = np.concatenate([scores, found[hits[wanted[rows]]].astype(np.int64)])
+            order = np.lexsort((ids, -scores))
+            ids, scores = ids[order], scores[order]
+            for w, (least, most) in enumerate(windows):
+                last = np.searchsorted(-scores, -most) + k - 1
+                if last < len(scores):
+                    windows[w] = max(least, int(scores[last])), most
+        found = []
+        for least, most in windows:
+            start, end = np.searchsorted(-scores, -most), np.searchsorted(-scores, -least, side="right")
+            found.append((ids[start : min(end, start + k)], scores[start : min(end, start + k)]))
         return found
 
 
+def _joined(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Sorted ranges, of which neighbours that meet become one."""
+    starts = [a for (_, before), (a, _) in zip([(0, -1), *ranges], ranges) if a != before]
+    ends = [b for (_, b), (after, _) in zip(ranges, [*ranges[1:], (-1, 0)]) if b != after]
+    return [*zip(starts, ends)]
+
+
 def _matrix(column):
     import numpy as np
 
@@ -221,7 +243,7 @@ def search(requests: DataFrame, trees: DataFrame, k: int, same_label: bool) -> D
                 for i, row in enumerate(some.itertuples()):
                     wanted = ((tree.labels == row.label) == same_label) & (tree.ids != row.anchor_id)
                     windows = [*zip(row.least, row.most)]
-                    best = tree.search(queries[i].astype(tree.vectors.dtype), [b[i] for b in bounds], wanted, windows, k)
+                    best = tree.search(queries[i], [b[i] for b in bounds], wanted, windows, k)
                     for place, (ids, scores) in zip(row.places, best):
                         if len(ids):
                             found.append(pd.DataFrame({"anchor_id": row.anchor_id, "place": place, "vec_id": ids, "score": scores}))

@@ -61,14 +61,14 @@ def test_search_skips_nodes_outside_the_window(monkeypatch):
 
     class Counted(np.ndarray):
         def __getitem__(self, rows):
-            looked_at.append(rows)
+            looked_at.extend(range(rows.start, rows.stop))
             return np.asarray(self)[rows]
 
     best = np.sort(tree.vectors @ query)[::-1][:5]
     tree.vectors = tree.vectors.view(Counted)
     (_, scores), = tree.search(query, (lowest, highest), np.ones(len(rows), bool), [(-1 << 60, 1 << 60)], 5)
     assert scores.tolist() == best.tolist()
-    assert len(looked_at) < sum(not c for c in tree.children) / 2
+    assert len(looked_at) < len(rows) / 2
 
 
 def test_tables_without_candidates(spark):
