@@ -15,6 +15,7 @@ numbering (:func:`kontor.functions.ordering.row_positions`).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from kontor.functions import json_body as J
 from kontor.functions.ordering import freeze, row_positions, with_totals
 from kontor.operators.documents import counters
 from kontor.operators.quality import PARTY_INSERT_KEYS, party_request_checks, requests_of
-from kontor.sources.tables import Side, Tables
+from kontor.sources.tables import SIDES, Side, Tables
 
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1)
 INVALID, NOT_FOUND, CONFLICT = "invalid", "not_found", "conflict"
@@ -76,13 +77,8 @@ def assign_ids(t: Tables) -> DataFrame:
 
 # ---- parties ---------------------------------------------------------------------------
 
-def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResult:
-    """Create parties from insert requests.
-
-    invalid: a broken entry rule, or a payment term that is not an integer
-    naming a term. conflict: the normalised email is held by any party (active
-    or not) or was taken by an earlier request. The rest get consecutive ids.
-    """
+def insert_checks(t: Tables) -> DataFrame:
+    """The new-party requests with their parsed body, the normalised ``email`` and ``_invalid``."""
     reqs = party_request_checks(J.with_parsed_body(requests_of(t, "party", "insert"), PARTY_INSERT_KEYS))
     terms = t.payment_terms.select(F.col("id").alias("_term"))
     term_id = J.as_type("payment_term_id", "bigint")
@@ -91,25 +87,15 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
     )
     reqs = reqs.join(terms, reqs["_term_value"] == terms["_term"], "left")
     term_bad = F.col("_term_given") & F.col("_term").isNull()
-    reqs = freeze(reqs.withColumn("_invalid", ~F.col("valid") | term_bad))
+    return reqs.withColumn("_invalid", ~F.col("valid") | term_bad)
 
-    held = t.parties.select(F.col("email").alias("_held")).filter(F.col("_held").isNotNull()).distinct()
-    reqs = reqs.join(held, reqs["email"] == held["_held"], "left")
-    candidates = reqs.filter(~F.col("_invalid") & F.col("_held").isNull())
-    first = candidates.groupBy("email").agg(F.min("seq").alias("_first_seq"))
-    reqs = reqs.join(first, "email", "left")
-    winner = ~F.col("_invalid") & F.col("_held").isNull() & (F.col("seq") == F.col("_first_seq"))
-    decided = reqs.withColumn(
-        "outcome", _outcome((F.col("_invalid"), INVALID), (~winner, CONFLICT), otherwise="inserted")
-    )
 
-    inserted = decided.filter(F.col("outcome") == "inserted")
-    numbered = with_totals(row_positions(inserted.select("seq", "_v", "_t_credit_limit", "email"), [F.col("seq")], "_pos"), _max_id(t.parties))
-    numbered = numbered.withColumn("new_id", F.col("_max_id") + F.col("_pos"))
+def new_parties(inserted: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Party rows from checked requests that have a ``new_id``."""
     credit = F.when(J.present("credit_limit"), J.as_type("credit_limit", "decimal(12,2)")).otherwise(
         F.lit(5000).cast(S.MONEY)
     )
-    new_rows = numbered.select(
+    return inserted.select(
         F.col("new_id").alias("id"),
         J.as_type("party_type", "string").alias("party_type"),
         F.lit(None).cast("string").alias("customer_no"),
@@ -126,10 +112,33 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
         F.lit(None).cast("string").alias("notes"),
         fixed_time(as_of).alias("created_at"),
     )
+
+
+def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResult:
+    """Create parties from insert requests.
+
+    invalid: a broken entry rule, or a payment term that is not an integer
+    naming a term. conflict: the normalised email is held by any party (active
+    or not) or was taken by an earlier request. The rest get consecutive ids.
+    """
+    reqs = freeze(insert_checks(t))
+    held = t.parties.select(F.col("email").alias("_held")).filter(F.col("_held").isNotNull()).distinct()
+    reqs = reqs.join(held, reqs["email"] == held["_held"], "left")
+    candidates = reqs.filter(~F.col("_invalid") & F.col("_held").isNull())
+    first = candidates.groupBy("email").agg(F.min("seq").alias("_first_seq"))
+    reqs = reqs.join(first, "email", "left")
+    winner = ~F.col("_invalid") & F.col("_held").isNull() & (F.col("seq") == F.col("_first_seq"))
+    decided = reqs.withColumn(
+        "outcome", _outcome((F.col("_invalid"), INVALID), (~winner, CONFLICT), otherwise="inserted")
+    )
+
+    inserted = decided.filter(F.col("outcome") == "inserted")
+    numbered = with_totals(row_positions(inserted.select("seq", "_v", "_t_credit_limit", "email"), [F.col("seq")], "_pos"), _max_id(t.parties))
+    numbered = numbered.withColumn("new_id", F.col("_max_id") + F.col("_pos"))
     outcomes = decided.join(numbered.select("seq", "new_id"), "seq", "left").select(
         "seq", F.col("new_id").alias("target_id"), "outcome"
     )
-    return ChangeResult({"parties": t.parties.unionByName(new_rows)}, outcomes, ("inserted",))
+    return ChangeResult({"parties": t.parties.unionByName(new_parties(numbered, as_of))}, outcomes, ("inserted",))
 
 
 PARTY_TEXT_FIELDS = ("company", "first_name", "last_name", "email", "phone")
@@ -166,17 +175,31 @@ def _apply_patch(table: DataFrame, latest: DataFrame, fields: list[str]) -> Data
     return joined.select(*cols)
 
 
+def _credit_limit() -> Column:
+    return J.as_type("credit_limit", "decimal(12,2)")
+
+
+def party_patch_checks(t: Tables) -> DataFrame:
+    """The party patches with their parsed body, the ``_email`` they set and ``_invalid``."""
+    reqs = J.with_parsed_body(requests_of(t, "party", "patch"), (*PARTY_TEXT_FIELDS, "credit_limit"))
+    typed = {"credit_limit": (J.is_number("credit_limit"), _credit_limit())}
+    reqs = reqs.withColumn("_invalid", _patch_checks(reqs, PARTY_TEXT_FIELDS, typed))
+    return reqs.withColumn("_email", F.when(~F.col("_invalid") & J.is_text("email"), J.text("email")))
+
+
+def with_party_patches(parties: DataFrame, applied: DataFrame) -> DataFrame:
+    """``parties`` after the checked patches in ``applied``; later requests win per field."""
+    fields = {f: J.text(f) for f in PARTY_TEXT_FIELDS} | {"credit_limit": _credit_limit()}
+    return _apply_patch(parties, _latest_values(applied, fields), list(fields))
+
+
 def patch_parties(t: Tables) -> ChangeResult:
     """Partial updates of parties; an absent or null field keeps its value, later requests win per field.
 
     conflict: the given email is held by another party when the job begins,
     or was set earlier in the job for another party.
     """
-    reqs = J.with_parsed_body(requests_of(t, "party", "patch"), (*PARTY_TEXT_FIELDS, "credit_limit"))
-    typed = {"credit_limit": (J.is_number("credit_limit"), J.as_type("credit_limit", "decimal(12,2)"))}
-    reqs = reqs.withColumn("_invalid", _patch_checks(reqs, PARTY_TEXT_FIELDS, typed))
-    reqs = _exists(reqs, t.parties, "_found")
-    reqs = freeze(reqs.withColumn("_email", F.when(~F.col("_invalid") & J.is_text("email"), J.text("email"))))
+    reqs = freeze(_exists(party_patch_checks(t), t.parties, "_found"))
 
     holders = t.parties.select(F.col("id").alias("_holder"), F.col("email").alias("_held")).filter(F.col("_held").isNotNull())
     taken = (
@@ -197,10 +220,7 @@ def patch_parties(t: Tables) -> ChangeResult:
         "outcome",
         _outcome((F.col("_invalid"), INVALID), (~F.col("_found"), NOT_FOUND), (conflict, CONFLICT), otherwise="updated"),
     )
-    fields = {f: J.text(f) for f in PARTY_TEXT_FIELDS}
-    fields["credit_limit"] = typed["credit_limit"][1]
-    latest = _latest_values(decided.filter(F.col("outcome") == "updated"), fields)
-    new = _apply_patch(t.parties, latest, list(fields))
+    new = with_party_patches(t.parties, decided.filter(F.col("outcome") == "updated"))
     return ChangeResult({"parties": new}, decided.select("seq", "target_id", "outcome"), ("updated",))
 
 
@@ -262,14 +282,8 @@ def patch_articles(t: Tables) -> ChangeResult:
 
 # ---- documents -------------------------------------------------------------------------
 
-def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) -> ChangeResult:
-    """Create document headers with generated numbers TYPE-YEAR-counter (at least four digits).
-
-    The counter continues the side's highest counter for the type (see
-    :func:`kontor.operators.documents.counters`), in seq order, and never
-    restarts per year. New documents are open, dated ``as_of``, with zero
-    amounts and no lines.
-    """
+def create_checks(t: Tables, side: Side) -> DataFrame:
+    """The new-document requests with ``_type``, ``_party`` and ``_term_value``, ``_invalid`` and ``_term_unknown``."""
     reqs = J.with_parsed_body(
         requests_of(t, side.entity, "create"), (side.party_col, "doc_type", "notes", "payment_term_id")
     )
@@ -280,18 +294,19 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
     )
     reqs = reqs.join(codes, reqs["_type"] == codes["_code"], "left")
     invalid = ~J.is_object() | F.col("_party").isNull() | F.col("_code").isNull()
-    parties = t.parties.select(F.col("id").alias("_pid"))
     terms = t.payment_terms.select(F.col("id").alias("_term"))
     reqs = reqs.withColumn("_term_value", F.when(J.is_integer("payment_term_id"), J.as_type("payment_term_id", "bigint")))
-    reqs = reqs.join(parties, reqs["_party"] == parties["_pid"], "left").join(
-        terms, reqs["_term_value"] == terms["_term"], "left"
-    )
-    not_found = F.col("_pid").isNull() | (J.given("payment_term_id") & F.col("_term").isNull())
-    decided = freeze(
-        reqs.withColumn("outcome", _outcome((invalid, INVALID), (not_found, NOT_FOUND), otherwise="created"))
-    )
+    reqs = reqs.join(terms, reqs["_term_value"] == terms["_term"], "left")
+    unknown = J.given("payment_term_id") & F.col("_term").isNull()
+    return reqs.withColumns({"_invalid": invalid, "_term_unknown": unknown})
 
-    created = decided.filter(F.col("outcome") == "created").select("seq", "_type", "_party", "_term_value", "_v", "user_name")
+
+def numbered_docs(t: Tables, side: Side, created: DataFrame, as_of: dt.date) -> DataFrame:
+    """Add ``_id`` and ``_doc_no`` to rows with ``seq`` and ``_type``, in seq order.
+
+    The counter continues the side's highest counter for the type (see
+    :func:`kontor.operators.documents.counters`) and never restarts per year.
+    """
     docs = side.docs_of(t)
     by_type = row_positions(created, [F.col("_type"), F.col("seq")], "_tpos")
     first_pos = by_type.groupBy("_type").agg(F.min("_tpos").alias("_tfirst"))
@@ -303,9 +318,13 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
     )
     numbered = with_totals(row_positions(typed, [F.col("seq")], "_pos"), _max_id(docs))
     year = str(as_of.year)
-    numbered = numbered.withColumn("_id", F.col("_max_id") + F.col("_pos")).withColumn(
+    return numbered.withColumn("_id", F.col("_max_id") + F.col("_pos")).withColumn(
         "_doc_no", F.concat(F.col("_type"), F.lit(f"-{year}-"), F.format_string("%04d", F.col("_counter")))
     )
+
+
+def new_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date) -> DataFrame:
+    """Header rows from numbered requests: open, dated ``as_of``, with zero amounts."""
     zero = F.lit(0).cast(S.MONEY)
     values = {
         "id": F.col("_id"),
@@ -322,16 +341,46 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
         "created_at": fixed_time(dt.datetime.combine(as_of, dt.time())),
         "created_by": F.col("user_name"),
     }
-    new_rows = numbered.select(
+    return numbered.select(
         *[
             (values[f.name] if f.name in values else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in docs.schema.fields
+            for f in side.docs_of(t).schema.fields
         ]
     )
+
+
+def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) -> ChangeResult:
+    """Create document headers with generated numbers TYPE-YEAR-counter (at least four digits).
+
+    New documents are open, dated ``as_of``, with zero amounts and no lines.
+    """
+    reqs, parties = create_checks(t, side), t.parties.select(F.col("id").alias("_pid"))
+    reqs = reqs.join(parties, reqs["_party"] == parties["_pid"], "left")
+    not_found = F.col("_pid").isNull() | F.col("_term_unknown")
+    decided = freeze(
+        reqs.withColumn("outcome", _outcome((F.col("_invalid"), INVALID), (not_found, NOT_FOUND), otherwise="created"))
+    )
+    created = decided.filter(F.col("outcome") == "created").select("seq", "_type", "_party", "_term_value", "_v", "user_name")
+    numbered = numbered_docs(t, side, created, as_of)
     outcomes = decided.select("seq", "outcome").join(numbered.select("seq", "_id", "_doc_no"), "seq", "left").select(
         "seq", F.col("_id").alias("target_id"), "outcome", F.col("_doc_no").alias("doc_no")
     )
-    return ChangeResult({side.docs: docs.unionByName(new_rows)}, outcomes, ("created",))
+    return ChangeResult({side.docs: side.docs_of(t).unionByName(new_docs(t, side, numbered, as_of))}, outcomes, ("created",))
+
+
+def status_checks(t: Tables, side: Side) -> DataFrame:
+    """The status requests with the ``_status`` they ask for and ``_invalid``."""
+    reqs = J.with_parsed_body(requests_of(t, side.entity, "status"), ("status",))
+    reqs = reqs.withColumn("_status", J.text("status"))
+    return reqs.withColumn("_invalid", ~J.is_object() | ~F.coalesce(F.col("_status").isin(*side.statuses), F.lit(False)))
+
+
+def with_statuses(docs: DataFrame, applied: DataFrame) -> DataFrame:
+    """``docs`` after the checked status requests in ``applied``; the highest seq per document wins."""
+    latest = applied.groupBy("target_id").agg(F.max_by("_status", "seq").alias("_new_status"))
+    return docs.join(latest, docs["id"] == latest["target_id"], "left").select(
+        *[F.coalesce("_new_status", "status").alias("status") if c == "status" else F.col(c) for c in docs.columns]
+    )
 
 
 def set_status(t: Tables, side: Side) -> ChangeResult:
@@ -339,78 +388,95 @@ def set_status(t: Tables, side: Side) -> ChangeResult:
 
     Any status may follow any other; nothing but the status changes.
     """
-    reqs = J.with_parsed_body(requests_of(t, side.entity, "status"), ("status",))
-    status = J.text("status")
-    reqs = reqs.withColumn("_status", status)
-    invalid = ~J.is_object() | ~F.coalesce(F.col("_status").isin(*side.statuses), F.lit(False))
-    reqs = _exists(reqs, side.docs_of(t), "_found")
+    reqs = _exists(status_checks(t, side), side.docs_of(t), "_found")
     decided = reqs.withColumn(
-        "outcome", _outcome((invalid, INVALID), (~F.col("_found"), NOT_FOUND), otherwise="applied")
-    )
-    latest = (
-        decided.filter(F.col("outcome") == "applied")
-        .groupBy("target_id")
-        .agg(F.max_by("_status", "seq").alias("_new_status"))
-    )
-    docs = side.docs_of(t)
-    new = docs.join(latest, docs["id"] == latest["target_id"], "left").select(
-        *[F.coalesce("_new_status", "status").alias("status") if c == "status" else F.col(c) for c in docs.columns]
+        "outcome", _outcome((F.col("_invalid"), INVALID), (~F.col("_found"), NOT_FOUND), otherwise="applied")
     )
+    new = with_statuses(side.docs_of(t), decided.filter(F.col("outcome") == "applied"))
     return ChangeResult({side.docs: new}, decided.select("seq", "target_id", "outcome"), ("applied",))
 
 
 # ---- deletes ---------------------------------------------------------------------------
 
-def _deletion_times(requests: DataFrame, docs: DataFrame) -> DataFrame:
-    """(id, del_seq, resolved) for every requested existing document.
+KEY = ["entity", "id"]
+BLOCKER = ["blocker_entity", "blocker"]
+
+
+def deletion_blockers(t: Tables, targets: DataFrame) -> DataFrame:
+    """What keeps the rows in ``targets`` (entity, id) from being deleted: entity, id, blocker_entity, blocker.
 
-    A document can be deleted once every document naming it as predecessor
-    has been deleted by an earlier request. So its deletion seq is the first
-    of its requests that comes after the deletion of all its successors, and
-    it is never deleted (NULL) when a successor never is. This resolves bottom
-    up, one level of successors per round; documents left unresolved lie on
-    or behind a predecessor loop and are never deleted.
+    A document is kept by the documents that name it as predecessor, a party by those that name it or
+    one of its addresses. Blockers that are no targets themselves stay in any case; they are one row with a NULL
+    blocker for each target, however many there are.
     """
-    reqs = requests.join(docs.select(F.col("id").alias("target_id")), "target_id", "left_semi")
-    targets = reqs.select(F.col("target_id").alias("id")).distinct()
-    edges = docs.select(F.col("id").alias("succ"), F.col("predecessor_id").alias("id")).join(targets, "id", "left_semi")
-    state = freeze(targets.select("id", F.lit(None).cast("long").alias("del_seq"), F.lit(False).alias("resolved")))
-    total = state.count()
-    resolved = 0
-    while resolved < total:
-        succ_state = state.select(
-            F.col("id").alias("succ"), F.col("del_seq").alias("_sdel"), F.col("resolved").alias("_sres")
-        )
-        per_target = (
-            edges.join(succ_state, "succ", "left")
-            .groupBy("id")
-            .agg(
-                F.min(F.coalesce(F.col("_sres"), F.lit(True))).alias("_ready"),
-                F.max(F.when(F.col("_sres").isNull() | (F.col("_sres") & F.col("_sdel").isNull()), 1).otherwise(0)).alias("_never"),
-                F.max("_sdel").alias("_after"),
-            )
+    parties = targets.filter(F.col("entity") == "party").select(F.col("id").alias("party_id"))
+    addresses = t.addresses.join(parties, "party_id", "left_semi").select(F.col("id").alias("delivery_address_id"), "party_id")
+    found = None
+    for side in SIDES:
+        docs = side.docs_of(t).select(
+            F.col("id").alias("blocker"), F.col(side.party_col).alias("party_id"), "delivery_address_id", "predecessor_id"
         )
-        pending = state.filter(~F.col("resolved")).select("id").join(per_target, "id", "left")
-        ready = pending.filter(F.coalesce(F.col("_ready"), F.lit(True)))
-        first_after = (
-            ready.filter(F.coalesce(F.col("_never"), F.lit(0)) == 0)
-            .join(reqs.select(F.col("target_id").alias("id"), "seq"), "id")
+        own = targets.filter(F.col("entity") == side.entity).select(F.col("id").alias("predecessor_id"))
+        for entity, named, key in (
+            (side.entity, docs.join(own, "predecessor_id", "left_semi"), "predecessor_id"),
+            ("party", docs.join(parties, "party_id", "left_semi"), "party_id"),
+            ("party", docs.drop("party_id").join(addresses, "delivery_address_id"), "party_id"),
+        ):
+            part = named.select(F.lit(entity).alias("entity"), F.col(key).alias("id"), F.lit(side.entity).alias("blocker_entity"), "blocker")
+            found = part if found is None else found.unionByName(part)
+    asked = targets.select(F.col("entity").alias("blocker_entity"), F.col("id").alias("blocker"), F.lit(True).alias("_asked"))
+    found = found.join(asked, BLOCKER, "left")
+    return found.select(*KEY, *[F.when(F.col("_asked"), F.col(c)).alias(c) for c in BLOCKER]).distinct()
+
+
+def _deletion_times(requests: DataFrame, targets: DataFrame, blockers: DataFrame) -> DataFrame:
+    """(entity, id, del_seq) of every target that is deleted.
+
+    A row is deleted by the first of its requests after all its blockers have gone. So each round settles
+    the targets without blockers and takes them off the lists of the others. Only targets that still wait are
+    carried on. What waits in the end has a blocker that stays, or lies on or behind a loop, and is never deleted.
+    """
+    hopeless = blockers.filter(F.col("blocker").isNull()).select(*KEY)
+    pending = targets.join(hopeless, KEY, "left_anti").withColumn("_after", F.lit(None).cast("long"))
+    waiting = freeze(blockers.join(hopeless, KEY, "left_anti"))
+    times = None
+    while True:
+        ready = pending.join(waiting, KEY, "left_anti")
+        gone = freeze(
+            ready.join(requests.withColumnRenamed("target_id", "id"), KEY)
             .filter(F.col("_after").isNull() | (F.col("seq") > F.col("_after")))
-            .groupBy("id")
-            .agg(F.min("seq").alias("_del"))
+            .groupBy(*KEY)
+            .agg(F.min("seq").alias("del_seq"))
         )
-        newly = ready.select("id").join(first_after, "id", "left").select(
-            "id", F.col("_del").alias("del_seq"), F.lit(True).alias("resolved")
+        times = gone if times is None else times.unionByName(gone)
+        freed = waiting.join(gone.toDF(*BLOCKER, "_gone"), BLOCKER)
+        if freed.isEmpty():
+            return times
+        latest = freed.groupBy(*KEY).agg(F.max("_gone").alias("_gone"))
+        pending = freeze(
+            pending.join(waiting, KEY, "left_semi").join(latest, KEY, "left").select(*KEY, F.greatest("_after", "_gone").alias("_after"))
         )
-        state = freeze(
-            state.join(newly.select(F.col("id").alias("_nid")), state["id"] == F.col("_nid"), "left_anti")
-            .unionByName(newly)
-        )
-        now = state.filter(F.col("resolved")).count()
-        if now == resolved:
-            break
-        resolved = now
-    return state
+        waiting = freeze(waiting.join(gone.toDF(*BLOCKER, "_gone"), BLOCKER, "left_anti"))
+
+
+def present_targets(t: Tables, requests: DataFrame) -> DataFrame:
+    """(entity, id) of the parties and documents that ``requests`` name and that exist."""
+    named = requests.select("entity", F.col("target_id").alias("id")).distinct()
+    tables = {"party": t.parties} | {side.entity: side.docs_of(t) for side in SIDES}
+    found = [named.filter(F.col("entity") == e).join(table.select("id"), "id", "left_semi").select(*KEY) for e, table in tables.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def without_deleted(t: Tables, gone: DataFrame) -> dict[str, DataFrame]:
+    """The tables without the parties and documents in ``gone`` (entity, id) and without their addresses and lines."""
+    def left(table: DataFrame, entity: str, key: str) -> DataFrame:
+        return table.join(gone.filter(F.col("entity") == entity).select(F.col("id").alias(key)), key, "left_anti").select(*table.columns)
+
+    tables = {"parties": left(t.parties, "party", "id"), "addresses": left(t.addresses, "party", "party_id")}
+    for side in SIDES:
+        tables[side.docs] = left(side.docs_of(t), side.entity, "id")
+        tables[side.lines] = left(side.lines_of(t), side.entity, "doc_id")
+    return tables
 
 
 def cascade_delete(t: Tables) -> ChangeResult:
@@ -419,98 +485,36 @@ def cascade_delete(t: Tables) -> ChangeResult:
     not_found: the target is absent or already deleted by an earlier request.
     A party is a conflict while a document still present names it or one of
     its addresses; a document while a document still present names it as
-    predecessor.
+    predecessor. Each header table is read once to find these.
     """
-    from kontor.sources.tables import SIDES
-
     reqs = freeze(
         t.change_requests.filter((F.col("action") == "delete") & F.col("entity").isin("party", *[s.entity for s in SIDES]))
         .dropDuplicates(["seq"])
         .select("seq", "entity", "target_id")
     )
-    deleted_docs: dict[str, DataFrame] = {}
-    doc_times = []
-    for side in SIDES:
-        times = _deletion_times(reqs.filter(F.col("entity") == side.entity), side.docs_of(t))
-        doc_times.append(times.select(F.lit(side.entity).alias("entity"), "id", "del_seq"))
-        deleted_docs[side.name] = times.filter(F.col("del_seq").isNotNull()).select("id")
-
-    # Only rows touching a requested target matter: restrict every large table by a semi-join
-    # against the (small) target sets before any aggregation or wide join.
-    party_reqs = reqs.filter(F.col("entity") == "party").join(
-        t.parties.select(F.col("id").alias("target_id")), "target_id", "left_semi"
-    )
-    party_targets = party_reqs.select(F.col("target_id").alias("party_id")).distinct()
-    target_addresses = t.addresses.select("id", "party_id").join(party_targets, "party_id", "left_semi")
-
-    # Documents that block a party: they name it, or one of its addresses, and are deleted at del_seq (NULL: never).
-    refs = []
-    for side, times in zip(SIDES, doc_times):
-        docs = side.docs_of(t).select("id", F.col(side.party_col).alias("party_id"), "delivery_address_id")
-        named = docs.select("id", "party_id").join(party_targets, "party_id", "left_semi")
-        by_address = docs.select("id", "delivery_address_id").join(
-            target_addresses.select(F.col("id").alias("delivery_address_id"), "party_id"), "delivery_address_id"
-        ).select("id", "party_id")
-        refs.append(named.unionByName(by_address).join(times.select("id", "del_seq"), "id", "left"))
-    blockers = refs[0].unionByName(refs[1]).groupBy("party_id").agg(
-        F.max(F.when(F.col("del_seq").isNull(), 1).otherwise(0)).alias("_never"), F.max("del_seq").alias("_after")
-    )
-    blocked = party_reqs.join(blockers.withColumnRenamed("party_id", "target_id"), "target_id", "left")
-    party_times = (
-        blocked.filter(F.coalesce(F.col("_never"), F.lit(0)) == 0)
-        .filter(F.col("_after").isNull() | (F.col("seq") > F.col("_after")))
-        .groupBy("target_id")
-        .agg(F.min("seq").alias("del_seq"))
-        .select(F.lit("party").alias("entity"), F.col("target_id").alias("id"), "del_seq")
-    )
-    existing = party_reqs.select(F.lit("party").alias("entity"), F.col("target_id").alias("id")).distinct()
-    for side in SIDES:
-        existing = existing.unionByName(
-            reqs.filter(F.col("entity") == side.entity)
-            .join(side.docs_of(t).select(F.col("id").alias("target_id")), "target_id", "left_semi")
-            .select(F.lit(side.entity).alias("entity"), F.col("target_id").alias("id"))
-            .distinct()
-        )
-    times = existing.join(party_times.unionByName(doc_times[0]).unionByName(doc_times[1]), ["entity", "id"], "left")
-    times = times.withColumn("_exists", F.lit(True))
+    targets = freeze(present_targets(t, reqs))
+    times = freeze(_deletion_times(reqs, targets, freeze(deletion_blockers(t, targets))))
 
-    children = target_addresses.select(F.lit("party").alias("entity"), F.col("party_id").alias("id"), F.col("id").alias("child"))
+    children = t.addresses.select(F.lit("party").alias("entity"), F.col("party_id").alias("id"), F.col("id").alias("child"))
     for side in SIDES:
-        doc_targets = reqs.filter(F.col("entity") == side.entity).select(F.col("target_id").alias("doc_id")).distinct()
-        children = children.unionByName(
-            side.lines_of(t).select("doc_id", "id").join(doc_targets, "doc_id", "left_semi")
-            .select(F.lit(side.entity).alias("entity"), F.col("doc_id").alias("id"), F.col("id").alias("child"))
-        )
-    child_counts = children.groupBy("entity", "id").agg(F.countDistinct("child").alias("_children"))
-
-    decided = (
-        reqs.join(times.withColumnRenamed("id", "target_id"), ["entity", "target_id"], "left")
-        .join(child_counts.withColumnRenamed("id", "target_id"), ["entity", "target_id"], "left")
-        .withColumn(
-            "outcome",
-            _outcome(
-                (F.col("_exists").isNull(), NOT_FOUND),
-                (F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq")), CONFLICT),
-                (F.col("seq") == F.col("del_seq"), "deleted"),
-                otherwise=NOT_FOUND,
-            ),
-        )
-        .withColumn(
-            "removed_children",
-            F.when(F.col("outcome") == "deleted", F.coalesce(F.col("_children"), F.lit(0))).otherwise(F.lit(0)).cast("long"),
-        )
-        .select("seq", "entity", "target_id", "outcome", "removed_children")
+        lines = side.lines_of(t).select(F.lit(side.entity).alias("entity"), F.col("doc_id").alias("id"), F.col("id").alias("child"))
+        children = children.unionByName(lines)
+    counts = children.join(times, KEY, "left_semi").groupBy(*KEY).agg(F.countDistinct("child").alias("_children"))
+    known = targets.join(times, KEY, "left").join(counts, KEY, "left").select(
+        "entity", F.col("id").alias("target_id"), "del_seq", "_children", F.lit(True).alias("_exists")
     )
-    gone_parties = party_times.select("id")
-    tables = {
-        "parties": t.parties.join(gone_parties, "id", "left_anti"),
-        "addresses": t.addresses.join(gone_parties.withColumnRenamed("id", "party_id"), "party_id", "left_anti"),
-    }
-    for side in SIDES:
-        gone = deleted_docs[side.name]
-        tables[side.docs] = side.docs_of(t).join(gone, "id", "left_anti")
-        tables[side.lines] = side.lines_of(t).join(gone.withColumnRenamed("id", "doc_id"), "doc_id", "left_anti")
-    return ChangeResult(tables, decided, ("deleted",))
+    decided = reqs.join(known, ["entity", "target_id"], "left").withColumn(
+        "outcome",
+        _outcome(
+            (F.col("_exists").isNull(), NOT_FOUND),
+            (F.col("del_seq").isNull() | (F.col("seq") < F.col("del_seq")), CONFLICT),
+            (F.col("seq") == F.col("del_seq"), "deleted"),
+            otherwise=NOT_FOUND,
+        ),
+    )
+    removed = F.when(F.col("outcome") == "deleted", F.coalesce("_children", F.lit(0))).otherwise(F.lit(0)).cast("long")
+    outcomes = decided.select("seq", "entity", "target_id", "outcome", removed.alias("removed_children"))
+    return ChangeResult(without_deleted(t, times), outcomes, ("deleted",))
 
 
 # Reference SQL (DuckDB dialect) for the outcomes of the simpler changes, over the tables as views.
