@@ -235,3 +235,102 @@ def cascade_delete(requests, parties, addresses, sides):
             del docs[e][tid]
             out[s] = ("deleted", len(line_ids[e].get(tid, set())))
     return out
+
+
+def apply_all(requests, tables, term_ids, codes, sides, year):
+    """All kinds together, one request at a time in ascending seq; ``tables`` (lists of rows) are changed in place.
+
+    sides: list of (entity, docs table, lines table, party column, default type, statuses). An email is taken
+    once any party held it at the start or an earlier request gave it to one.
+    Returns seq -> (outcome, id of the row that the request created or None).
+    """
+    rows = {name: {r["id"]: r for r in table} for name, table in tables.items() if not name.endswith("_lines")}
+    emails = {}
+    for p in rows["parties"].values():
+        if p["email"] is not None:
+            emails.setdefault(p["email"], set()).add(p["id"])
+    next_id = {name: max(table, default=0) for name, table in rows.items()}
+    counters = {}
+    for entity, docs, *_ in sides:
+        for d in rows[docs].values():
+            match = re.fullmatch(r"([A-Z]+)-[0-9]{4}-([0-9]+)", d["doc_no"])
+            if match and match[1] == d["doc_type"]:
+                counters[entity, match[1]] = max(counters.get((entity, match[1]), 0), int(match[2]))
+
+    def party(r, b):
+        found = rows["parties"].get(r["target_id"])
+        if r["action"] == "insert":
+            errors, email = party_errors(b)
+            if errors or (given(b, "payment_term_id") and b["payment_term_id"] not in term_ids):
+                return "invalid", None
+            if email in emails:
+                return "conflict", None
+            next_id["parties"] += 1
+            emails[email] = {next_id["parties"]}
+            new = {"id": next_id["parties"], "email": email, "active": True, "company": b.get("company")}
+            rows["parties"][new["id"]] = new
+            return "inserted", new["id"]
+        if r["action"] == "patch":
+            known = [k for k in ("company", "email") if b is not None and given(b, k)]
+            if not known or not all(is_text(b[k]) for k in known):
+                return "invalid", None
+            if not found:
+                return "not_found", None
+            if "email" in known and emails.get(b["email"], {found["id"]}) != {found["id"]}:
+                return "conflict", None
+            if "email" in known:
+                emails[b["email"]] = {found["id"]}
+            found.update({k: b[k] for k in known})
+            return "updated", None
+        if r["action"] in ("deactivate", "reactivate"):
+            wish = r["action"] == "reactivate"
+            if not found or found["active"] == wish:
+                return "not_found", None
+            found["active"] = wish
+            return ("reactivated" if wish else "deactivated"), None
+        if not found:
+            return "not_found", None
+        own = {a["id"] for a in rows["addresses"].values() if a["party_id"] == found["id"]}
+        if any(d[col] == found["id"] or d["delivery_address_id"] in own for _, docs, _, col, *_ in sides for d in rows[docs].values()):
+            return "conflict", None
+        del rows["parties"][found["id"]]
+        for a in own:
+            del rows["addresses"][a]
+        return "deleted", None
+
+    def document(r, b, docs, lines, col, default, statuses):
+        found = rows[docs].get(r["target_id"])
+        if r["action"] == "create":
+            kind = b.get("doc_type") or default if b is not None else None
+            if b is None or not is_integer(b.get(col)) or kind not in codes:
+                return "invalid", None
+            if b[col] not in rows["parties"]:
+                return "not_found", None
+            next_id[docs] += 1
+            counters[r["entity"], kind] = counters.get((r["entity"], kind), 0) + 1
+            number = f"{kind}-{year}-{counters[r['entity'], kind]:04d}"
+            new = {"id": next_id[docs], col: b[col], "doc_type": kind, "status": "offen", "doc_no": number}
+            rows[docs][new["id"]] = new | {"predecessor_id": None, "delivery_address_id": None}
+            return "created", new["id"]
+        if r["action"] == "status" and (b is None or b.get("status") not in statuses):
+            return "invalid", None
+        if not found:
+            return "not_found", None
+        if r["action"] == "status":
+            found["status"] = b["status"]
+            return "applied", None
+        if any(d["predecessor_id"] == found["id"] for d in rows[docs].values()):
+            return "conflict", None
+        del rows[docs][found["id"]]
+        tables[lines][:] = [line for line in tables[lines] if line["doc_id"] != found["id"]]
+        return "deleted", None
+
+    by_entity = {entity: rest for entity, *rest in sides}
+    out = {}
+    for r in sorted(requests, key=lambda r: r["seq"]):
+        if r["seq"] not in out:
+            own = by_entity.get(r["entity"])
+            out[r["seq"]] = document(r, parse(r["body"]), *own) if own else party(r, parse(r["body"]))
+    for name, table in rows.items():
+        tables[name][:] = table.values()
+    return out

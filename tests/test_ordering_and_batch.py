@@ -63,9 +63,10 @@ def test_activity_step_equals_one_by_one(spark):
     ]
     active = {r.id: r.active for r in t.parties.collect()}
     want, state = _sequential_toggles(reqs, active)
-    result = change_batch.toggle_activity(t)
-    assert {r.seq: r.outcome for r in result.outcomes.collect()} == want
-    assert {r.id: r.active for r in result.tables["parties"].collect()} == state
+    t = t.with_tables(change_requests=t.change_requests.filter(F.col("action").isin("deactivate", "reactivate")))
+    decided = change_batch.decide(t)
+    assert {r.seq: r.outcome for r in decided.collect()} == want
+    assert {r.id: r.active for r in change_batch.changed_tables(t, decided)["parties"].collect()} == state
 
 
 def test_activity_step_flip_flop(spark):
@@ -74,12 +75,13 @@ def test_activity_step_flip_flop(spark):
     seqs = [(1, "deactivate", 1), (2, "deactivate", 1), (3, "reactivate", 1), (4, "reactivate", 1), (5, "deactivate", 1), (6, "reactivate", 9)]
     reqs = spark.createDataFrame([(s, ts, "u", "party", a, tid, "{}") for s, a, tid in seqs], S.CHANGE_REQUESTS)
     party = (1, "kunde", None, None, "A", None, None, "a@x", None, None, None, Decimal(1), True, None, dt.datetime(2026, 1, 1))
-    t = Tables(spark, change_requests=reqs, parties=spark.createDataFrame([party], S.PARTIES))
-    result = change_batch.toggle_activity(t)
-    assert {r.seq: r.outcome for r in result.outcomes.collect()} == {
+    others = {name: spark.createDataFrame([], S.SCHEMAS[name]) for name in S.ERP_TABLES if name != "parties"}
+    t = Tables(spark, change_requests=reqs, parties=spark.createDataFrame([party], S.PARTIES), **others)
+    decided = change_batch.decide(t)
+    assert {r.seq: r.outcome for r in decided.collect()} == {
         1: "deactivated", 2: "not_found", 3: "reactivated", 4: "not_found", 5: "deactivated", 6: "not_found"
     }
-    assert [r.active for r in result.tables["parties"].collect()] == [False]
+    assert [r.active for r in change_batch.changed_tables(t, decided)["parties"].collect()] == [False]
 
 
 def test_change_batch_writes_final_snapshot(spark):
