@@ -419,7 +419,7 @@ def apply_status_stream(spark: SparkSession, root: str, folder: str | None = Non
     t = load_tables(spark, root)
     requests = stream_stored_table(spark, root, "change_requests")
     status_stream.start_status_stream(requests, t, folder, f"{folder}/checkpoint")
-    return status_stream.current_statuses(spark, t, folder)
+    return status_stream.current_statuses(t, folder)
 
 
 def monthly_revenue_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

@@ -1,13 +1,14 @@
 """Apply status-change requests continuously to purchase and sales documents.
 
 Per document, the valid request with the highest seq wins, whatever order
-requests arrive in. Each micro-batch merges its winners into the status
-overlay of the previous batch and writes the result as a new overlay
-snapshot named by batch id; rejected requests go to a folder of the same
-batch id. Writing by batch id makes a replayed batch overwrite its own
-output, so a restart neither loses nor re-applies requests. The overlay holds
-only documents whose status was changed, so a batch costs in proportion to
-the changes, not to the document tables.
+requests arrive in. After each micro-batch there is a snapshot of both document tables, named
+by batch id. It is made of parts, one for each range of ``PART_IDS`` document ids. A batch writes only the
+parts in which a status changed, and a small table that says for every part which batch wrote it last. So a batch costs in
+proportion to the parts that it touches, and earlier snapshots stay readable.
+
+Rejected requests go to a folder of the same batch id. A batch reads only what the one
+before it left, so a replayed batch overwrites its own output with the same rows, and a restart neither loses nor
+re-applies requests.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions import json_body as J
-from kontor.sources.tables import SIDES, Tables
+from kontor.sources.tables import SIDES, Side, Tables
 from kontor.sources.paths import exists
 from kontor.streaming.sources import run_available
 
-OVERLAY_SCHEMA = "side string, id bigint, status string, status_seq bigint"
+PART_IDS = 1 << 17
+VERSIONS = "side string, part bigint, version bigint"
 
 
 def classify(batch: DataFrame, t: Tables) -> DataFrame:
@@ -47,29 +49,64 @@ def classify(batch: DataFrame, t: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def merge_overlay(previous: DataFrame, decided: DataFrame) -> DataFrame:
-    """Previous winners and this batch's applied requests; the highest seq per document wins."""
-    batch = decided.filter(F.col("outcome") == "applied").select(
-        "side", F.col("target_id").alias("id"), "status", F.col("seq").alias("status_seq")
+def winners(decided: DataFrame) -> DataFrame:
+    """(side, id, won, won_seq): the applied request with the highest seq of each document."""
+    return decided.filter(F.col("outcome") == "applied").groupBy("side", F.col("target_id").alias("id")).agg(
+        F.max_by("status", "seq").alias("won"), F.max("seq").alias("won_seq")
     )
-    both = previous.select("side", "id", "status", "status_seq").unionByName(batch)
-    return both.groupBy("side", "id").agg(
-        F.max_by("status", "status_seq").alias("status"), F.max("status_seq").alias("status_seq")
+
+
+def with_winners(docs: DataFrame, won: DataFrame) -> DataFrame:
+    """``docs`` (with status_seq, NULL where no request set the status) after the requests in ``won``."""
+    newer = F.col("won_seq") > F.coalesce("status_seq", F.lit(-1))
+    new = {"status": F.when(newer, F.col("won")), "status_seq": F.when(newer, F.col("won_seq"))}
+    return docs.join(won.select("id", "won", "won_seq"), "id", "left").select(
+        *[F.coalesce(new[c], c).alias(c) if c in new else F.col(c) for c in docs.columns]
     )
 
 
+def _stored(t: Tables, side: Side) -> DataFrame:
+    """The documents before any request."""
+    return side.docs_of(t).withColumn("status_seq", F.lit(None).cast("long"))
+
+
+def _versions(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(VERSIONS).parquet(f"{folder}/snapshots/batch_id={batch_id}")
+
+
+def read_documents(t: Tables, folder: str, side: Side, versions: DataFrame) -> DataFrame:
+    """The documents of one side in the given parts, with status_seq."""
+    parts = versions.filter(F.col("side") == side.name).collect()  # one row for each part
+    empty = _stored(t, side).limit(0)
+    if not parts:
+        return empty
+    paths = [f"{folder}/{side.docs}/version={r.version}/part={r.part}" for r in parts]
+    return t.spark.read.schema(empty.schema).parquet(*paths)
+
+
 def process_batch(t: Tables, folder: str, batch: DataFrame, batch_id: int) -> None:
+    """Write the snapshot and the rejected requests of one micro-batch."""
     spark = batch.sparkSession
     decided = classify(batch, t).persist()
-    if batch_id == 0:
-        previous = spark.createDataFrame([], OVERLAY_SCHEMA)
-    else:
-        previous = spark.read.schema(OVERLAY_SCHEMA).parquet(f"{folder}/overlay/batch_id={batch_id - 1}")
-    merged = merge_overlay(previous, decided)
-    merged.write.mode("overwrite").parquet(f"{folder}/overlay/batch_id={batch_id}")
+    won = winners(decided).withColumn("part", F.floor(F.col("id") / PART_IDS)).persist()
+    if batch_id:
+        before = _versions(spark, folder, batch_id - 1)
+        touched = before.join(won.select("side", "part").distinct(), ["side", "part"], "left_semi")
+    written = []
+    for side in SIDES:
+        docs = read_documents(t, folder, side, touched) if batch_id else _stored(t, side)
+        part = F.floor(F.col("id") / PART_IDS)
+        new = with_winners(docs, won.filter(F.col("side") == side.name)).withColumn("part", part)
+        new.repartition("part").write.partitionBy("part").mode("overwrite").parquet(f"{folder}/{side.docs}/version={batch_id}")
+        written.append(docs.select(F.lit(side.name).alias("side"), part.alias("part")).distinct())
+    versions = (touched if batch_id else written[0].unionByName(written[1])).select("side", "part", F.lit(batch_id).cast("long").alias("version"))
+    if batch_id:
+        versions = versions.unionByName(before.join(touched, ["side", "part"], "left_anti"))
+    versions.coalesce(1).write.mode("overwrite").parquet(f"{folder}/snapshots/batch_id={batch_id}")
     decided.filter(F.col("outcome") != "applied").withColumnRenamed("outcome", "reason").write.mode(
         "overwrite"
     ).parquet(f"{folder}/rejected/batch_id={batch_id}")
+    won.unpersist()
     decided.unpersist()
 
 
@@ -81,32 +118,30 @@ def start_status_stream(requests: DataFrame, t: Tables, folder: str, checkpoint:
     run_available(writer)
 
 
-def current_statuses(spark: SparkSession, t: Tables, folder: str) -> DataFrame:
-    """Every document of both sides with its status after the latest overlay: side, id, status, status_seq."""
-    if exists(spark, f"{folder}/overlay"):
-        overlays = spark.read.parquet(f"{folder}/overlay")
-        latest = overlays.agg(F.max("batch_id")).first()[0]
-        overlay = overlays.filter(F.col("batch_id") == latest).drop("batch_id")
-    else:  # no batch has run yet
-        overlay = spark.createDataFrame([], OVERLAY_SCHEMA)
-    parts = []
-    for side in SIDES:
-        docs = side.docs_of(t).select(F.lit(side.name).alias("side"), "id", F.col("status").alias("_stored"))
-        joined = docs.join(overlay, ["side", "id"], "left")
-        parts.append(joined.select("side", "id", F.coalesce("status", "_stored").alias("status"), "status_seq"))
+def snapshot(t: Tables, folder: str, batch_id: int | None = None) -> dict[str, DataFrame]:
+    """Both document tables, with status_seq, as batch ``batch_id`` left them, by default the latest."""
+    if batch_id is None:
+        if not exists(t.spark, f"{folder}/snapshots"):  # no batch has run yet
+            return {side.docs: _stored(t, side) for side in SIDES}
+        batch_id = t.spark.read.parquet(f"{folder}/snapshots").agg(F.max("batch_id")).first()[0]
+    versions = _versions(t.spark, folder, batch_id)
+    return {side.docs: read_documents(t, folder, side, versions) for side in SIDES}
+
+
+def _statuses(tables: dict[str, DataFrame]) -> DataFrame:
+    parts = [tables[side.docs].select(F.lit(side.name).alias("side"), "id", "status", "status_seq") for side in SIDES]
     return parts[0].unionByName(parts[1])
 
 
+def current_statuses(t: Tables, folder: str) -> DataFrame:
+    """Every document of both sides in the latest snapshot: side, id, status, status_seq."""
+    return _statuses(snapshot(t, folder))
+
+
 def batch_statuses(t: Tables) -> DataFrame:
     """The same result computed in one batch over the whole request table."""
-    decided = classify(t.change_requests, t)
-    overlay = merge_overlay(t.spark.createDataFrame([], OVERLAY_SCHEMA), decided)
-    parts = []
-    for side in SIDES:
-        docs = side.docs_of(t).select(F.lit(side.name).alias("side"), "id", F.col("status").alias("_stored"))
-        joined = docs.join(overlay, ["side", "id"], "left")
-        parts.append(joined.select("side", "id", F.coalesce("status", "_stored").alias("status"), "status_seq"))
-    return parts[0].unionByName(parts[1])
+    won = winners(classify(t.change_requests, t))
+    return _statuses({s.docs: with_winners(_stored(t, s), won.filter(F.col("side") == s.name)) for s in SIDES})
 
 
 def _winners_sql(side: str, entity: str, docs: str, statuses: list[str]) -> str:

@@ -48,10 +48,28 @@ def test_status_stream_equals_batch_with_restart(spark, tables):
     _feed(base, staged, files[2:], "change_requests")
     stream = stream_table(spark, src, "change_requests", max_files_per_trigger=1)
     status_stream.start_status_stream(stream, tables, out, ckpt)
-    got = normalise(status_stream.current_statuses(spark, tables, out).collect())
+    got = normalise(status_stream.current_statuses(tables, out).collect())
     want = normalise(status_stream.batch_statuses(tables).collect())
     assert got == want
-    assert len(os.listdir(os.path.join(out, "overlay"))) >= 5
+    assert len(os.listdir(os.path.join(out, "snapshots"))) >= 5
+
+
+def test_each_batch_leaves_a_snapshot_and_rewrites_changed_parts_only(spark, tables, monkeypatch):
+    monkeypatch.setattr(status_stream, "PART_IDS", 100)
+    docs = tables.sales_docs.filter("id <= 1000")
+    t = tables.with_tables(sales_docs=docs, purchase_docs=tables.purchase_docs.limit(0))
+    asked = [(9, 150, "storniert"), (7, 150, "offen"), (8, 420, "offen")]  # made-up requests, the first batch has the latest
+    requests = [spark.createDataFrame([(s, "sales_doc", "status", i, f'{{"status": "{v}"}}')], "seq long, entity string, action string, target_id long, body string") for s, i, v in asked]
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "out")
+    for batch_id, batch in enumerate([*requests, requests[2]]):
+        status_stream.process_batch(t, folder, batch, min(batch_id, 2))  # the last batch is replayed
+    stored = {r.id: r.status for r in docs.collect()}
+    for batch_id, changed in enumerate([{150: "storniert"}, {150: "storniert"}, {150: "storniert", 420: "offen"}]):
+        kept = status_stream.snapshot(t, folder, batch_id)["sales_docs"]
+        assert {r.id: r.status for r in kept.collect()} == stored | changed
+        assert kept.columns == [*docs.columns, "status_seq"]
+    parts = [sorted(p for p in os.listdir(f"{folder}/sales_docs/version={v}") if "=" in p) for v in range(3)]
+    assert len(parts[0]) == 11 and parts[1:] == [["part=1"], ["part=4"]]
 
 
 def test_status_stream_ignores_replayed_batch(spark, tables):
@@ -61,7 +79,7 @@ def test_status_stream_ignores_replayed_batch(spark, tables):
     src = _feed(base, staged, files, "change_requests")
     out, ckpt = os.path.join(base, "out"), os.path.join(base, "ckpt")
     status_stream.start_status_stream(stream_table(spark, src, "change_requests", 1), tables, out, ckpt)
-    got = normalise(status_stream.current_statuses(spark, tables, out).collect())
+    got = normalise(status_stream.current_statuses(tables, out).collect())
     assert got == normalise(status_stream.batch_statuses(tables).collect())
 
 
