@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kontor.operators import changes, chains, documents, exports, kpis, master_data, quality, reports
+from kontor.operators import (
+    changes, chains, documents, duplicates, exports, kpis, liquidity, master_data, purchase_control, quality, reports, runs,
+)
 from kontor.plans import change_batch, snapshots
 from kontor.session import new_run_folder
 from kontor.sources.tables import load_tables, purchase_side, sales_side
@@ -490,3 +492,42 @@ def stock_value_by_group(spark: SparkSession, root: str) -> DataFrame:
 def overdue_by_customer(spark: SparkSession, root: str) -> DataFrame:
     """Open invoices, open gross and overdue figures per customer as of 2026-07-01."""
     return documents.overdue_by_customer(load_tables(spark, root))
+
+
+def three_way_match(spark: SparkSession, root: str) -> DataFrame:
+    """Ordered, received and invoiced quantities and amounts per purchase order and article."""
+    return purchase_control.three_way_match(load_tables(spark, root))
+
+
+def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Money expected in and out by week, from 2026-07-01 on."""
+    return liquidity.cash_forecast(load_tables(spark, root))
+
+
+# ---- runs that create documents or merge parties ------------------------------------------
+
+def merge_duplicate_parties(spark: SparkSession, root: str) -> DataFrame:
+    """Merge parties with the same email; writes the new tables and returns the removed parties."""
+    merged = duplicates.merge_duplicate_parties(load_tables(spark, root))
+    return _write_run(spark, "merge_duplicate_parties", merged.tables, merged.removed)
+
+
+def reorder_run(spark: SparkSession, root: str) -> DataFrame:
+    """Order short articles from their suppliers; writes the new tables and the articles without a supplier."""
+    run = runs.reorder_run(load_tables(spark, root))
+    return _write_run(spark, "reorder_run", run.tables, run.created, without_supplier=run.left_over)
+
+
+def billing_run(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice completed delivery notes; writes the new tables and returns the invoices."""
+    run = runs.billing_run(load_tables(spark, root))
+    return _write_run(spark, "billing_run", run.tables, run.created)
+
+
+def _write_run(spark: SparkSession, job: str, tables: dict[str, DataFrame], result: DataFrame, **more: DataFrame) -> DataFrame:
+    """Write the new tables as a snapshot and the result beside it, to a new run folder; return the result."""
+    folder = new_run_folder(spark, job)
+    snapshots.write_snapshot(tables, f"{folder}/snapshot")
+    for name, rows in {"result": result, **more}.items():
+        rows.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/result")

@@ -45,7 +45,7 @@ class ChangeResult(NamedTuple):
         return self.outcomes.filter(~F.col("outcome").isin(*self.applied)).withColumnRenamed("outcome", "reason")
 
 
-def _max_id(df: DataFrame) -> DataFrame:
+def max_id(df: DataFrame) -> DataFrame:
     return df.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_max_id"))
 
 
@@ -70,7 +70,7 @@ def assign_ids(t: Tables) -> DataFrame:
     """Consecutive ids after the largest party id for the new-party requests, in seq order."""
     reqs = requests_of(t, "party", "insert").select("seq")
     numbered = row_positions(reqs, [F.col("seq")], "_pos")
-    return with_totals(numbered, _max_id(t.parties)).select(
+    return with_totals(numbered, max_id(t.parties)).select(
         "seq", (F.col("_max_id") + F.col("_pos")).alias("new_id")
     )
 
@@ -133,7 +133,7 @@ def insert_parties(t: Tables, as_of: dt.datetime = DEFAULT_AS_OF) -> ChangeResul
     )
 
     inserted = decided.filter(F.col("outcome") == "inserted")
-    numbered = with_totals(row_positions(inserted.select("seq", "_v", "_t_credit_limit", "email"), [F.col("seq")], "_pos"), _max_id(t.parties))
+    numbered = with_totals(row_positions(inserted.select("seq", "_v", "_t_credit_limit", "email"), [F.col("seq")], "_pos"), max_id(t.parties))
     numbered = numbered.withColumn("new_id", F.col("_max_id") + F.col("_pos"))
     outcomes = decided.join(numbered.select("seq", "new_id"), "seq", "left").select(
         "seq", F.col("new_id").alias("target_id"), "outcome"
@@ -316,15 +316,15 @@ def numbered_docs(t: Tables, side: Side, created: DataFrame, as_of: dt.date) ->
         .join(used, "_type", "left")
         .withColumn("_counter", F.coalesce("_used", F.lit(0)) + F.col("_tpos") - F.col("_tfirst") + 1)
     )
-    numbered = with_totals(row_positions(typed, [F.col("seq")], "_pos"), _max_id(docs))
+    numbered = with_totals(row_positions(typed, [F.col("seq")], "_pos"), max_id(docs))
     year = str(as_of.year)
     return numbered.withColumn("_id", F.col("_max_id") + F.col("_pos")).withColumn(
         "_doc_no", F.concat(F.col("_type"), F.lit(f"-{year}-"), F.format_string("%04d", F.col("_counter")))
     )
 
 
-def new_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date) -> DataFrame:
-    """Header rows from numbered requests: open, dated ``as_of``, with zero amounts."""
+def new_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date, **more: Column) -> DataFrame:
+    """Header rows from numbered rows: open, dated ``as_of``, with zero amounts, unless ``more`` gives other values."""
     zero = F.lit(0).cast(S.MONEY)
     values = {
         "id": F.col("_id"),
@@ -332,15 +332,12 @@ def new_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date) -> Data
         "doc_type": F.col("_type"),
         side.party_col: F.col("_party"),
         "doc_date": F.lit(as_of).cast("date"),
-        "payment_term_id": F.col("_term_value"),
         "status": F.lit(S.OPEN),
         "net_amount": zero,
         "vat_amount": zero,
         "gross_amount": zero,
-        "notes": J.as_type("notes", "string"),
         "created_at": fixed_time(dt.datetime.combine(as_of, dt.time())),
-        "created_by": F.col("user_name"),
-    }
+    } | more
     return numbered.select(
         *[
             (values[f.name] if f.name in values else F.lit(None)).cast(f.dataType).alias(f.name)
@@ -349,6 +346,12 @@ def new_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date) -> Data
     )
 
 
+def requested_docs(t: Tables, side: Side, numbered: DataFrame, as_of: dt.date) -> DataFrame:
+    """Header rows from numbered requests for new documents."""
+    given = {"payment_term_id": F.col("_term_value"), "notes": J.as_type("notes", "string"), "created_by": F.col("user_name")}
+    return new_docs(t, side, numbered, as_of, **given)
+
+
 def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) -> ChangeResult:
     """Create document headers with generated numbers TYPE-YEAR-counter (at least four digits).
 
@@ -365,7 +368,7 @@ def create_docs(t: Tables, side: Side, as_of: dt.date = DEFAULT_AS_OF.date()) ->
     outcomes = decided.select("seq", "outcome").join(numbered.select("seq", "_id", "_doc_no"), "seq", "left").select(
         "seq", F.col("_id").alias("target_id"), "outcome", F.col("_doc_no").alias("doc_no")
     )
-    return ChangeResult({side.docs: side.docs_of(t).unionByName(new_docs(t, side, numbered, as_of))}, outcomes, ("created",))
+    return ChangeResult({side.docs: side.docs_of(t).unionByName(requested_docs(t, side, numbered, as_of))}, outcomes, ("created",))
 
 
 def status_checks(t: Tables, side: Side) -> DataFrame:

@@ -274,6 +274,15 @@ def price_lines(t: Tables) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def line_totals(lines: DataFrame) -> DataFrame:
+    """(doc_id, line_net, line_vat) of distinct lines; VAT is rounded once per document and rate."""
+    per_rate = lines.groupBy("doc_id", "vat_rate").agg(F.sum("net_amount").alias("_net"))
+    per_rate = per_rate.withColumn("_vat", F.round(F.col("_net") * F.col("vat_rate") / F.lit(100), 2))
+    return per_rate.groupBy("doc_id").agg(
+        F.sum("_net").cast(SUM_MONEY).alias("line_net"), F.sum("_vat").cast(SUM_MONEY).alias("line_vat")
+    )
+
+
 def reconcile_totals(t: Tables) -> DataFrame:
     """Stored header net, VAT and gross against totals rolled up from the document's distinct lines.
 
@@ -284,11 +293,7 @@ def reconcile_totals(t: Tables) -> DataFrame:
     for side in SIDES:
         # One shuffle by document serves the distinct lines, both sums and the join to the headers.
         lines = distinct_lines(side.lines_of(t).select("id", "doc_id", "vat_rate", "net_amount").repartition("doc_id"))
-        per_rate = lines.groupBy("doc_id", "vat_rate").agg(F.sum("net_amount").alias("_net"))
-        per_rate = per_rate.withColumn("_vat", F.round(F.col("_net") * F.col("vat_rate") / F.lit(100), 2))
-        per_doc = per_rate.groupBy("doc_id").agg(
-            F.sum("_net").cast(SUM_MONEY).alias("line_net"), F.sum("_vat").cast(SUM_MONEY).alias("line_vat")
-        )
+        per_doc = line_totals(lines)
         docs = side.docs_of(t).select(
             "id", F.col("net_amount").alias("stored_net"), F.col("vat_amount").alias("stored_vat"),
             F.col("gross_amount").alias("stored_gross"),

@@ -199,7 +199,7 @@ def changed_tables(t: Tables, decided: DataFrame, as_of: dt.datetime = C.DEFAULT
     for side in SIDES:
         created = C.create_checks(t, side).join(done.select("seq"), "seq", "left_semi")
         numbered = C.numbered_docs(t, side, created.select("seq", "_type", "_party", "_term_value", "_v", "user_name"), as_of.date())
-        docs = side.docs_of(t).unionByName(C.new_docs(t, side, numbered, as_of.date()))
+        docs = side.docs_of(t).unionByName(C.requested_docs(t, side, numbered, as_of.date()))
         changed[side.docs] = C.with_statuses(docs, C.status_checks(t, side).join(done.select("seq"), "seq", "left_semi"))
     gone = applied.filter("action = 'delete'").select("entity", F.col("target_id").alias("id")).distinct()
     return changed | C.without_deleted(t.with_tables(**changed), gone)

@@ -203,6 +203,10 @@ SALES_STATUSES = ["entwurf", "offen", "angenommen", "abgelehnt", "teilgeliefert"
 OPEN = "offen"
 INVOICE = "REC"
 PURCHASE_ORDER = "BES"
+GOODS_RECEIPT = "WEI"
+SUPPLIER_INVOICE = "ERE"
+DELIVERY_NOTE = "LIE"
+CLOSED = "abgeschlossen"
 
 # Shapes of the JSON exports, used to read written files back with exact types.
 EXPORT_PARTIES = _struct(
