@@ -10,11 +10,13 @@ wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from kontor.operators import (
     changes, chains, documents, duplicates, exports, kpis, liquidity, master_data, purchase_control, quality, reports, runs,
 )
 from kontor.plans import change_batch, snapshots
+from kontor.schema import EXPORT_OPEN_ORDERS, EXPORT_PARTIES
 from kontor.session import new_run_folder
 from kontor.sources.tables import load_tables, purchase_side, sales_side
 
@@ -354,17 +356,27 @@ def apply_change_batch(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- exports ---------------------------------------------------------------------------
 
+def _export_json(folder: str, name: str, rows: DataFrame, kind: StructType, file_prefix: str, version: str | None) -> tuple[DataFrame, DataFrame]:
+    """Write ``rows`` as JSON Lines to ``folder/name`` and their manifest beside them; return both read back."""
+    exports.write_json_lines(rows, f"{folder}/{name}")
+    written = rows.sparkSession.read.schema(kind).json(f"{folder}/{name}")
+    envelope = exports.manifest(written, name, file_prefix, version, exports.DEFAULT_EXPORTED_AT)
+    exports.write_json_lines(envelope, f"{folder}/{name}_manifest")
+    return written, rows.sparkSession.read.schema(envelope.schema).json(f"{folder}/{name}_manifest")
+
+
+def _parties_json(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    return _export_json(folder, "personen", exports.export_parties(load_tables(spark, root)), EXPORT_PARTIES, "personen", "1.0")
+
+
+def _open_orders_json(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    rows = exports.export_open_orders(load_tables(spark, root))
+    return _export_json(folder, "offene_bestellungen", rows, EXPORT_OPEN_ORDERS, "bestellungen", None)
+
+
 def export_parties_json(spark: SparkSession, root: str) -> DataFrame:
     """Write active parties as JSON Lines with a manifest; return the rows written, read back."""
-    from kontor.schema import EXPORT_PARTIES
-
-    folder = new_run_folder(spark, "export_parties_json")
-    rows = exports.export_parties(load_tables(spark, root))
-    exports.write_json_lines(rows, f"{folder}/personen")
-    written = spark.read.schema(EXPORT_PARTIES).json(f"{folder}/personen")
-    manifest = exports.manifest(written, "personen", "personen", "1.0", exports.DEFAULT_EXPORTED_AT)
-    exports.write_json_lines(manifest, f"{folder}/manifest")
-    return written
+    return _parties_json(spark, root, new_run_folder(spark, "export_parties_json"))[0]
 
 
 def export_articles_csv(spark: SparkSession, root: str) -> DataFrame:
@@ -390,23 +402,13 @@ def export_invoices_xml(spark: SparkSession, root: str) -> DataFrame:
 
 def export_open_orders_json(spark: SparkSession, root: str) -> DataFrame:
     """Write open purchase orders with nested lines as JSON Lines plus manifest; return them read back."""
-    from kontor.schema import EXPORT_OPEN_ORDERS
+    return _open_orders_json(spark, root, new_run_folder(spark, "export_open_orders_json"))[0]
 
-    folder = new_run_folder(spark, "export_open_orders_json")
-    rows = exports.export_open_orders(load_tables(spark, root))
-    exports.write_json_lines(rows, f"{folder}/offene_bestellungen")
-    written = spark.read.schema(EXPORT_OPEN_ORDERS).json(f"{folder}/offene_bestellungen")
-    manifest = exports.manifest(written, "offene_bestellungen", "bestellungen", None, exports.DEFAULT_EXPORTED_AT)
-    exports.write_json_lines(manifest, f"{folder}/manifest")
-    return written
-
-
-def export_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """The envelopes of both JSON exports, written beside each other; returned read back."""
-    folder = new_run_folder(spark, "export_manifest")
-    rows = exports.export_manifest(load_tables(spark, root))
-    rows.write.mode("errorifexists").parquet(f"{folder}/manifests")
-    return spark.read.parquet(f"{folder}/manifests")
+
+def export_manifest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write both JSON exports, each with its one-row manifest beside it; return the manifests read back."""
+    folder = folder or new_run_folder(spark, "export_manifest")
+    return _parties_json(spark, root, folder)[1].unionByName(_open_orders_json(spark, root, folder)[1])
 
 
 # ---- streams ---------------------------------------------------------------------------

@@ -155,3 +155,17 @@ def test_arrow_uri_forms():
     assert X.arrow_uri("/tmp/a") == "file:///tmp/a"
     assert X.arrow_uri("s3a://bucket/x") == "s3://bucket/x"
     assert X.arrow_uri("hdfs://nn:8020/x") == "hdfs://nn:8020/x"
+
+
+def test_each_manifest_lies_beside_its_export(spark, root_mid, oracle):
+    import json
+    import os
+    import tempfile
+
+    from kontor import jobs
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "exports")
+    oracle(jobs.export_manifest(spark, root_mid, folder), root_mid, X.EXPORT_MANIFEST_SQL, ALL)
+    for name in ("personen", "offene_bestellungen"):
+        envelope, = spark.read.text(f"{folder}/{name}_manifest").collect()
+        assert json.loads(envelope.value)["anzahl"] == spark.read.text(f"{folder}/{name}").count()
