@@ -10,25 +10,29 @@ the smallest document key and line number stays, and all others are removed.
 
 What is found grows with the texts, so it is joined to them by sorting and never broadcast.
 
-Lines of fewer than ``MIN_WORDS`` words carry too little to be called repeats and
-stay. Null and empty texts stay as they are. A text whose lines are all removed
+Lines of fewer than ``MIN_WORDS`` words, which is what text without spaces looks like, are removed if an equal one
+stands elsewhere, and stay if the other one differs. With fewer than ``MIN_LETTERS`` characters too, they carry too
+little to be called repeats and stay. Null and empty texts stay as they are. A text whose lines are all removed
 becomes empty. The key must be unique and not null; other columns are kept.
 """
 
 from __future__ import annotations
 
 import re
+from math import inf
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontor.llm.buckets import by_meeting, comparable, meetings, of_one_size, whole_meetings
 from kontor.llm.components import connected_groups
-from kontor.llm.hashed_words import mixed, slices, word_hashes
+from kontor.llm.hashed_words import ROWS_AT_ONCE, mixed, word_hashes
 from kontor.llm.storage import stored
 from kontor.llm.workers import send_package
 
 MIN_WORDS = 4
+MIN_LETTERS = 10
 KEYS = 10
 DRAWN = 3
 RADIUS = 22  # SimHashes of unrelated lines differ in about 32 bits
@@ -43,14 +47,14 @@ def normal_words(line: str) -> list[str]:
 
 
 def _hashed_lines(texts) -> tuple:
-    """(row, line number, hash, SimHash, keys) of each line with enough words."""
+    """(row, line number, hash, SimHash, keys) of each line that is long enough; the SimHash of few words is 0."""
     import numpy as np
 
     rows, numbers, found = [], [], []
     for row, text in enumerate(texts):
         for number, line in enumerate(NUMBER.sub("0", text.lower()).split("\n")):
             words = line.split()
-            if len(words) >= MIN_WORDS:
+            if len(words) >= MIN_WORDS or sum(map(len, words)) >= MIN_LETTERS:
                 rows.append(row)
                 numbers.append(number)
                 found.append(words)
@@ -71,6 +75,7 @@ def _hashed_lines(texts) -> tuple:
         for place in places:
             votes = (ones >> u(place)) & u((1 << width) - 1)
             prints |= (2 * votes > (lengths - 1).astype(u)).astype(u) << u(place + bit)
+    prints[lengths < MIN_WORDS] = 0
     return rows, numbers, whole.view(np.int64), prints.view(np.int64), _drawn_keys(pairs, starts)
 
 
@@ -82,8 +87,8 @@ def _drawn_keys(pairs, starts) -> list:
     for n in range(KEYS):
         key = np.zeros(len(starts), u)
         for i in range(n * DRAWN, (n + 1) * DRAWN):
-            order = pairs * (mixed(np.array([i + 1], u)) | u(1))
-            order[starts[1:] - 1] = u(2**64 - 1)  # these pairs belong to two lines
+            order = np.append(pairs * (mixed(np.array([i + 1], u)) | u(1)), u(0))
+            order[np.append(starts[1:], len(order)) - 1] = u(2**64 - 1)  # these are no pairs of one line
             key = mixed(key + np.minimum.reduceat(order, starts))
         keys.append((key >> u(32)).astype(np.uint32).view(np.int32))
     return keys
@@ -104,7 +109,7 @@ def _sharing_keys(distinct: DataFrame) -> DataFrame:
     bucket tell so while it is counted, and they are never gathered.
     """
     keys = F.array(*[F.xxhash64(F.lit(n), F.col(name)) for n, name in enumerate(KEY_COLUMNS)])
-    members = distinct.select("id", "print", F.explode(keys).alias("bucket"))
+    members = distinct.filter("print <> 0").select("id", "print", F.explode(keys).alias("bucket"))
     counted = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.min("print").alias("low"), F.max("print").alias("high"))
     apart = F.bit_count(F.col("low").bitwiseXOR(F.col("high")))
     shared = stored(counted.filter((F.col("n") > 2) | ((F.col("n") == 2) & (apart <= RADIUS))).select("bucket"), "shared-keys")
@@ -131,20 +136,30 @@ def _within_radius(prints):
     return np.bitwise_count(prints[:, :, None] ^ prints[:, None, :]) <= RADIUS
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, a column of the table at a time as the bits of a number."""
+def edit_distance(a: str, b: str, most: float = inf) -> int:
+    """Levenshtein distance, a column of the table at a time as the bits of a number.
+
+    Common beginnings and ends are cut off first. A distance above ``most`` may be given as any number above it.
+    """
+    begin = len(commonprefix([a, b]))
+    a, b = a[begin:][::-1], b[begin:][::-1]
+    end = len(commonprefix([a, b]))
+    a, b = a[end:], b[end:]
     if not a or not b:
         return len(a) + len(b)
     at: dict[str, int] = {}
     for i, c in enumerate(a):
         at[c] = at.get(c, 0) | 1 << i
     full, top, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
-    up, down = full, 0
+    up, down, allowed = full, 0, most + len(b)
     for c in b:
         match = at.get(c, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
         right_up, right_down = down | ~(diagonal | up) & full, up & diagonal
         distance += bool(right_up & top) - bool(right_down & top)
+        allowed -= 1
+        if distance > allowed:  # each character left lowers it by one at most
+            return distance
         right_up, right_down = (right_up << 1 | 1) & full, right_down << 1 & full
         up, down = right_down | ~(diagonal | right_up) & full, right_up & diagonal
     return distance
@@ -171,7 +186,7 @@ def _similar_lines(batches, similarity: float):
                     for j in np.flatnonzero(near[i] & left):
                         shortest, longest = sorted((len(lines[i]), len(lines[j])))
                         most = (1 - similarity) * longest
-                        if longest - shortest <= most and edit_distance(lines[i], lines[j]) <= most:
+                        if longest - shortest <= most and edit_distance(lines[i], lines[j], most) <= most:
                             left[j] = False
                             reached.append(int(j))
                             edges.append((ids[start + i], ids[start + j]))
@@ -179,20 +194,23 @@ def _similar_lines(batches, similarity: float):
 
 
 def repeated_lines(df: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """doc, line, removed: every line with enough words, and whether another one stands for it."""
+    """doc, line, removed: every line that is long enough, and whether another one stands for it."""
     send_package(df.sparkSession)
 
+    columns = {"doc": "long", "line": "int", "id": "long", "print": "long", **{name: "int" for name in KEY_COLUMNS}, "again": "boolean"}
+
     def hashed(batches):
         import pandas as pd
+        import pyarrow as pa
 
-        for batch in slices(batches):
+        kinds = pa.schema([(name, {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_()}[kind]) for name, kind in columns.items()])
+        for batch in (b.slice(i, ROWS_AT_ONCE).to_pandas() for b in batches for i in range(0, b.num_rows, ROWS_AT_ONCE)):
             rows, numbers, hashes, prints, keys = _hashed_lines(batch["text"])
             found = pd.DataFrame({"doc": batch["doc"].to_numpy()[rows] if rows else [], "line": numbers, "id": hashes, "print": prints, **dict(zip(KEY_COLUMNS, keys))})
-            yield found.assign(again=found.duplicated(["doc", "id"]))
+            yield pa.RecordBatch.from_pandas(found.assign(again=found.duplicated(["doc", "id"])), kinds, preserve_index=False)
 
     texts = df.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text")).filter("text <> ''")
-    columns = ["doc long", "line int", "id long", "print long", *[f"{name} int" for name in KEY_COLUMNS], "again boolean"]
-    lines = stored(texts.mapInPandas(hashed, ", ".join(columns)), "lines")
+    lines = stored(texts.mapInArrow(hashed, ", ".join(map(" ".join, columns.items()))), "lines")
     # A text counts once for each of its lines, so the smallest document names one line.
     first = F.min("doc").alias("doc"), F.min_by("line", "doc").alias("line")
     firsts = lines.filter("not again").groupBy("id").agg(*first, *[F.min(c).alias(c) for c in ("print", *KEY_COLUMNS)], F.count(F.lit(1)).alias("n"))

@@ -185,6 +185,21 @@ def test_near_lines_equal_brute_force(spark):
     assert [r["removed_lines"] for r in got] == expected and sum(expected) > 5
 
 
+def test_short_lines_and_lines_without_spaces_go_if_equal(spark):
+    texts = ["All rights reserved.\n你好世界这是一行没有空格的文字\nok", "Own text.\nall rights  reserved.\nok", "你好世界这是一行没有空格的文字", "All rights returned."]
+    rows = repeated_lines.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [texts[0], "Own text.\nok", "", texts[3]]
+
+
+def test_edit_distance_may_stop_above_a_limit():
+    draw = random.Random(8)
+    for _ in range(500):
+        a, b = ("".join(draw.choices("abc ", k=draw.randrange(20))) for _ in range(2))
+        whole, most = repeated_lines.edit_distance(a, b), draw.randrange(12)
+        assert whole == repeated_lines.edit_distance(b, a)
+        assert min(whole, most + 1) == min(repeated_lines.edit_distance(a, b, most), most + 1)
+
+
 def test_edit_distance():
     assert [repeated_lines.edit_distance(*p) for p in (("kitten", "sitting"), ("", "ab"), ("ab", "ab"), ("abc", "ca"))] == [3, 2, 0, 3]
 
