@@ -59,12 +59,15 @@ def _shared_level(weighed: DataFrame, most: int) -> float:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST, seed: int = 17, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies``: how often the mix takes the document."""
-    sized = docs.withColumn("size", word_count(F.col(text)))
+    """Add ``size``, ``source_size``, ``target`` and ``copies``: how often the mix takes the document.
+
+    Columns of these names are replaced, others kept.
+    """
+    sized = docs.drop("source_size", "target", "copies").withColumn("size", word_count(F.col(text)))
     targets = source_targets(sized.select("source", "size"), weights, most).withColumnRenamed("source", "_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    joined = sized.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    joined = sized.join(targets, sized["source"].eqNullSafe(targets["_source"]), "left").drop(targets["_source"])
     copies = F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")
     return joined.withColumn("copies", copies.cast("long"))
 

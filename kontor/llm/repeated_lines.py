@@ -243,11 +243,12 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     removed = repeated_lines(df, key, text, similarity).filter("removed")
     # The line numbers of a text in one array; where[i] tells whether line i goes, without a search.
     numbers = removed.groupBy(F.col("doc").alias("_doc")).agg(F.sort_array(F.collect_list("line")).alias("_gone"))
-    joined = df.join(numbers.hint("merge"), F.col(key).cast("long") == F.col("_doc"), "left").drop("_doc")
-    kept = F.concat_ws("\n", _without(F.split(text, "\n"), F.col("_gone")))
-    return joined.withColumn(text, F.when(F.col("_gone").isNull(), F.col(text)).otherwise(kept)).select(
-        *df.columns, F.coalesce(F.size("_gone"), F.lit(0)).alias("removed_lines")
-    )
+    # columns are taken from their table, so that any other names may occur in ``df``
+    joined = df.join(numbers.hint("merge"), df[key].cast("long") == numbers["_doc"], "left")
+    gone = numbers["_gone"]
+    kept = F.when(gone.isNull(), df[text]).otherwise(F.concat_ws("\n", _without(F.split(df[text], "\n"), gone)))
+    columns = [kept.alias(c) if c == text else df[f"`{c}`"] for c in df.columns]
+    return joined.select(*columns, F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"))
 
 
 def _without(lines, gone):

@@ -185,6 +185,16 @@ def test_near_lines_equal_brute_force(spark):
     assert [r["removed_lines"] for r in got] == expected and sum(expected) > 5
 
 
+def test_other_columns_may_have_any_name(spark):
+    line = "a line of text that stands twice"
+    more = {"source": "s", "_source": "x", "target": "x", "source_size": "x", "_doc": "d", "_gone": "g"}
+    docs = documents(spark, [line, line], **more)
+    cleaned = repeated_lines.remove_repeated_lines(docs).orderBy("doc_id")
+    assert [(r["text"], r["_doc"], r["_gone"]) for r in cleaned.collect()] == [(line, "d", "g"), ("", "d", "g")]
+    mixed = mixing.mix(docs).collect()
+    assert [(r["_source"], r["source_size"], r["size"]) for r in mixed] == [("x", 14, 7)] * 2
+
+
 def test_short_lines_and_lines_without_spaces_go_if_equal(spark):
     texts = ["All rights reserved.\n你好世界这是一行没有空格的文字\nok", "Own text.\nall rights  reserved.\nok", "你好世界这是一行没有空格的文字", "All rights returned."]
     rows = repeated_lines.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
