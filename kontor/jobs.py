@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from kontor.operators import (
-    changes, chains, documents, duplicates, exports, kpis, liquidity, master_data, purchase_control, quality, reports, runs,
+    changes, chains, demand, documents, duplicates, exports, kpis, liquidity, master_data, purchase_control, quality, reports, runs, tax,
 )
 from kontor.plans import change_batch, snapshots
 from kontor.schema import EXPORT_OPEN_ORDERS, EXPORT_PARTIES
@@ -506,6 +506,16 @@ def cash_forecast(spark: SparkSession, root: str) -> DataFrame:
     return liquidity.cash_forecast(load_tables(spark, root))
 
 
+def vat_return(spark: SparkSession, root: str) -> DataFrame:
+    """Tax charged to customers less tax paid to suppliers, per month and rate."""
+    return tax.vat_return(load_tables(spark, root))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of every article that customers will buy in April, May and June 2026."""
+    return demand.demand_forecast(load_tables(spark, root))
+
+
 # ---- runs that create documents or merge parties ------------------------------------------
 
 def merge_duplicate_parties(spark: SparkSession, root: str) -> DataFrame:
@@ -526,6 +536,18 @@ def billing_run(spark: SparkSession, root: str) -> DataFrame:
     return _write_run(spark, "billing_run", run.tables, run.created)
 
 
+def delivery_run(spark: SparkSession, root: str) -> DataFrame:
+    """Allot stock to open orders; writes the new tables and returns what the new delivery notes hold."""
+    run = runs.delivery_run(load_tables(spark, root))
+    return _write_run(spark, "delivery_run", run.tables, run.created)
+
+
+def payment_run(spark: SparkSession, root: str) -> DataFrame:
+    """Pay supplier invoices due before 2026-07-08; writes the new table and a payment per supplier, returns the invoices."""
+    run = liquidity.payment_run(load_tables(spark, root))
+    return _write_run(spark, "payment_run", run.tables, run.paid, payments=run.by_supplier)
+
+
 def _write_run(spark: SparkSession, job: str, tables: dict[str, DataFrame], result: DataFrame, **more: DataFrame) -> DataFrame:
     """Write the new tables as a snapshot and the result beside it, to a new run folder; return the result."""
     folder = new_run_folder(spark, job)

@@ -1,18 +1,21 @@
-"""Expected payments."""
+"""Expected payments, and payments to suppliers."""
 
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor import schema as S
-from kontor.functions.ordering import with_totals
+from kontor.functions.ordering import freeze, with_totals
 from kontor.operators.documents import open_invoice_rows
 from kontor.operators.reports import DEFAULT_AS_OF, SUM_MONEY
 from kontor.sources.tables import Tables
 
+NEXT_RUN = dt.date(2026, 7, 8)
+
 
 def cash_forecast(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Money expected in and out by calendar week, from the week of ``as_of`` to the last one with a payment.
@@ -44,6 +47,45 @@ def cash_forecast(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     return rows.withColumn("balance", balance).orderBy("week_start")
 
 
+class Payments(NamedTuple):
+    """The new tables by name, the invoices paid, and one payment for each supplier."""
+
+    tables: dict[str, DataFrame]
+    paid: DataFrame
+    by_supplier: DataFrame
+
+
+def payment_run(t: Tables, as_of: dt.date | str = DEFAULT_AS_OF, next_run: dt.date | str = NEXT_RUN) -> Payments:
+    """Pay the open supplier invoices that are due, or whose discount ends, before the next run.
+
+    Days count from the invoice's date by its own payment term. Without a known term it is due at once. The
+    discount is taken if its last day has not passed. Paid invoices are closed, so a second run pays nothing.
+    """
+    today, later = (F.to_date(F.lit(str(day))) for day in (as_of, next_run))
+    terms = t.payment_terms.select(F.col("id").alias("payment_term_id"), "net_days", "discount_days", "discount_pct")
+    suppliers = t.parties.select(F.col("id").alias("supplier_id"))
+    bills = t.purchase_docs.filter((F.col("doc_type") == S.SUPPLIER_INVOICE) & (F.col("status") == S.OPEN))
+    bills = bills.join(suppliers, "supplier_id", "left_semi").join(terms, "payment_term_id", "left")
+    last_day = F.when(F.col("discount_pct").isNotNull(), F.date_add("doc_date", F.col("discount_days")))
+    bills = bills.withColumns({
+        "due": F.coalesce(F.date_add("doc_date", F.col("net_days")), today), "discount_until": F.when(last_day >= today, last_day)
+    })
+    off = F.round(F.col("gross_amount") * F.col("discount_pct") / F.lit(100), 2)
+    discount = F.when(F.col("discount_until").isNotNull(), off).otherwise(F.lit(0)).cast(S.MONEY)
+    paid = freeze(
+        bills.filter((F.col("due") < later) | F.coalesce(F.col("discount_until") < later, F.lit(False)))
+        .select("id", "supplier_id", "gross_amount", discount.alias("discount"))
+        .withColumn("amount", (F.col("gross_amount") - F.col("discount")).cast(S.MONEY))
+    )
+    docs = t.purchase_docs.join(paid.select("id", F.lit(True).alias("_paid")), "id", "left")
+    changed = {"status": F.lit(S.CLOSED), "paid_on": today}
+    docs = docs.select(*[
+        F.when(F.col("_paid"), changed[c]).otherwise(F.col(c)).alias(c) if c in changed else F.col(c) for c in t.purchase_docs.columns
+    ])
+    totals = paid.groupBy("supplier_id").agg(F.sum("amount").cast(SUM_MONEY).alias("amount"), F.count(F.lit(1)).alias("invoices"))
+    return Payments({"purchase_docs": docs}, paid, totals)
+
+
 # Reference SQL (DuckDB dialect) at default parameters, over the tables as views of their own names.
 
 CASH_FORECAST_SQL = """
@@ -66,3 +108,15 @@ SELECT week_start, coalesce(money_in, 0) AS money_in, coalesce(money_out, 0) AS
        sum(coalesce(money_in, 0) - coalesce(money_out, 0)) OVER (ORDER BY week_start) AS balance
 FROM weeks LEFT JOIN sums USING (week_start)
 """
+
+PAYMENT_RUN_SQL = """
+WITH bills AS (
+  SELECT d.id, supplier_id, gross_amount, coalesce(doc_date + net_days, DATE '2026-07-01') AS due,
+         CASE WHEN discount_pct IS NOT NULL AND doc_date + discount_days >= DATE '2026-07-01' THEN doc_date + discount_days END AS discount_until,
+         round(gross_amount * discount_pct * 0.01::DECIMAL(3,2), 2) AS off
+  FROM purchase_docs d LEFT JOIN payment_terms t ON t.id = d.payment_term_id
+  WHERE doc_type = 'ERE' AND status = 'offen' AND supplier_id IN (SELECT id FROM parties)
+), priced AS (SELECT *, CASE WHEN discount_until IS NULL THEN 0 ELSE off END AS discount FROM bills)
+SELECT id, supplier_id, gross_amount, discount, gross_amount - discount AS amount
+FROM priced WHERE due < DATE '2026-07-08' OR discount_until < DATE '2026-07-08'
+"""

@@ -1,4 +1,4 @@
-"""Document runs: orders for short articles, and invoices for delivered goods.
+"""Document runs: orders for short articles, deliveries of ordered goods, and invoices for delivered ones.
 
 A run finds what is due, creates numbered documents with their lines and returns the new tables. Run
 again on these tables, it finds nothing left to do.
@@ -9,15 +9,15 @@ from __future__ import annotations
 import datetime as dt
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor import schema as S
 from kontor.functions.ordering import freeze, row_positions, with_totals
 from kontor.operators.changes import DEFAULT_AS_OF, max_id, new_docs, numbered_docs
-from kontor.operators.documents import line_totals
+from kontor.operators.documents import computed_net, line_totals
 from kontor.operators.master_data import reorder_list
-from kontor.operators.reports import SUM_MONEY
+from kontor.operators.reports import SUM_MONEY, distinct_lines
 from kontor.sources.tables import Side, Tables, purchase_side, sales_side
 
 
@@ -112,6 +112,65 @@ def billing_run(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date()) -> Run:
     return Run(_with_new(t, sales_side, docs, new, as_of, by="billing run", **kept), created)
 
 
+SUM_QUANTITY = "decimal(22,3)"
+
+
+def delivery_run(t: Tables, as_of: dt.date = DEFAULT_AS_OF.date()) -> Run:
+    """Allot the stock on hand to open customer orders, oldest first, with one delivery note for each order served.
+
+    An order is open for what its own delivery notes have not delivered. Goods on open notes are still in stock
+    but no longer free. Where an order has an article on several lines, the note takes the price of the first.
+    """
+    ordered = t.sales_docs.filter((F.col("doc_type") == S.SALES_ORDER) & F.col("status").isin(S.OPEN, S.PARTLY_DELIVERED))
+    ordered = ordered.join(t.parties.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+    notes = t.sales_docs.filter((F.col("doc_type") == S.DELIVERY_NOTE) & (F.col("status") != S.CANCELLED))
+    articles = t.articles.select(F.col("id").alias("article_id"), "stock")
+    lines = distinct_lines(t.sales_lines).join(articles.select("article_id"), "article_id", "left_semi")
+
+    on_notes = lines.join(notes.select(F.col("id").alias("doc_id"), "predecessor_id", "status"), "doc_id")
+    delivered = on_notes.groupBy(F.col("predecessor_id").alias("order_id"), "article_id").agg(F.sum("quantity").alias("delivered"))
+    reserved = on_notes.filter(F.col("status") == S.OPEN).groupBy("article_id").agg(F.sum("quantity").alias("reserved"))
+    free = articles.join(reserved, "article_id", "left").select(
+        "article_id", (F.col("stock") - F.coalesce("reserved", F.lit(0))).cast(SUM_QUANTITY).alias("free")
+    ).filter("free > 0")
+
+    terms = ["description", "unit", "unit_price", "discount_pct", "vat_rate"]
+    wanted = (
+        lines.join(ordered.select(F.col("id").alias("doc_id"), "doc_date"), "doc_id")
+        .groupBy(F.col("doc_id").alias("order_id"), "doc_date", "article_id")
+        .agg(F.sum("quantity").alias("quantity"), F.min_by(F.struct(*terms), F.struct("line_no", "id")).alias("terms"))
+        .join(delivered, ["order_id", "article_id"], "left")
+        .withColumn("open", (F.col("quantity") - F.coalesce("delivered", F.lit(0))).cast(SUM_QUANTITY))
+        .filter("open > 0")
+        .join(free, "article_id")
+    )
+    # What older orders take: first the sums of whole days, then the orders of a day, so that a best seller is split by day.
+    wanted = freeze(wanted)
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    days = wanted.groupBy("article_id", "doc_date").agg(F.sum("open").alias("_day"))
+    earlier = F.coalesce(F.sum("_day").over(before.partitionBy("article_id").orderBy("doc_date")), F.lit(0))
+    same_day = F.coalesce(F.sum("open").over(before.partitionBy("article_id", "doc_date").orderBy("order_id")), F.lit(0))
+    left = F.col("free") - F.col("_earlier") - F.col("_same_day")
+    taken = (
+        wanted.withColumn("_same_day", same_day)
+        .join(days.select("article_id", "doc_date", earlier.alias("_earlier")), ["article_id", "doc_date"])
+        .withColumn("quantity", F.least(F.col("open"), left).cast(SUM_QUANTITY))
+        .filter("quantity > 0")
+    )
+    taken = freeze(taken.select("order_id", "article_id", "quantity", "terms.*"))
+
+    served = ordered.join(taken.select(F.col("order_id").alias("id")), "id", "left_semi").select(
+        F.col("id").alias("seq"), F.lit(S.DELIVERY_NOTE).alias("_type"), F.col("customer_id").alias("_party"), "delivery_address_id", "payment_term_id"
+    )
+    docs = freeze(numbered_docs(t, sales_side, served, as_of))
+    placed = _numbered_lines(t, sales_side, taken, ["order_id", "article_id"])
+    ids = docs.select(F.col("seq").alias("order_id"), F.col("_id").alias("doc_id"), F.col("_doc_no").alias("doc_no"))
+    new = freeze(placed.join(ids, "order_id").withColumns({"line_no": F.col("_at"), "net_amount": computed_net()}))
+    kept = {c: F.col(c) for c in ("delivery_address_id", "payment_term_id")} | {"predecessor_id": F.col("seq")}
+    created = new.select("doc_id", "doc_no", "order_id", "line_no", "article_id", "quantity")
+    return Run(_with_new(t, sales_side, docs, new, as_of, by="delivery run", **kept), created)
+
+
 # Reference SQL (DuckDB dialect) at default parameters, over the tables as views of their own names.
 
 REORDER_RUN_SQL = """
@@ -151,3 +210,26 @@ SELECT (SELECT max(id) FROM sales_docs) + place AS id, printf('REC-2026-%04d', n
        customer_id, due.id AS predecessor_id, line_count, t.net_amount, t.vat_amount, t.net_amount + t.vat_amount AS gross_amount
 FROM due JOIN totals t ON t.doc_id = due.id, used
 """
+
+DELIVERY_RUN_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM sales_lines WHERE article_id IN (SELECT id FROM articles)), notes AS (
+  SELECT predecessor_id, status, article_id, quantity FROM sales_docs d JOIN lines l ON l.doc_id = d.id WHERE doc_type = 'LIE' AND status <> 'storniert'
+), orders AS (
+  SELECT d.id AS order_id, doc_date, article_id, sum(quantity) AS ordered FROM sales_docs d JOIN lines l ON l.doc_id = d.id
+  WHERE doc_type = 'AUF' AND status IN ('offen', 'teilgeliefert') AND customer_id IN (SELECT id FROM parties) GROUP BY ALL
+), wanted AS (
+  SELECT o.*, ordered - coalesce((SELECT sum(quantity) FROM notes n WHERE n.predecessor_id = o.order_id AND n.article_id = o.article_id), 0) AS open,
+         stock - coalesce((SELECT sum(quantity) FROM notes n WHERE n.status = 'offen' AND n.article_id = o.article_id), 0) AS free
+  FROM orders o JOIN articles a ON a.id = o.article_id
+), shares AS (
+  SELECT *, least(open, free - (sum(open) OVER (PARTITION BY article_id ORDER BY doc_date, order_id) - open)) AS quantity FROM wanted WHERE open > 0
+), served AS (SELECT * FROM shares WHERE quantity > 0), docs AS (
+  SELECT order_id, row_number() OVER (ORDER BY order_id) AS place FROM (SELECT DISTINCT order_id FROM served)
+), used AS (
+  SELECT coalesce(max(try_cast(split_part(doc_no, '-', 3) AS BIGINT)), 0) AS n
+  FROM sales_docs WHERE doc_type = 'LIE' AND regexp_full_match(doc_no, 'LIE-[0-9]{4}-[0-9]+')
+)
+SELECT (SELECT max(id) FROM sales_docs) + place AS doc_id, printf('LIE-2026-%04d', n + place) AS doc_no, order_id,
+       row_number() OVER (PARTITION BY order_id ORDER BY article_id) AS line_no, article_id, quantity
+FROM served JOIN docs USING (order_id), used
+"""

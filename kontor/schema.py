@@ -200,8 +200,13 @@ ADDRESS_TYPES = ["rechnung", "lieferung", "beide"]
 SIDES = ["einkauf", "verkauf"]
 PURCHASE_STATUSES = ["entwurf", "offen", "teilgeliefert", "abgeschlossen", "storniert"]
 SALES_STATUSES = ["entwurf", "offen", "angenommen", "abgelehnt", "teilgeliefert", "abgeschlossen", "storniert"]
+DRAFT = "entwurf"
 OPEN = "offen"
+PARTLY_DELIVERED = "teilgeliefert"
+CANCELLED = "storniert"
+SALES_ORDER = "AUF"
 INVOICE = "REC"
+CREDIT_NOTE = "GUT"
 PURCHASE_ORDER = "BES"
 GOODS_RECEIPT = "WEI"
 SUPPLIER_INVOICE = "ERE"

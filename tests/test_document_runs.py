@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor import schema as S
-from kontor.operators import duplicates, liquidity, purchase_control, runs
+from kontor.operators import demand, duplicates, liquidity, purchase_control, runs, tax
 from kontor.operators.documents import reconcile_totals
 from kontor.plans.snapshots import write_snapshot
 from kontor.sources.tables import Tables, load_tables
@@ -22,6 +22,9 @@ CASES = {
     "merge_duplicate_parties": (lambda t: duplicates.merge_duplicate_parties(t).removed, duplicates.MERGE_DUPLICATE_PARTIES_SQL),
     "reorder_run": (lambda t: runs.reorder_run(t).created, runs.REORDER_RUN_SQL),
     "billing_run": (lambda t: runs.billing_run(t).created, runs.BILLING_RUN_SQL),
+    "delivery_run": (lambda t: runs.delivery_run(t).created, runs.DELIVERY_RUN_SQL),
+    "payment_run": (lambda t: liquidity.payment_run(t).paid, liquidity.PAYMENT_RUN_SQL),
+    "vat_return": (tax.vat_return, tax.VAT_RETURN_SQL),
 }
 
 
@@ -56,6 +59,21 @@ def test_a_second_run_creates_nothing(run, side, tables_mid):
         assert now.select("id").distinct().count() - old.select("id").distinct().count() == now.count() - old.count()
 
 
+def test_a_second_delivery_or_payment_run_finds_nothing(tables_mid):
+    first = runs.delivery_run(tables_mid)
+    notes = first.created.select("doc_id").distinct().count()
+    then = after(tables_mid, first.tables)
+    assert notes and runs.delivery_run(then).created.count() == 0
+    assert then.sales_docs.count() == tables_mid.sales_docs.count() + notes
+    paid = liquidity.payment_run(tables_mid)
+    total = paid.paid.agg(F.sum("amount")).first()[0]
+    assert total == paid.by_supplier.agg(F.sum("amount")).first()[0]
+    then = after(tables_mid, paid.tables)
+    assert liquidity.payment_run(then).paid.count() == 0 and then.purchase_docs.count() == tables_mid.purchase_docs.count()
+    closed = then.purchase_docs.exceptAll(tables_mid.purchase_docs)
+    assert closed.count() == paid.paid.count() == closed.filter("status = 'abgeschlossen' and paid_on = '2026-07-01'").count()
+
+
 def test_merging_loses_no_reference_and_finds_nothing_twice(tables_mid):
     merged = duplicates.merge_duplicate_parties(tables_mid)
     then = after(tables_mid, merged.tables)
@@ -112,3 +130,46 @@ def test_forecast_without_payments_is_one_week_of_zeros(spark):
     empty = {name: frame(spark, S.SCHEMAS[name], []) for name in ("sales_docs", "purchase_docs", "parties", "payment_terms")}
     rows = liquidity.cash_forecast(Tables(spark, **empty), "2026-07-05").collect()
     assert [tuple(r) for r in rows] == [(dt.date(2026, 6, 29), 0, 0, 0)]
+
+
+def test_oldest_orders_are_served_first(spark):
+    day = [dt.date(2026, 6, n) for n in range(1, 4)]
+    docs = [
+        {"id": 1, "doc_type": "AUF", "status": "offen", "doc_date": day[2]},
+        {"id": 2, "doc_type": "AUF", "status": "teilgeliefert", "doc_date": day[0]},
+        {"id": 3, "doc_type": "AUF", "status": "offen", "doc_date": day[2]},
+        {"id": 4, "doc_type": "LIE", "status": "offen", "doc_date": day[1], "predecessor_id": 2},
+        {"id": 5, "doc_type": "LIE", "status": "storniert", "doc_date": day[1], "predecessor_id": 1},
+        {"id": 6, "doc_type": "AUF", "status": "entwurf", "doc_date": day[0]},
+    ]
+    docs = [d | {"customer_id": 7, "doc_no": f"{d['doc_type']}-2026-{d['id']:04d}"} for d in docs]
+    # article 9: 10 in stock, 2 on an open note; order 2 still wants 3, so orders 1 and 3 share 5
+    amounts = [(1, 1, 9, 4), (2, 2, 9, 3), (3, 2, 9, 2), (4, 3, 9, 4), (5, 4, 9, 2), (6, 5, 9, 4), (7, 6, 9, 9), (8, 1, 8, 1), (8, 1, 8, 1)]
+    lines = [
+        {"id": i, "doc_id": d, "line_no": i, "article_id": a, "quantity": Decimal(q), "unit_price": Decimal(i), "discount_pct": Decimal(50), "vat_rate": Decimal(19)}
+        for i, d, a, q in amounts
+    ]
+    t = Tables(
+        spark, sales_docs=frame(spark, S.SALES_DOCS, docs), sales_lines=frame(spark, S.LINES, lines), parties=frame(spark, S.PARTIES, [{"id": 7}]),
+        articles=frame(spark, S.ARTICLES, [{"id": 9, "stock": 10}, {"id": 8, "stock": 5}]),
+        doc_types=frame(spark, S.DOC_TYPES, [{"id": 1, "code": "LIE", "side": "verkauf"}]),
+    )
+    run = runs.delivery_run(t)
+    assert sorted((r.doc_id, r.order_id, r.line_no, r.article_id, int(r.quantity)) for r in run.created.collect()) == [
+        (7, 1, 1, 8, 1), (7, 1, 2, 9, 4), (8, 2, 1, 9, 3), (9, 3, 1, 9, 1)
+    ]
+    nets = {r.id: (r.net_amount, r.predecessor_id) for r in run.tables["sales_docs"].filter("id > 6").collect()}
+    assert nets == {7: (Decimal("6.00"), 1), 8: (Decimal("3.00"), 2), 9: (Decimal("2.00"), 3)}
+
+
+def test_forecast_beats_the_mean_of_a_year_and_ignores_later_sales(tables_mid):
+    forecast = demand.demand_forecast(tables_mid)
+    units = demand.monthly_units(tables_mid).withColumn("month", F.date_format("month", "yyyy-MM"))
+    plain = units.filter("month between '2025-04' and '2026-03'").groupBy("article_id").agg((F.sum("units") / 12).alias("plain"))
+    actual = units.withColumnRenamed("units", "actual")
+    rows = forecast.join(actual, ["article_id", "month"], "left").join(plain, "article_id", "left").na.fill(0.0)
+    errors = rows.agg(F.sum(F.pow(F.col("units") - F.col("actual"), 2)), F.sum(F.pow(F.col("plain") - F.col("actual"), 2))).first()
+    assert 0 < errors[0] < errors[1]
+    assert forecast.count() == 3 * tables_mid.articles.count() and forecast.filter("units is null or units < 0").count() == 0
+    past = tables_mid.with_tables(sales_docs=tables_mid.sales_docs.filter("doc_date < '2026-04-01'"))
+    assert demand.demand_forecast(past).exceptAll(forecast).count() == 0
