@@ -118,7 +118,7 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
     baseline = word_model.word_scores(learned, docs)
     scored = language_model.score(docs, language_model.fit(learned)).drop("text")
     return scored.join(baseline, "doc_id").select(
-        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
 

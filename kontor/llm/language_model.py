@@ -1,47 +1,50 @@
 """Text probabilities by logistic context mixing.
 
-Text is predicted bit by bit. For each of several context lengths a table of
-fixed size, addressed by a hash of the preceding bytes and of the byte's bits so
-far, holds how often a one and a zero followed. The tables' predictions are
-combined in the logistic domain by a set of weights, chosen by the longest
-context that was seen before, and refined by a table of what really followed
-such a prediction. The code length in bits is ``-log2`` of the text's probability.
-
-The counts cover every learned text and are summed over all tasks. The weights,
-a few dozen numbers, are then learned online on a sample of ``MIXER_CHARS``
-characters, without the bit's own count. Scoring uses the frozen model, so a
-bit's cost depends on the last bytes only and is computed once for equal bytes
-in equal contexts.
-
-Texts are put into lower case (A-Z), with one space between words and a line
-feed at the end. Null and empty texts are a line feed alone. Rows are
-independent and other columns are kept; with nothing to learn from, every bit
-costs one bit.
+Text is predicted bit by bit. For each of several context lengths it is known how often a
+one and a zero followed the preceding bytes and the byte's bits so far. These predictions
+are combined in the logistic domain by a set of weights, chosen by the place in the word
+and by the longest context that was seen before, and refined by what really followed such a
+prediction. The code length in bits is ``-log2`` of the text's probability.
+
+A model is a Spark table of the distinct runs of ``LONGEST + 1`` bytes in the learned texts,
+with their counts; it grows with the texts, and all contexts' counts follow from it. The
+table is cut into buckets by a hash of the last ``SHARED`` context bytes, so a bucket
+holds every run that longer contexts need. Shorter contexts come from a table of at most
+``256 ** SHARED`` rows that every task gets. Weights are learned online in each bucket,
+without the bit's own count, and averaged.
+
+A bit's cost depends on the last bytes only. Scoring therefore finds the distinct runs of
+the scored texts, joins them to the model and adds their costs up; equal texts are scored
+once.
+
+Texts are put into lower case (A-Z), with one space between words and a line feed at the
+end. Null and empty texts are a line feed alone. With nothing to learn from, every bit
+costs one bit. An empty table gives an empty result. Columns of any name are kept, but for
+those that scoring adds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kontor.llm.storage import stored
 from kontor.llm.workers import send_package
 
-WORD = 0  # the context that holds the bytes of the current word so far
-CONTEXTS = ((1, 18), (2, 18), (3, 20), (WORD, 21), (4, 21), (5, 22))  # (bytes, bits of the table's size)
-LONGEST = 5
-CELLS = sum(1 << bits for _, bits in CONTEXTS)
-GATES = 7
+LONGEST = 6  # bytes of the longest context
+SHARED = 3  # bytes of context that all runs of a bucket's contexts share; shorter contexts come from the common table
+GATES = (LONGEST + 1) ** 2  # by the bytes since the word began, and by the longest context seen
 BATCH_BYTES = 2 << 20
 LEVELS = 33  # steps of a prediction in the refining table
-MEMO_BITS = 22
-LEARNING_RATE = 0.02
+FIRST_WEIGHT = 0.3
+LEARNING_RATE = 2.0
 EVENTS = 4096  # bits between two updates of the weights
-MIXER_CHARS = 16_000_000  # text the weights are fitted on, in expectation; the counts cover all text
-BLOCK = 1 << 17  # counters in a row while the tables of all tasks are added up; divides every table
-FAN_IN = 64  # tables added up at once
-PIECE = 1 << 16  # bytes whose counters are looked up at a time
-TASK_BYTES = 1 << 29  # learned bytes after which a task hands over its tables, so that no counter overflows
-HELD_KEYS = 1 << 21  # distinct bytes in context that a task gathers before it counts their bits
+PIECE = 1 << 16  # runs whose bits are predicted at a time
+HELD_KEYS = 1 << 21  # distinct runs that a task gathers before it hands them over
+BUCKET_KEYS = 1 << 18  # distinct runs in a bucket, on average
+CHUNK_CHARS = 32 << 20  # text scored together, on average
 
 
 def canonical(text: str | None) -> bytes:
@@ -79,54 +82,34 @@ def byte_runs(texts):
         yield joined()
 
 
+def merged(held):
+    """One (keys, times) from several: distinct keys in order, their times added up."""
+    import numpy as np
+
+    keys, times = (np.concatenate(parts) for parts in zip(*held))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
+    return keys[first], np.add.reduceat(times[order], first) if len(keys) else times
+
+
 def counted_keys(batches):
     """(keys, times): the distinct keys of the texts in data frames, and how often each occurs.
 
-    A key comes again only after more than half of ``HELD_KEYS`` others, or after ``TASK_BYTES``.
+    A key may come again after more than half of ``HELD_KEYS`` others.
     """
     import numpy as np
 
-    def merged():
-        keys, times = (np.concatenate(parts) for parts in zip(*held))
-        order = np.argsort(keys)
-        keys = keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        return keys[first], np.add.reduceat(times[order], first)
-
-    held, size = [], 0
+    held = []
     for batch in batches:
         for _, keys in byte_runs(batch["text"]):
             held.append(np.unique(keys, return_counts=True))
-            size += len(keys)
-            if sum(len(keys) for keys, _ in held) > HELD_KEYS or size >= TASK_BYTES:
-                held = [merged()]
-                if len(held[0][0]) > HELD_KEYS // 2 or size >= TASK_BYTES:
+            if sum(len(keys) for keys, _ in held) > HELD_KEYS:
+                held = [merged(held)]
+                if len(held[0][0]) > HELD_KEYS // 2:
                     yield held.pop()
-                    size = 0
     if held:
-        yield merged()
-
-
-def slots(keys, bit: int):
-    """Counter of each context for the ``bit``-th bit of the last byte, the byte's bits so far, and the bit."""
-    import numpy as np
-
-    u = np.uint64
-    byte, before = keys & u(255), keys >> u(8)
-    so_far = (byte | u(256)) >> u(8 - bit)
-    in_word, word = np.ones(len(keys), bool), np.zeros(len(keys), u)
-    for i in range(LONGEST):
-        letter = before & u(255 << 8 * i)
-        in_word &= (letter != u(32 << 8 * i)) & (letter != u(10 << 8 * i))
-        word |= np.where(in_word, letter, u(0))
-    found, first = np.empty((len(CONTEXTS), len(keys)), np.int64), 0
-    for n, (size, bits) in enumerate(CONTEXTS):
-        context = word if size == WORD else before & u((1 << 8 * size) - 1)
-        mixed = (context + u(n)) * u(0xD6E8FEB86659FD93)
-        mixed = ((mixed ^ (mixed >> u(32))) + so_far) * u(0x9E3779B97F4A7C15)
-        found[n] = (mixed >> u(64 - bits)).astype(np.int64) + first
-        first += 1 << bits
-    return found, so_far.astype(np.int64), ((byte >> u(7 - bit)) & u(1)).astype(np.int64)
+        yield merged(held)
 
 
 def squash(x):
@@ -135,24 +118,6 @@ def squash(x):
     return 1 / (1 + np.exp(-x))
 
 
-def inputs(zeros, ones):
-    """Logistic predictions of counters, and how much evidence each has, from 0 to 3."""
-    import numpy as np
-
-    seen = zeros + ones
-    evidence = (seen >= 1).astype(np.uint8) + (seen >= 4) + (seen >= 16)
-    return np.log((ones + 0.2) / (zeros + 0.2)).astype(np.float32), evidence
-
-
-def gates(evidence):
-    """The set of weights: by the evidence for the longest context that was seen."""
-    import numpy as np
-
-    third, fourth, fifth = evidence[2], evidence[-2], evidence[-1]
-    short = np.where(fourth >= 2, 3, np.where(fourth >= 1, 2, third >= 1))
-    return np.where(fifth >= 1, 3 + fifth, short).astype(np.int64)
-
-
 def level(x):
     """Where a prediction lies in the refining table."""
     import numpy as np
@@ -160,161 +125,152 @@ def level(x):
     return (np.clip(x, -7.99, 7.99) + 8) * ((LEVELS - 1) / 16)
 
 
-class Mixer:
-    """Weights of the contexts' predictions, learned online, and what followed each prediction."""
+class Counts:
+    """How often each byte followed the contexts of one length."""
 
-    def __init__(self):
+    def __init__(self, size: int, keys, times):
         import numpy as np
 
-        self.weights = np.full((GATES, len(CONTEXTS)), 0.3, np.float32)
-        self.seen = np.zeros((256, LEVELS, 2))
+        self.mask = np.uint64((1 << 8 * (size + 1)) - 1)
+        self.keys, times = merged([(keys & self.mask, times)])
+        self.before = np.concatenate([[0], np.cumsum(times)])
 
-    def learn(self, counts, keys, times) -> None:
-        """Learn from bytes that occur ``times`` times each; ``counts`` are the counters of zeros and ones."""
+    def bits(self, keys):
+        """For each bit of each key's last byte, in order: how often a zero and a one stood there."""
         import numpy as np
 
-        order = np.argsort(keys * np.uint64(0x9E3779B97F4A7C15))  # a mixed order, the same in every run
-        keys, times = keys[order], times[order]
-        for bit in range(8):
-            at, so_far, outcome = slots(keys, bit)
-            # without the bit's own count
-            x, evidence = inputs(np.maximum(counts[0][at] - (outcome == 0), 0), np.maximum(counts[1][at] - (outcome == 1), 0))
-            gate = gates(evidence)
-            for start in range(0, len(keys), EVENTS):
-                part = slice(start, start + EVENTS)
-                error = (outcome[part] - squash((self.weights[gate[part]].T * x[:, part]).sum(axis=0))) * times[part]
-                step = np.stack([np.bincount(gate[part], error * row, GATES) for row in x[:, part]], axis=1)
-                self.weights += (LEARNING_RATE / times[part].sum() * step).astype(np.float32)
-            near = np.rint(level((self.weights[gate].T * x).sum(axis=0))).astype(np.int64)
-            np.add.at(self.seen, (so_far, near, outcome), times)
-
-    def refined(self):
-        """Share of ones after each prediction, by the byte's bits so far."""
-        import numpy as np
+        upto = lambda key: self.before[np.searchsorted(self.keys, key)]
+        low = keys & self.mask & ~np.uint64(255)
+        at_low, at_high = upto(low), upto(low + np.uint64(256))
+        for bit in range(7, -1, -1):
+            middle = low + np.uint64(1 << bit)
+            at_middle = upto(middle)
+            yield at_middle - at_low, at_high - at_middle
+            one = (keys >> np.uint64(bit)) & np.uint64(1) == 1
+            low = np.where(one, middle, low)
+            at_low, at_high = np.where(one, at_middle, at_low), np.where(one, at_high, at_middle)
 
-        prior = squash(np.linspace(-8, 8, LEVELS))
-        return (self.seen[:, :, 1] + 8 * prior) / (self.seen.sum(axis=2) + 8)
 
+def all_counts(common, keys, times) -> list[Counts]:
+    """Counts of every context length, from the common table and a bucket's runs."""
+    return [Counts(n, *(common if n < SHARED else (keys, times))) for n in range(1, LONGEST + 1)]
 
-class LanguageModel:
-    """A frozen model."""
 
-    def __init__(self, counts, mixer: Mixer):
-        self.predictions, self.evidence = inputs(*counts)
-        self.weights, self.refined = mixer.weights, mixer.refined()
-        self.memo = None
+def predictions(counts: list[Counts], keys, own: int = 0):
+    """For each bit of the keys' last bytes: each context's prediction, the set of weights, the byte so far, the bit.
 
-    def costs(self, keys):
-        """Bits that the last byte of each key costs."""
-        import numpy as np
+    ``own`` is taken off the counts of what really followed.
+    """
+    import numpy as np
 
-        return np.concatenate([self._costs(keys[i : i + PIECE]) for i in range(0, len(keys), PIECE)])
+    u = np.uint64
+    place, in_word = np.zeros(len(keys), np.int64), np.ones(len(keys), bool)
+    for i in range(1, LONGEST + 1):
+        before = (keys >> u(8 * i)) & u(255)
+        in_word &= (before != 32) & (before != 10)
+        place += in_word
+    for bit, found in enumerate(zip(*[c.bits(keys) for c in counts])):
+        outcome = ((keys >> u(7 - bit)) & u(1)).astype(np.int64)
+        so_far = (((keys & u(255)) | u(256)) >> u(8 - bit)).astype(np.int64)
+        zeros = np.stack([np.maximum(z - own * (outcome == 0), 0) for z, _ in found])
+        ones = np.stack([np.maximum(o - own * (outcome == 1), 0) for _, o in found])
+        longest = (zeros + ones > 0).sum(axis=0)
+        yield np.log((ones + 0.2) / (zeros + 0.2)), place * (LONGEST + 1) + longest, so_far, outcome
+
+
+def learned_weights(counts: list[Counts], keys, times):
+    """(weights, events): the weights of each set, learned online from the keys, and how many bits each set saw."""
+    import numpy as np
 
-    def _costs(self, keys):
-        import numpy as np
+    weights, events = np.full((GATES, LONGEST), FIRST_WEIGHT), np.zeros(GATES)
+    mixed = np.argsort(keys * np.uint64(0x9E3779B97F4A7C15))  # a mixed order, the same in every run
+    for start in range(0, len(keys), PIECE):
+        part = mixed[start : start + PIECE]
+        for x, gate, _, outcome in predictions(counts, keys[part], own=1):
+            for first in range(0, len(part), EVENTS):
+                some = slice(first, first + EVENTS)
+                g, n = gate[some], times[part][some]
+                error = (outcome[some] - squash((weights[g].T * x[:, some]).sum(axis=0))) * n
+                seen = np.bincount(g, n, GATES)
+                step = np.stack([np.bincount(g, error * row, GATES) for row in x[:, some]], axis=1)
+                weights += LEARNING_RATE * step / np.maximum(seen, EVENTS / 16)[:, None] / (1 + (x[:, some] ** 2).mean())
+                events += seen
+    return weights, events
+
+
+def outcomes(counts: list[Counts], weights, keys, times):
+    """What followed each prediction: array of the byte so far, the prediction's level, and the bit."""
+    import numpy as np
 
-        total = np.zeros(len(keys))
-        for bit in range(8):
-            at, so_far, outcome = slots(keys, bit)
-            gate = gates(self.evidence[at])
-            x = (self.weights[gate].T * self.predictions[at]).sum(axis=0)
-            place = level(x)
-            below = place.astype(np.int64)
-            part = place - below
-            p = (squash(x) + self.refined[so_far, below] * (1 - part) + self.refined[so_far, below + 1] * part) / 2
-            p = np.clip(p, 1e-6, 1 - 1e-6)
-            total -= np.log2(np.where(outcome == 1, p, 1 - p))
-        return total.astype(np.float32)
+    seen = np.zeros((256, LEVELS, 2))
+    for start in range(0, len(keys), PIECE):
+        part = slice(start, start + PIECE)
+        for x, gate, so_far, outcome in predictions(counts, keys[part], own=1):
+            near = np.rint(level((weights[gate].T * x).sum(axis=0))).astype(np.int64)
+            np.add.at(seen, (so_far, near, outcome), times[part])
+    return seen
 
-    def code_lengths(self, texts):
-        """Bits of each whole text. Costs are remembered by the bytes they depend on."""
-        import numpy as np
 
-        if self.memo is None:
-            self.memo = np.full(1 << MEMO_BITS, np.uint64(2**64 - 1)), np.zeros(1 << MEMO_BITS, np.float32)
-        known, remembered = self.memo
-        total = np.zeros(len(texts))
-        for rows, keys in byte_runs(texts):
-            place = (keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)
-            costs = remembered[place]
-            new = np.flatnonzero(known[place] != keys)
-            if len(new):
-                wanted, which = np.unique(keys[new], return_inverse=True)
-                made = self.costs(wanted)
-                costs[new] = made[which]
-                places = (wanted * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - MEMO_BITS)
-                known[places], remembered[places] = wanted, made
-            total += np.bincount(rows, costs, len(texts))
-        return total
-
-
-def packed(counts) -> bytes:
-    """Counters as compressed numbers of the smallest type that holds them, after that type's letter."""
+def refined(seen):
+    """Share of ones after each prediction, by the byte's bits so far."""
     import numpy as np
-    import pyarrow as pa
 
-    small = counts.astype(np.min_scalar_type(counts.max()))
-    return small.dtype.char.encode() + pa.compress(small, codec="zstd", asbytes=True)
+    return (seen[:, :, 1] + 8 * squash(np.linspace(-8, 8, LEVELS))) / (seen.sum(axis=2) + 8)
 
 
-def unpacked(data: bytes):
+def costs(counts: list[Counts], weights, table, keys):
+    """Bits that the last byte of each key costs."""
     import numpy as np
-    import pyarrow as pa
 
-    kind = np.dtype(data[:1].decode())
-    return np.frombuffer(pa.decompress(data[1:], BLOCK * kind.itemsize, codec="zstd"), kind).astype(np.int64)
+    total = np.zeros(len(keys))
+    for start in range(0, len(keys), PIECE):
+        part = slice(start, start + PIECE)
+        for x, gate, so_far, outcome in predictions(counts, keys[part]):
+            mixed = (weights[gate].T * x).sum(axis=0)
+            place = level(mixed)
+            below = place.astype(np.int64)
+            share = place - below
+            p = (squash(mixed) + table[so_far, below] * (1 - share) + table[so_far, below + 1] * share) / 2
+            p = np.clip(p, 1e-6, 1 - 1e-6)
+            total[part] -= np.log2(np.where(outcome == 1, p, 1 - p))
+    return total
 
 
-def count_bits(texts: DataFrame):
-    """Counters of zeros and ones over all rows of ``texts`` (column text), as two arrays of a fixed size.
+class LanguageModel(NamedTuple):
+    """A fitted model."""
 
-    Each task counts into tables of its own. The tables are cut into blocks and
-    added up in two steps, so that no task ever holds more than FAN_IN of a block.
-    """
-    import numpy as np
+    runs: DataFrame  # key, times, and the bucket that holds them
+    buckets: int
+    common: tuple  # keys and times of the shorter contexts
+    weights: object
+    refined: object
 
-    tasks = min(texts.rdd.getNumPartitions(), FAN_IN * FAN_IN)
 
-    def count(batches):
-        import pandas as pd
-        from pyspark import TaskContext
+def _bucket(key: Column, buckets: int) -> Column:
+    shared = F.shiftright(key, 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return F.pmod(F.xxhash64(shared), F.lit(buckets)).cast("int")
 
-        tally, size = np.zeros(2 * CELLS, np.int32), 0
-        lot = TaskContext.get().partitionId() % FAN_IN
 
-        def blocks():  # most counters are empty or small, so packed blocks are a fraction of the tables' size
-            for start in range(0, len(tally), BLOCK):
-                block = tally[start : start + BLOCK]
-                if block.any():
-                    yield pd.DataFrame({"block": [start // BLOCK], "lot": [lot], "counts": [packed(block)]})
+def _keys_and_times(rows):
+    import numpy as np
 
-        for keys, times in counted_keys(batches):
-            size += int(times.sum())
-            for start in range(0, len(keys), PIECE):
-                part = slice(start, start + PIECE)
-                for bit in range(8):
-                    at, _, outcome = slots(keys[part], bit)
-                    for cells in at:
-                        np.add.at(tally, cells * 2 + outcome, times[part].astype(np.int32))
-            if size >= TASK_BYTES:
-                yield from blocks()
-                tally[:], size = 0, 0
-        yield from blocks()
-
-    def add(rows):
+    return rows["key"].to_numpy().astype(np.uint64), rows["times"].to_numpy().astype(np.int64)
+
+
+def _added_up(runs: DataFrame, study):
+    """Sums over all buckets of the array that ``study(keys, times)`` returns for one, by its flat places."""
+
+    def run(rows):
+        import numpy as np
         import pandas as pd
 
-        total = sum(map(unpacked, rows["counts"]))
-        return pd.DataFrame({"block": rows["block"][:1], "lot": rows["lot"][:1], "counts": [packed(total)]})
+        found = study(*_keys_and_times(rows)).ravel()
+        places = np.flatnonzero(found)
+        return pd.DataFrame({"place": places, "value": found[places]})
 
-    schema = "block int, lot int, counts binary"
-    counted = texts.coalesce(tasks).mapInPandas(count, schema)
-    added = counted.groupBy("block", "lot").applyInPandas(add, schema).groupBy("block").applyInPandas(add, schema)
-    tally = np.zeros(2 * CELLS, np.float32)
-    for row in added.collect():
-        block = unpacked(row["counts"])
-        tally[row["block"] * BLOCK : row["block"] * BLOCK + len(block)] = block
-    return tally[0::2].copy(), tally[1::2].copy()
+    parts = runs.groupBy("bucket").applyInPandas(run, "place int, value double")
+    # whole numbers add up alike in any order, so reruns agree
+    return parts.groupBy("place").agg(F.sum(F.col("value").cast("decimal(38,6)")).cast("double").alias("value")).toPandas()
 
 
 def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
@@ -322,30 +278,81 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     import numpy as np
 
     send_package(texts.sparkSession)
-    shown = texts.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
-    counts = count_bits(shown)
-    chars = shown.agg(F.sum(F.length("text"))).first()[0] or 0
-    mixer = Mixer()
-    if chars:
-        draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-        sample = shown.filter((draw < MIXER_CHARS / chars) & (F.length("text") <= MIXER_CHARS))
-        for _, keys in byte_runs(sorted(row["text"] for row in sample.collect())):
-            mixer.learn(counts, *np.unique(keys, return_counts=True))
-    return LanguageModel(counts, mixer)
+
+    def count(batches):
+        import pandas as pd
+
+        for keys, times in counted_keys(batches):
+            yield pd.DataFrame({"key": keys.astype(np.int64), "times": times})
+
+    found = texts.select(F.col(text).alias("text")).mapInPandas(count, "key long, times long")
+    runs = stored(found.groupBy("key").agg(F.sum("times").alias("times")), "byte-runs")
+    buckets = max(1, -(-runs.count() // BUCKET_KEYS))
+    runs = runs.withColumn("bucket", _bucket(F.col("key"), buckets))
+    short = F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key")
+    common = _keys_and_times(runs.groupBy(short).agg(F.sum("times").alias("times")).toPandas())
+
+    def weigh(keys, times):
+        weights, events = learned_weights(all_counts(common, keys, times), keys, times)
+        return np.concatenate([weights * events[:, None], events[:, None]], axis=1)
+
+    sums = np.zeros(GATES * (LONGEST + 1))
+    weighed = _added_up(runs, weigh)
+    sums[weighed["place"]] = weighed["value"]
+    sums = sums.reshape(GATES, LONGEST + 1)
+    weights = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), FIRST_WEIGHT)
+
+    seen = np.zeros(256 * LEVELS * 2)
+    followed = _added_up(runs, lambda keys, times: outcomes(all_counts(common, keys, times), weights, keys, times))
+    seen[followed["place"]] = followed["value"]
+    return LanguageModel(runs, buckets, common, weights, refined(seen.reshape(256, LEVELS, 2)))
 
 
 def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "score") -> DataFrame:
-    """Add ``into``: the model's log10 probability of the whole text."""
-    from pyspark.sql.pandas.functions import PandasUDFType, pandas_udf
+    """Add ``into``, the model's log10 probability of the whole text, and ``bits_per_byte``."""
+    import numpy as np
 
     send_package(df.sparkSession)
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    _, _, common, weights, table = model
+    names = [c for c in df.columns if c not in (into, "bits_per_byte")]
+    rows = df.select(*[F.col(f"`{c}`").alias(f"c{n}") for n, c in enumerate(names)], F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = rows.withColumn("digest", F.md5("text"))
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    chunk = F.pmod(F.xxhash64("digest"), F.lit(chars // CHUNK_CHARS + 1)).cast("int")
+    # equal texts meet once, and before they are shuffled, so that no task gets thousands of copies
+    texts = stored(rows.groupBy("digest").agg(F.any_value("text").alias("text")).withColumn("chunk", chunk), "scored-texts")
+
+    def distinct_runs(texts):
+        import pandas as pd
 
-    def run(batches):
-        import numpy as np
+        keys = [np.unique(keys) for _, keys in byte_runs(texts["text"])]
+        return pd.DataFrame({"chunk": texts["chunk"].iloc[0], "key": np.unique(np.concatenate(keys)).astype(np.int64)})
+
+    def price(learned, wanted):
         import pandas as pd
 
-        for texts in batches:
-            yield pd.Series(shared.value.code_lengths(texts) * -np.log10(2))
+        keys = np.sort(wanted["key"].to_numpy().astype(np.uint64))
+        bits = costs(all_counts(common, *_keys_and_times(learned)), weights, table, keys)
+        return pd.DataFrame({"key": keys.astype(np.int64), "bits": bits.astype(np.float32)})
+
+    def add_up(texts, prices):
+        import pandas as pd
 
-    return df.withColumn(into, pandas_udf(run, "double", PandasUDFType.SCALAR_ITER)(F.col(text)))
+        prices = prices.sort_values("key")
+        known, bits = prices["key"].to_numpy().astype(np.uint64), prices["bits"].to_numpy().astype(np.float64)
+        total, size = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+        for row, keys in byte_runs(texts["text"]):
+            total += np.bincount(row, bits[np.searchsorted(known, keys)], len(texts))
+            size += np.bincount(row, minlength=len(texts))
+        return pd.DataFrame({"digest": texts["digest"], "bits": total, "bytes": size})
+
+    wanted = stored(texts.groupBy("chunk").applyInPandas(distinct_runs, "chunk int, key long"), "scored-runs")
+    distinct = wanted.select("key").distinct().withColumn("bucket", _bucket(F.col("key"), model.buckets))
+    prices = model.runs.groupBy("bucket").cogroup(distinct.groupBy("bucket")).applyInPandas(price, "key long, bits float")
+    priced = wanted.join(prices, "key")
+    scored = texts.groupBy("chunk").cogroup(priced.groupBy("chunk")).applyInPandas(add_up, "digest string, bits double, bytes long")
+    return rows.join(scored, "digest").select(
+        *[F.col(f"c{n}").alias(c) for n, c in enumerate(names)],
+        (F.col("bits") * F.lit(-float(np.log10(2)))).alias(into),
+        (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
+    )

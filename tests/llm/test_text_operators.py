@@ -9,6 +9,7 @@ import random
 import tempfile
 from collections import Counter
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -235,16 +236,37 @@ def test_context_mixing_predicts_held_out_text(spark):
 
 def test_distinct_bytes_are_counted_whole(monkeypatch):
     texts = random_texts(30, 60) + [None, "", "a" * 5000]
-    expected = Counter()
+    expected, n = Counter(), language_model.LONGEST
     for text in texts:
-        raw = b"\n" * 5 + language_model.canonical(text)
-        expected.update(int.from_bytes(raw[i - 5 : i + 1]) for i in range(5, len(raw)))
+        raw = b"\n" * n + language_model.canonical(text)
+        expected.update(int.from_bytes(raw[i - n : i + 1]) for i in range(n, len(raw)))
     monkeypatch.setattr(language_model, "BATCH_BYTES", 700)
-    for held, task in ((1 << 21, 1 << 29), (1000, 1 << 29), (1 << 21, 2000)):
+    for held in (1 << 21, 1000):
         monkeypatch.setattr(language_model, "HELD_KEYS", held)
-        monkeypatch.setattr(language_model, "TASK_BYTES", task)
         got = Counter()
         for keys, times in language_model.counted_keys([pd.DataFrame({"text": texts[:20]}), pd.DataFrame({"text": texts[20:]})]):
             assert len(set(keys.tolist())) == len(keys)
             got.update(dict(zip(keys.tolist(), times.tolist())))
         assert got == expected
+
+
+def test_bits_after_a_context_equal_brute_force():
+    raw = b"banana bandana cabana "
+    keys = np.array([int.from_bytes(raw[i - 3 : i + 1]) for i in range(3, len(raw))], np.uint64)
+    for size in (1, 2, 3):
+        followers = [(raw[i - size : i], raw[i]) for i in range(3, len(raw))]
+        for bit, (zeros, ones) in enumerate(language_model.Counts(size, keys, np.ones(len(keys), np.int64)).bits(keys)):
+            for (context, byte), *found in zip(followers, zeros, ones):
+                same = [b for c, b in followers if c == context and b >> (8 - bit) == byte >> (8 - bit)]
+                assert found == [sum(b >> (7 - bit) & 1 == value for b in same) for value in (0, 1)]
+
+
+def test_scores_with_nothing_to_learn_and_clashing_columns(spark):
+    docs = documents(spark, ["abc", None, "abc"]).withColumns({c: F.lit(7) for c in ("digest", "chunk", "bits", "c0", "bits_per_byte")})
+    model = language_model.fit(docs.limit(0))
+    scored = language_model.score(docs, model)
+    assert scored.columns == [*[c for c in docs.columns if c != "bits_per_byte"], "score", "bits_per_byte"]
+    assert sorted((r["doc_id"], round(r["score"] / math.log10(2), 3), r["bits_per_byte"], r["digest"]) for r in scored.collect()) == [
+        (docs_id, -8.0 * size, 8.0, 7) for docs_id, size in zip(sorted(r["doc_id"] for r in docs.collect()), (4, 1, 4))
+    ]
+    assert language_model.score(docs.limit(0), language_model.fit(docs)).count() == 0
