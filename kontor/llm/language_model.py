@@ -14,8 +14,7 @@ holds every run that longer contexts need. Shorter contexts come from a table of
 without the bit's own count, and averaged.
 
 A bit's cost depends on the last bytes only. Scoring therefore finds the distinct runs of
-the scored texts, joins them to the model and adds their costs up; equal texts are scored
-once.
+chunks of the scored texts, joins them to the model and adds their costs up.
 
 Texts are put into lower case (A-Z), with one space between words and a line feed at the
 end. Null and empty texts are a line feed alone. With nothing to learn from, every bit
@@ -45,6 +44,8 @@ PIECE = 1 << 16  # runs whose bits are predicted at a time
 HELD_KEYS = 1 << 21  # distinct runs that a task gathers before it hands them over
 BUCKET_KEYS = 1 << 18  # distinct runs in a bucket, on average
 CHUNK_CHARS = 32 << 20  # text scored together, on average
+LOT_CHUNKS = 256  # chunks whose runs are priced together
+MIX = 0x9E3779B1  # spreads contexts over buckets; a context times this stays below 2**56
 
 
 def canonical(text: str | None) -> bytes:
@@ -248,7 +249,7 @@ class LanguageModel(NamedTuple):
 
 def _bucket(key: Column, buckets: int) -> Column:
     shared = F.shiftright(key, 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
-    return F.pmod(F.xxhash64(shared), F.lit(buckets)).cast("int")
+    return F.shiftrightunsigned(shared * F.lit(MIX), 32).__mod__(F.lit(buckets)).cast("int")
 
 
 def _keys_and_times(rows):
@@ -308,50 +309,76 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
     return LanguageModel(runs, buckets, common, weights, refined(seen.reshape(256, LEVELS, 2)))
 
 
+def packed(keys) -> bytes:
+    """Sorted keys as compressed bytes, first all highest bytes, which hardly differ."""
+    import pyarrow as pa
+
+    return pa.compress(keys.view("u1").reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int):
+    import numpy as np
+    import pyarrow as pa
+
+    planes = np.frombuffer(pa.decompress(data, 8 * size, codec="zstd"), "u1").reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
 def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "score") -> DataFrame:
     """Add ``into``, the model's log10 probability of the whole text, and ``bits_per_byte``."""
     import numpy as np
 
     send_package(df.sparkSession)
-    _, _, common, weights, table = model
+    _, buckets, common, weights, table = model
     names = [c for c in df.columns if c not in (into, "bits_per_byte")]
     rows = df.select(*[F.col(f"`{c}`").alias(f"c{n}") for n, c in enumerate(names)], F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = rows.withColumn("digest", F.md5("text"))
-    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
-    chunk = F.pmod(F.xxhash64("digest"), F.lit(chars // CHUNK_CHARS + 1)).cast("int")
-    # equal texts meet once, and before they are shuffled, so that no task gets thousands of copies
-    texts = stored(rows.groupBy("digest").agg(F.any_value("text").alias("text")).withColumn("chunk", chunk), "scored-texts")
+    chunks = (rows.agg(F.sum(F.length("text"))).first()[0] or 0) // CHUNK_CHARS + 1
+    # drawn once and stored, so copies of a text are spread and a repeated task finds the same chunks
+    texts = stored(rows.select(F.floor(F.rand(1) * chunks).cast("int").alias("chunk"), "digest", "text"), "scored-texts")
+    lots = chunks // LOT_CHUNKS + 1
 
     def distinct_runs(texts):
         import pandas as pd
 
-        keys = [np.unique(keys) for _, keys in byte_runs(texts["text"])]
-        return pd.DataFrame({"chunk": texts["chunk"].iloc[0], "key": np.unique(np.concatenate(keys)).astype(np.int64)})
+        keys = np.unique(np.concatenate([np.unique(keys) for _, keys in byte_runs(texts["text"])]))
+        bucket = (((keys >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)) * np.uint64(MIX) >> np.uint64(32)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        parts = np.split(keys[order], np.flatnonzero(np.diff(bucket[order])) + 1)
+        found = bucket[order][np.cumsum([0] + [len(part) for part in parts[:-1]])]
+        chunk = int(texts["chunk"].iloc[0])
+        return pd.DataFrame({
+            "chunk": chunk, "lot": chunk % lots, "bucket": found.astype(np.int32), "size": [len(part) for part in parts], "keys": [packed(part) for part in parts]
+        })
 
     def price(learned, wanted):
-        import pandas as pd
-
-        keys = np.sort(wanted["key"].to_numpy().astype(np.uint64))
-        bits = costs(all_counts(common, *_keys_and_times(learned)), weights, table, keys)
-        return pd.DataFrame({"key": keys.astype(np.int64), "bits": bits.astype(np.float32)})
+        held = [unpacked(*row) for row in zip(wanted["keys"], wanted["size"])]
+        if held:
+            keys = np.unique(np.concatenate(held))
+            bits = costs(all_counts(common, *_keys_and_times(learned)), weights, table, keys).astype(np.float16)
+            wanted["bits"] = [bits[np.searchsorted(keys, part)].tobytes() for part in held]
+        return wanted[["chunk", "size", "keys", "bits"]] if held else wanted[["chunk", "size", "keys"]].assign(bits=b"")
 
     def add_up(texts, prices):
         import pandas as pd
 
-        prices = prices.sort_values("key")
-        known, bits = prices["key"].to_numpy().astype(np.uint64), prices["bits"].to_numpy().astype(np.float64)
+        keys = np.concatenate([unpacked(*row) for row in zip(prices["keys"], prices["size"])])
+        order = np.argsort(keys)
+        keys, bits = keys[order], np.frombuffer(b"".join(prices["bits"]), np.float16)[order].astype(np.float64)
         total, size = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        for row, keys in byte_runs(texts["text"]):
-            total += np.bincount(row, bits[np.searchsorted(known, keys)], len(texts))
+        for row, found in byte_runs(texts["text"]):
+            total += np.bincount(row, bits[np.searchsorted(keys, found)], len(texts))
             size += np.bincount(row, minlength=len(texts))
         return pd.DataFrame({"digest": texts["digest"], "bits": total, "bytes": size})
 
-    wanted = stored(texts.groupBy("chunk").applyInPandas(distinct_runs, "chunk int, key long"), "scored-runs")
-    distinct = wanted.select("key").distinct().withColumn("bucket", _bucket(F.col("key"), model.buckets))
-    prices = model.runs.groupBy("bucket").cogroup(distinct.groupBy("bucket")).applyInPandas(price, "key long, bits float")
-    priced = wanted.join(prices, "key")
+    wanted = texts.groupBy("chunk").applyInPandas(distinct_runs, "chunk int, lot int, bucket int, size long, keys binary")
+    learned = model.runs.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
+    priced = learned.groupBy("bucket", "lot").cogroup(wanted.groupBy("bucket", "lot")).applyInPandas(
+        price, "chunk int, size long, keys binary, bits binary"
+    )
     scored = texts.groupBy("chunk").cogroup(priced.groupBy("chunk")).applyInPandas(add_up, "digest string, bits double, bytes long")
-    return rows.join(scored, "digest").select(
+    once = scored.groupBy("digest").agg(F.max("bits").alias("bits"), F.max("bytes").alias("bytes"))
+    return rows.join(once, "digest").select(
         *[F.col(f"c{n}").alias(c) for n, c in enumerate(names)],
         (F.col("bits") * F.lit(-float(np.log10(2)))).alias(into),
         (F.col("bits") / F.col("bytes")).alias("bits_per_byte"),
