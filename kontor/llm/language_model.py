@@ -252,13 +252,18 @@ def _bucket(key: Column, buckets: int) -> Column:
     return F.shiftrightunsigned(shared * F.lit(MIX), 32).__mod__(F.lit(buckets)).cast("int")
 
 
+def _spread(df: DataFrame, groups: int, *key: str) -> DataFrame:
+    """The groups in tasks of their own: they are small, but take long to compute, so Spark must not join them by size."""
+    return df.repartition(min(2 * groups, 20_000), *key)
+
+
 def _keys_and_times(rows):
     import numpy as np
 
     return rows["key"].to_numpy().astype(np.uint64), rows["times"].to_numpy().astype(np.int64)
 
 
-def _added_up(runs: DataFrame, study):
+def _added_up(runs: DataFrame, buckets: int, study):
     """Sums over all buckets of the array that ``study(keys, times)`` returns for one, by its flat places."""
 
     def run(rows):
@@ -269,7 +274,7 @@ def _added_up(runs: DataFrame, study):
         places = np.flatnonzero(found)
         return pd.DataFrame({"place": places, "value": found[places]})
 
-    parts = runs.groupBy("bucket").applyInPandas(run, "place int, value double")
+    parts = _spread(runs, buckets, "bucket").groupBy("bucket").applyInPandas(run, "place int, value double")
     # whole numbers add up alike in any order, so reruns agree
     return parts.groupBy("place").agg(F.sum(F.col("value").cast("decimal(38,6)")).cast("double").alias("value")).toPandas()
 
@@ -298,13 +303,13 @@ def fit(texts: DataFrame, text: str = "text") -> LanguageModel:
         return np.concatenate([weights * events[:, None], events[:, None]], axis=1)
 
     sums = np.zeros(GATES * (LONGEST + 1))
-    weighed = _added_up(runs, weigh)
+    weighed = _added_up(runs, buckets, weigh)
     sums[weighed["place"]] = weighed["value"]
     sums = sums.reshape(GATES, LONGEST + 1)
     weights = np.where(sums[:, -1:] > 0, sums[:, :-1] / np.maximum(sums[:, -1:], 1), FIRST_WEIGHT)
 
     seen = np.zeros(256 * LEVELS * 2)
-    followed = _added_up(runs, lambda keys, times: outcomes(all_counts(common, keys, times), weights, keys, times))
+    followed = _added_up(runs, buckets, lambda keys, times: outcomes(all_counts(common, keys, times), weights, keys, times))
     seen[followed["place"]] = followed["value"]
     return LanguageModel(runs, buckets, common, weights, refined(seen.reshape(256, LEVELS, 2)))
 
@@ -371,12 +376,14 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "
             size += np.bincount(row, minlength=len(texts))
         return pd.DataFrame({"digest": texts["digest"], "bits": total, "bytes": size})
 
+    texts = _spread(texts, chunks, "chunk")
     wanted = texts.groupBy("chunk").applyInPandas(distinct_runs, "chunk int, lot int, bucket int, size long, keys binary")
     learned = model.runs.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lots - 1))))
-    priced = learned.groupBy("bucket", "lot").cogroup(wanted.groupBy("bucket", "lot")).applyInPandas(
+    learned, wanted = (_spread(side, buckets * lots, "bucket", "lot").groupBy("bucket", "lot") for side in (learned, wanted))
+    priced = learned.cogroup(wanted).applyInPandas(
         price, "chunk int, size long, keys binary, bits binary"
     )
-    scored = texts.groupBy("chunk").cogroup(priced.groupBy("chunk")).applyInPandas(add_up, "digest string, bits double, bytes long")
+    scored = texts.groupBy("chunk").cogroup(_spread(priced, chunks, "chunk").groupBy("chunk")).applyInPandas(add_up, "digest string, bits double, bytes long")
     once = scored.groupBy("digest").agg(F.max("bits").alias("bits"), F.max("bytes").alias("bytes"))
     return rows.join(once, "digest").select(
         *[F.col(f"c{n}").alias(c) for n, c in enumerate(names)],
