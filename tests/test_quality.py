@@ -10,6 +10,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor import schema as S
 from kontor.operators import quality as Q
@@ -84,3 +85,17 @@ def test_planted_defects_are_found(spark):
     assert uniq == {("id", 1), ("email", 1), ("email", 3)}
     fks = {(r.rule, r.record_id) for r in Q.check_foreign_keys(t).collect()}
     assert fks == {("payment_term_id", 4)}
+
+
+def test_unique_keys_are_counted_in_all_partitions(spark):
+    """Few bytes are no reason to count all keys in one task."""
+    setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "false")  # as with tables so large that all cores are busy anyway
+        found = Q.duplicate_key_rows(spark.range(2000).selectExpr("id % 1000 AS id"), ("id",))
+        rows = found.select("record_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.record_id for r in rows) == list(range(1000))
+    assert len({r.task for r in rows}) == int(spark.conf.get("spark.sql.shuffle.partitions"))
