@@ -37,9 +37,7 @@ def without_repeats(df: DataFrame) -> DataFrame:
     pass through untouched, and only the (few) rows with a repeated id are
     compared in full.
     """
-    repeated = (
-        df.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(F.col("id").alias("_rid"))
-    )
+    repeated = quality.repeated_keys(df, "id").select(F.col("id").alias("_rid"))
     key = df["id"].eqNullSafe(repeated["_rid"])
     unique = df.join(repeated, key, "left_anti")
     suspects = df.join(repeated, key, "left_semi")

@@ -13,6 +13,7 @@ from kontor.operators import kpis as K
 from kontor.operators import master_data as M
 from kontor.operators import quality as Q
 from kontor.operators import reports as R
+from kontor.plans.ingest import without_repeats
 from kontor.sources.tables import load_tables, purchase_side, sales_side
 
 # Operators whose plans contain a window: over one row per month, over the top-k rows,
@@ -78,14 +79,23 @@ def test_scans_read_only_needed_columns(tables_mid):
     assert "EqualTo(doc_type,REC)" in plan and "GreaterThanOrEqual(doc_date," in plan
 
 
-def test_reconciling_totals_shuffles_each_table_once(spark, root_small):
+def plan_without_broadcasts(spark, build) -> str:
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     before = {name: spark.conf.get(name) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
-        plan = D.reconcile_totals(load_tables(spark, root_small))._jdf.queryExecution().executedPlan().toString()
+        return build()._jdf.queryExecution().executedPlan().toString()
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def test_reconciling_totals_shuffles_each_table_once(spark, root_small):
+    plan = plan_without_broadcasts(spark, lambda: D.reconcile_totals(load_tables(spark, root_small)))
     assert plan.count("Exchange hashpartitioning") == 4  # headers and lines of both sides
+
+
+def test_repeats_are_looked_for_in_all_partitions(spark, root_small):
+    plan = plan_without_broadcasts(spark, lambda: without_repeats(load_tables(spark, root_small).sales_lines))
+    assert "REPARTITION_BY_NUM" in plan
