@@ -44,28 +44,34 @@ def chain_roots(docs: DataFrame, group: str | None = None) -> DataFrame:
         )
     )
 
-    active = state.filter(~F.col("done")).count()
+    # What is resolved is written once; only the others are joined and written again.
+    # A join by broadcast keeps the partitions of all that is known, so without a limit their number doubles every round.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settled, pending = state.filter("done"), state.filter("not done")
+    active = pending.count()
     while active:
-        ahead = state.select(
+        ahead = settled.unionByName(pending).select(
             *[F.col(k).alias(f"_a{k}") for k in keys],
             F.col("id").alias("_aid"), F.col("done").alias("_adone"), F.col("ptr").alias("_aptr"),
             F.col("dist").alias("_adist"), F.col("broken").alias("_abroken"),
         )
-        pending = state.filter(~F.col("done"))
         cond = [pending["ptr"] == ahead["_aid"]] + [pending[k] == ahead[f"_a{k}"] for k in keys]
-        stepped = pending.join(ahead, cond, "inner").select(
-            *[pending[k] for k in keys],
-            "id",
-            F.col("_adone").alias("done"),
-            F.col("_aptr").alias("ptr"),
-            (F.col("dist") + F.col("_adist")).alias("dist"),
-            F.col("_abroken").alias("broken"),
+        stepped = freeze(
+            pending.join(ahead, cond, "inner").select(
+                *[pending[k] for k in keys],
+                "id",
+                F.col("_adone").alias("done"),
+                F.col("_aptr").alias("ptr"),
+                (F.col("dist") + F.col("_adist")).alias("dist"),
+                F.col("_abroken").alias("broken"),
+            ).coalesce(partitions)
         )
-        state = freeze(state.filter(F.col("done")).unionByName(stepped))
-        still = state.filter(~F.col("done")).count()
+        settled, pending = settled.unionByName(stepped.filter("done")), stepped.filter("not done")
+        still = pending.count()
         if still == active:
             break
         active = still
+    state = settled.unionByName(pending)
 
     cyc = ~F.col("done")
     return state.select(

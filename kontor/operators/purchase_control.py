@@ -24,14 +24,18 @@ def three_way_match(t: Tables) -> DataFrame:
     compared = t.purchase_docs.filter(F.col("doc_type").isin(S.PURCHASE_ORDER, S.GOODS_RECEIPT, S.SUPPLIER_INVOICE))
     members = compared.select("id", "doc_type").join(chain_roots(links).select("id", F.col("root_id").alias("order_id")), "id")
 
-    lines = t.purchase_lines.select("id", "doc_id", "article_id", "quantity", "net_amount").distinct()
+    # Dealt out by document once, for the copies, the sums and the join; then by order, for the totals and the join.
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = t.purchase_lines.select("id", "doc_id", "article_id", "quantity", "net_amount")
+    lines = lines.repartition(partitions, "doc_id").distinct()
     sums = lines.groupBy("doc_id", "article_id").agg(F.sum("quantity").alias("quantity"), F.sum("net_amount").alias("net"))
 
     def total(column: str, kind: str, to: str) -> Column:
         return F.sum(F.when(F.col("doc_type") == kind, F.col(column)).otherwise(0)).cast(to)
 
     quantity, money = "decimal(22,3)", SUM_MONEY
-    totals = sums.join(members.withColumnRenamed("id", "doc_id"), "doc_id").groupBy("order_id", "article_id").agg(
+    found = sums.join(members.withColumnRenamed("id", "doc_id"), "doc_id").repartition(partitions, "order_id")
+    totals = found.groupBy("order_id", "article_id").agg(
         total("quantity", S.PURCHASE_ORDER, quantity).alias("ordered_qty"),
         total("quantity", S.GOODS_RECEIPT, quantity).alias("received_qty"),
         total("quantity", S.SUPPLIER_INVOICE, quantity).alias("invoiced_qty"),

@@ -13,6 +13,7 @@ from kontor.operators import kpis as K
 from kontor.operators import master_data as M
 from kontor.operators import quality as Q
 from kontor.operators import reports as R
+from kontor.operators.purchase_control import three_way_match
 from kontor.plans.ingest import without_repeats
 from kontor.sources.tables import load_tables, purchase_side, sales_side
 
@@ -96,6 +97,12 @@ def test_reconciling_totals_shuffles_each_table_once(spark, root_small):
     assert plan.count("Exchange hashpartitioning") == 4  # headers and lines of both sides
 
 
+def test_three_way_match_shuffles_lines_once(spark, root_small):
+    plan = plan_without_broadcasts(spark, lambda: three_way_match(load_tables(spark, root_small)))
+    # lines, documents and chains to the join, then what was found and the orders
+    assert plan.count("Exchange hashpartitioning") <= 6
+
+
 def test_repeats_are_looked_for_in_all_partitions(spark, root_small):
     plan = plan_without_broadcasts(spark, lambda: without_repeats(load_tables(spark, root_small).sales_lines))
     assert "REPARTITION_BY_NUM" in plan
