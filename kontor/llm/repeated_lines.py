@@ -19,6 +19,7 @@ becomes empty. The key must be unique and not null; other columns are kept.
 from __future__ import annotations
 
 import re
+from itertools import product
 from math import inf
 from os.path import commonprefix
 
@@ -37,8 +38,10 @@ KEYS = 10
 DRAWN = 3
 RADIUS = 22  # SimHashes of unrelated lines differ in about 32 bits
 SIMILARITY = 0.8
+LARGE = 16  # lines of a group above which distances to others are followed to their end, to spare other comparisons
 KEY_COLUMNS = [f"key{n}" for n in range(KEYS)]
 NUMBER = re.compile(r"\d+")
+JUMPS = sorted(product(range(7), repeat=2), key=sum)[1:]  # words skipped in each of two lines where they differ
 
 
 def normal_words(line: str) -> list[str]:
@@ -139,32 +142,67 @@ def _within_radius(prints):
 def edit_distance(a: str, b: str, most: float = inf) -> int:
     """Levenshtein distance, a column of the table at a time as the bits of a number.
 
-    Common beginnings and ends are cut off first. A distance above ``most`` may be given as any number above it.
+    Common beginnings and ends are cut off first. The distance is followed down the diagonal that ends at the last
+    characters: it never falls there, so a distance above ``most``, for which any number above it may be given, shows early.
     """
     begin = len(commonprefix([a, b]))
     a, b = a[begin:][::-1], b[begin:][::-1]
     end = len(commonprefix([a, b]))
-    a, b = a[end:], b[end:]
-    if not a or not b:
-        return len(a) + len(b)
+    b, a = sorted((a[end:], b[end:]), key=len)
     at: dict[str, int] = {}
     for i, c in enumerate(a):
         at[c] = at.get(c, 0) | 1 << i
-    full, top, distance = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
-    up, down, allowed = full, 0, most + len(b)
+    distance = len(a) - len(b)
+    full, here = (1 << len(a)) - 1, 1 << distance
+    up, down = full, 0
     for c in b:
         match = at.get(c, 0)
         diagonal = (((match & up) + up) ^ up) | match | down
-        right_up, right_down = down | ~(diagonal | up) & full, up & diagonal
-        distance += bool(right_up & top) - bool(right_down & top)
-        allowed -= 1
-        if distance > allowed:  # each character left lowers it by one at most
-            return distance
-        right_up, right_down = (right_up << 1 | 1) & full, right_down << 1 & full
-        up, down = right_down | ~(diagonal | right_up) & full, right_up & diagonal
+        if not diagonal & here:
+            distance += 1
+            if distance > most:
+                return distance
+        here <<= 1
+        right_up, right_down = (down | ~(diagonal | up) & full) << 1 | 1, (up & diagonal) << 1
+        up, down = (right_down | ~(diagonal | right_up)) & full, right_up & diagonal & full
     return distance
 
 
+def aligned_distance(a: str, b: str, most: float = inf) -> float:
+    """Edits that turn ``a`` into ``b`` along their words; the edit distance is never above it.
+
+    Where the words differ, the shortest jump to two equal ones is taken. Infinite if there is none or ``most`` is passed.
+    """
+    a, b = a.split(), b.split()
+    i = j = edits = 0
+    while i < len(a) and j < len(b):
+        if a[i] == b[j]:
+            i, j = i + 1, j + 1
+            continue
+        jump = next(((x, y) for x, y in JUMPS if a[i + x : i + x + 2] == b[j + y : j + y + 2]), None)
+        if jump is None:
+            return inf
+        edits += max(_size(a[i : i + jump[0]]), _size(b[j : j + jump[1]]))
+        if edits > most:
+            return inf
+        i, j = i + jump[0], j + jump[1]
+    return edits + max(_size(a[i:]), _size(b[j:]))
+
+
+def _size(words: list[str]) -> int:
+    """Characters of words with a space after each."""
+    return sum(map(len, words)) + len(words)
+
+
+def likely_distance(a: str, b: str, most: float, stop: float) -> float:
+    """At most ``most`` if the edit distance of two normal lines is, and never below it then; else above ``most`` and never above it.
+
+    An alignment of the words mostly shows it. A distance is followed up to ``stop``, which is not below ``most``.
+    """
+    aligned = aligned_distance(a, b, most)
+    return aligned if aligned <= most else edit_distance(a, b, stop)
+
+
 def _similar_lines(batches, similarity: float):
     """Edges (a, b) that connect the lines of a meeting as their edit similarity does."""
     import numpy as np
@@ -178,18 +216,25 @@ def _similar_lines(batches, similarity: float):
             near = (comparable(chunk[None, own]) & _within_radius(prints[None, own]))[0]
             near |= near.T
             lines = [" ".join(normal_words(x)) for x in rows["text"].iloc[own]]
-            left = np.ones(size, bool)
+            lengths, left = np.array([len(x) for x in lines]), np.ones(size, bool)
             while left.any():
                 reached = [int(left.argmax())]
                 left[reached[0]] = False
+                # Bounds on the distances to the first line reached: the reached ones lie within, the others apart.
+                # By the triangle inequality, a large group then needs few comparisons with each line outside it.
+                within, apart = {reached[0]: 0}, np.zeros(size)
                 for i in reached:  # grows while it is read
-                    for j in np.flatnonzero(near[i] & left):
-                        shortest, longest = sorted((len(lines[i]), len(lines[j])))
-                        most = (1 - similarity) * longest
-                        if longest - shortest <= most and edit_distance(lines[i], lines[j], most) <= most:
+                    most = (1 - similarity) * np.maximum(lengths, lengths[i])
+                    possible = near[i] & left & (abs(lengths - lengths[i]) <= most) & (apart - within[i] <= most)
+                    for j in map(int, np.flatnonzero(possible)):
+                        distance = likely_distance(lines[i], lines[j], most[j], inf if len(reached) > LARGE else most[j])
+                        if distance <= most[j]:
                             left[j] = False
-                            reached.append(int(j))
+                            reached.append(j)
+                            within[j] = within[i] + distance
                             edges.append((ids[start + i], ids[start + j]))
+                        else:
+                            apart[j] = max(apart[j], distance - within[i])
         yield pd.DataFrame(edges, columns=["a", "b"]).astype("int64")
 
 

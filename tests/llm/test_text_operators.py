@@ -211,6 +211,35 @@ def test_edit_distance_may_stop_above_a_limit():
         assert min(whole, most + 1) == min(repeated_lines.edit_distance(a, b, most), most + 1)
 
 
+def test_lines_with_few_other_words_need_no_edit_distance(monkeypatch):
+    draw, texts = random.Random(9), random_texts(60, 40, vocabulary=30)
+    for text in texts[:30]:
+        words = text.split()
+        for place in draw.sample(range(40), draw.randrange(12)):
+            words[place] = draw.choice(["new", "", "two words"])
+        other = " ".join(" ".join(words).split())
+        for a, b in ((text, other), (other, text), (text, texts[-1])):
+            whole = repeated_lines.edit_distance(a, b)
+            assert repeated_lines.aligned_distance(a, b) >= whole
+            for most in (0, whole - 1, whole, 30):
+                likely = repeated_lines.likely_distance(a, b, most, most)
+                assert whole <= likely <= most if whole <= most else most < likely <= whole
+    monkeypatch.setattr(repeated_lines, "edit_distance", None)
+    line = " ".join(map(str, range(50)))
+    assert repeated_lines.likely_distance(line, line.replace(" 20 21 ", " x ").replace(" 30 ", " 30 y "), 12, 12) <= 12
+
+
+def test_large_groups_need_few_comparisons_with_other_lines(monkeypatch):
+    base, other = random_texts(2, 60)
+    lines = [f"{base} {n:b}".replace("0", "a").replace("1", "b") for n in range(150)] + [f"{other} {'xy'[n % 2] * n}" for n in range(10)]
+    rows = pd.DataFrame({"bucket": 1, "meeting": 0, "chunk": 0, "id": range(160), "print": 5, "text": lines})
+    called, whole = [], repeated_lines.edit_distance
+    monkeypatch.setattr(repeated_lines, "edit_distance", lambda *a: called.append(a) or whole(*a))
+    edges = pd.concat(repeated_lines._similar_lines([rows], 0.8))
+    assert len(edges) == 158 and ((edges["a"] < 150) == (edges["b"] < 150)).all()
+    assert len(called) < 200  # of 1,500 pairs
+
+
 def test_edit_distance():
     assert [repeated_lines.edit_distance(*p) for p in (("kitten", "sitting"), ("", "ab"), ("ab", "ab"), ("abc", "ca"))] == [3, 2, 0, 3]
 
