@@ -83,12 +83,20 @@ def byte_runs(texts):
         yield joined()
 
 
+def distinct(keys):
+    """The distinct keys in order. Sorting them takes a small part of the time that ``np.unique`` needs."""
+    import numpy as np
+
+    keys = np.sort(keys)
+    return keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
+
+
 def merged(held):
     """One (keys, times) from several: distinct keys in order, their times added up."""
     import numpy as np
 
     keys, times = (np.concatenate(parts) for parts in zip(*held))
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.zeros(0, int)
     return keys[first], np.add.reduceat(times[order], first) if len(keys) else times
@@ -346,7 +354,7 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "
     def distinct_runs(texts):
         import pandas as pd
 
-        keys = np.unique(np.concatenate([np.unique(keys) for _, keys in byte_runs(texts["text"])]))
+        keys = distinct(np.concatenate([distinct(keys) for _, keys in byte_runs(texts["text"])]))
         bucket = (((keys >> np.uint64(8)) & np.uint64((1 << 8 * SHARED) - 1)) * np.uint64(MIX) >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         parts = np.split(keys[order], np.flatnonzero(np.diff(bucket[order])) + 1)
@@ -359,7 +367,7 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "
     def price(learned, wanted):
         held = [unpacked(*row) for row in zip(wanted["keys"], wanted["size"])]
         if held:
-            keys = np.unique(np.concatenate(held))
+            keys = distinct(np.concatenate(held))
             bits = costs(all_counts(common, *_keys_and_times(learned)), weights, table, keys).astype(np.float16)
             wanted["bits"] = [bits[np.searchsorted(keys, part)].tobytes() for part in held]
         return wanted[["chunk", "size", "keys", "bits"]] if held else wanted[["chunk", "size", "keys"]].assign(bits=b"")
@@ -372,8 +380,9 @@ def score(df: DataFrame, model: LanguageModel, text: str = "text", into: str = "
         keys, bits = keys[order], np.frombuffer(b"".join(prices["bits"]), np.float16)[order].astype(np.float64)
         total, size = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         for row, found in byte_runs(texts["text"]):
-            total += np.bincount(row, bits[np.searchsorted(keys, found)], len(texts))
             size += np.bincount(row, minlength=len(texts))
+            order = np.argsort(found)  # neighbours are found in the same part of the memory
+            total += np.bincount(row[order], bits[np.searchsorted(keys, found[order])], len(texts))
         return pd.DataFrame({"digest": texts["digest"], "bits": total, "bytes": size})
 
     texts = _spread(texts, chunks, "chunk")

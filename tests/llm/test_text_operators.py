@@ -279,6 +279,13 @@ def test_distinct_bytes_are_counted_whole(monkeypatch):
         assert got == expected
 
 
+def test_distinct_keys_come_in_order():
+    keys = np.random.default_rng(1).integers(0, 1 << 55, 1 << 20).astype(np.uint64)
+    keys[: 1 << 19] = keys[1 << 19 :]
+    assert language_model.distinct(keys).tolist() == sorted(set(keys.tolist()))
+    assert language_model.distinct(keys[:0]).tolist() == []
+
+
 def test_bits_after_a_context_equal_brute_force():
     raw = b"banana bandana cabana "
     keys = np.array([int.from_bytes(raw[i - 3 : i + 1]) for i in range(3, len(raw))], np.uint64)
