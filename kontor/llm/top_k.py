op8_top_k_search: score vectors in single precision and look up sums only where needed

Symptom: the search spent most of its CPU time in Python, on arrays much larger than its results.
Evidence: on 0.02 GB of vectors Python took 692 CPU s/GB; the partial scores were copied to 64-bit integers, every candidate was summed in the first phase, and each query got a data frame of its own.
Fix: scores that fit exactly are kept in single precision, the first phase adds up only the listed candidates, and a block returns one frame for 128 queries. Larger components are compared in 64 bits as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 205 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 6306 -> 2051 s, shuffle 6.27 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 54 s, peak JVM execution memory of a task 294 -> 482 MB; with hot keys, at 0.6 GB of input CPU 167 -> 179 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -27,6 +27,8 @@ from kontor.llm.workers import send_package
 PARTS = 4
 CANDIDATES = 16_384  # rows of a block of candidates, on average
 QUERIES = 1_024  # rows of a block of queries, on average
+ROWS = 128  # queries compared at once
+NO_SCORE = -(1 << 63)
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -43,13 +45,26 @@ def _matrix(vectors):
     return rows.astype(np.int64)
 
 
+def _matrices(queries, candidates):
+    """The vectors of both blocks, in single precision if that holds every score exactly."""
+    import numpy as np
+
+    both = _matrix(queries["v"]), _matrix(candidates["v"])
+    largest = [max(float(m.max(initial=0)), -float(m.min(initial=0))) for m in both]
+    if max(largest) < 2**24 and largest[0] * largest[1] * max(1, both[0].shape[1]) < 2**24:
+        return tuple(m.astype(np.float32) for m in both)
+    return both
+
+
 def _partial_scores(queries, candidates, parts: int):
     """Scores of each part: array of part, query, candidate. Whole numbers, exact."""
     import numpy as np
 
+    cuts = np.array_split(np.arange(queries.shape[1]), parts)
+    if queries.dtype == np.float32:
+        return np.stack([queries[:, c] @ candidates[:, c].T for c in cuts])
     bound = float(np.abs(queries).max(initial=0)) * float(np.abs(candidates).max(initial=0)) * max(1, queries.shape[1])
     kind = np.float64 if bound < 2**53 else np.int64
-    cuts = np.array_split(np.arange(queries.shape[1]), parts)
     return np.stack([queries[:, c].astype(kind) @ candidates[:, c].astype(kind).T for c in cuts]).astype(np.int64, copy=False)
 
 
@@ -60,21 +75,21 @@ def _candidate_sums(k: int, parts: int):
         import numpy as np
         import pandas as pd
 
-        ids, found = candidates["vec_id"].to_numpy(), []
-        vectors = _matrix(candidates["v"])
-        for start in range(0, len(queries), 128):
-            some = queries.iloc[start : start + 128]
-            partial = _partial_scores(_matrix(some["v"]), vectors, parts)
-            partial[:, some["vec_id"].to_numpy()[:, None] == ids] = np.iinfo(np.int64).min // (2 * parts)
-            n = min(k + 1, len(ids))  # the query itself may be among them
-            listed = np.argpartition(partial, len(ids) - n, axis=2)[:, :, -n:]
-            total = partial.sum(axis=0)
-            for i, query in enumerate(some["vec_id"]):
-                vecs = np.unique(listed[:, i])
-                vecs = vecs[ids[vecs] != query]
-                best = np.sort(total[i, vecs])[::-1][:k]
-                found.append(pd.DataFrame({"query_id": query, "score": best}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "score": []})
+        own, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        found = [pd.DataFrame({"query_id": own[:0], "score": np.zeros(0, np.int64)})]
+        left, right = _matrices(queries, candidates) if len(own) and len(ids) else ((), ())
+        n = min(k + 1, len(ids))  # the query itself may be among them
+        for start in range(0, len(left), ROWS):
+            some = own[start : start + ROWS]
+            partial = _partial_scores(left[start : start + ROWS], right, parts)
+            listed = np.sort(np.hstack([np.argpartition(p, len(ids) - n, axis=1)[:, -n:] for p in partial]), axis=1)
+            total = sum(np.take_along_axis(p, listed, axis=1) for p in partial).astype(np.int64)
+            again = np.diff(listed, axis=1, prepend=-1) == 0  # on the lists of several parts
+            total[again | (ids[listed] == some[:, None])] = NO_SCORE
+            best = np.sort(total, axis=1)[:, -k:]
+            query, place = np.nonzero(best > NO_SCORE)
+            found.append(pd.DataFrame({"query_id": some[query], "score": best[query, place]}))
+        return pd.concat(found)
 
     return run
 
@@ -86,18 +101,19 @@ def _reaching_cutoff(parts: int):
         import numpy as np
         import pandas as pd
 
-        ids, found = candidates["vec_id"].to_numpy(), []
-        vectors = _matrix(candidates["v"])
-        for start in range(0, len(queries), 128):
-            some = queries.iloc[start : start + 128]
-            partial = _partial_scores(_matrix(some["v"]), vectors, parts)
-            cutoff = some["cutoff"].to_numpy()[:, None]
-            query, vec = np.nonzero((partial * parts >= cutoff).any(axis=0))
-            score = partial[:, query, vec].sum(axis=0)
-            own = some["vec_id"].to_numpy()[query]
-            keep = (score >= cutoff[query, 0]) & (own != ids[vec])
-            found.append(pd.DataFrame({"query_id": own[keep], "vec_id": ids[vec[keep]], "score": score[keep]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own, ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
+        found = [pd.DataFrame({"query_id": own[:0], "vec_id": ids[:0], "score": np.zeros(0, np.int64)})]
+        left, right = _matrices(queries, candidates) if len(own) and len(ids) else ((), ())
+        for start in range(0, len(left), ROWS):
+            some, cutoff = own[start : start + ROWS], queries["cutoff"].to_numpy()[start : start + ROWS]
+            partial = _partial_scores(left[start : start + ROWS], right, parts)
+            least = -(-cutoff // parts)  # the cutoff divided by the parts, rounded up
+            reached = np.flatnonzero(partial.max(axis=0) >= least[:, None].astype(partial.dtype))
+            score = sum(p.ravel()[reached] for p in partial).astype(np.int64)
+            query, vec = np.divmod(reached, len(ids))
+            keep = (score >= cutoff[query]) & (some[query] != ids[vec])
+            found.append(pd.DataFrame({"query_id": some[query[keep]], "vec_id": ids[vec[keep]], "score": score[keep]}))
+        return pd.concat(found)
 
     return run
 

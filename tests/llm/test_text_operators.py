@@ -107,6 +107,23 @@ def test_top_k_equals_brute_force(spark):
     assert [r[0] for r in odd.select(top_k.quantised(F.col("x"))).collect()] == [[32, -1], None, None, None]
 
 
+@pytest.mark.parametrize("largest, kind", [(40, np.float32), (5_000, np.int64), (1 << 29, np.int64)])
+def test_top_k_is_exact_for_components_of_any_size(spark, largest, kind):
+    draw = random.Random(largest)
+    rows = [(i, [draw.randint(-largest, largest) for _ in range(6)]) for i in range(60)]
+    rows += rows[:25]  # ids that come twice are found twice
+    block = pd.DataFrame(rows, columns=["vec_id", "v"]).assign(v=lambda d: d["v"].map(np.array))
+    assert top_k._partial_scores(*top_k._matrices(block, block), 4).dtype == kind
+    df = spark.createDataFrame([*rows, (None, [1] * 6), (901, []), (902, [largest] * 5)], "vec_id long, v array<long>")
+    got = top_k.search(df.filter("vec_id % 20 = 10"), df.filter("vec_id is not null"), k=7).orderBy("query_id", "rank")
+    want = []
+    for q in (10, 30, 50):
+        asked = [v for i, v in rows if i == q]
+        scored = sorted((-sum(a * b for a, b in zip(x, v)), i) for x in asked for i, v in rows if i != q)[:7]
+        want += [(q, n, i, -s) for n, (s, i) in enumerate(scored, 1)]
+    assert [tuple(r) for r in got.collect()] == want
+
+
 def test_fingerprints_and_radius_search(spark):
     base = random_texts(1, 300)[0]
     texts = [base, base, base + " more words at the end", random_texts(1, 300, 9)[0], None, ""]
