@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kontor import schema as S
@@ -29,27 +29,44 @@ from kontor.plans.snapshots import write_table
 from kontor.sources.tables import Tables, read_table
 
 
-def without_repeats(df: DataFrame) -> DataFrame:
+CHECKS = {
+    "columns": quality.check_columns,
+    "domains": quality.check_domains,
+    "unique": quality.check_unique,
+    "foreign_keys": quality.check_foreign_keys,
+}
+
+
+def without_repeats(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """``df`` with rows identical in every column reduced to one.
 
     Identical rows share their id, so only rows whose id occurs more than once
     can be repeats. Counting ids shuffles one column; rows with a unique id
     pass through untouched, and only the (few) rows with a repeated id are
-    compared in full.
+    compared in full. ``repeated`` are these ids, if they are known already.
     """
-    repeated = quality.repeated_keys(df, "id").select(F.col("id").alias("_rid"))
+    if repeated is None:
+        repeated = quality.repeated_keys(df, "id")
+    repeated = repeated.select(F.col("id").alias("_rid"))
     key = df["id"].eqNullSafe(repeated["_rid"])
     unique = df.join(repeated, key, "left_anti")
     suspects = df.join(repeated, key, "left_semi")
     return unique.unionByName(suspects.dropDuplicates())
 
 
-def violations(t: Tables) -> DataFrame:
-    """(table_name, record_id, rules) over all four checks, one row per reported id."""
-    found = reduce(
-        DataFrame.unionByName,
-        [quality.check_columns(t), quality.check_domains(t), quality.check_unique(t), quality.check_foreign_keys(t)],
-    )
+def violations(t: Tables, folder: str) -> DataFrame:
+    """(table_name, record_id, rules) over all four checks, one row per reported id.
+
+    The checks run one after the other and write what they find below ``folder``. Each reads many tables at once
+    anyway, and a plan of all of them would have well over a hundred stages for Spark's driver to hold.
+    """
+
+    def check(name: str) -> DataFrame:
+        found = CHECKS[name](t)
+        found.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return t.spark.read.schema(found.schema).parquet(f"{folder}/{name}")
+
+    found = reduce(DataFrame.unionByName, [check(name) for name in CHECKS])
     return found.groupBy("table_name", "record_id").agg(F.array_sort(F.collect_set("rule")).alias("rules"))
 
 
@@ -63,25 +80,30 @@ def ingest_erp_snapshot(spark: SparkSession, source: str, folder: str) -> DataFr
 
     def stage(name: str) -> int:
         raw = read_table(spark, source, name)
-        without_repeats(raw).write.mode("errorifexists").parquet(f"{staged_dir}/{name}.parquet")
+        # Written first, so that Spark knows how few they are and need not move the table to join them.
+        repeated = quality.repeated_keys(raw, "id")
+        repeated.write.mode("errorifexists").parquet(f"{folder}/repeated_ids/{name}.parquet")
+        repeated = spark.read.schema(repeated.schema).parquet(f"{folder}/repeated_ids/{name}.parquet")
+        without_repeats(raw, repeated).write.mode("errorifexists").parquet(f"{staged_dir}/{name}.parquet")
         return raw.count()
 
     raw_counts = dict(zip(S.ERP_TABLES, run_all([(lambda n=name: stage(n)) for name in S.ERP_TABLES])))
     staged = Tables(spark, staged_dir)
 
-    violations(staged).write.mode("errorifexists").parquet(f"{folder}/violations")
+    violations(staged, f"{folder}/found").write.mode("errorifexists").parquet(f"{folder}/violations")
     found = spark.read.parquet(f"{folder}/violations")
 
     def split(name: str) -> tuple:
         df = getattr(staged, name)
         bad_ids = found.filter(F.col("table_name") == name).select(F.col("record_id").alias("_rid"), "rules")
         marked = df.join(bad_ids, df["id"].eqNullSafe(bad_ids["_rid"]), "left").drop("_rid")
-        write_table(marked.filter(F.col("rules").isNull()).drop("rules"), f"{folder}/snapshot", name)
-        marked.filter(F.col("rules").isNotNull()).write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}.parquet")
-        kept = read_table(spark, f"{folder}/snapshot", name).count()
-        quarantined = spark.read.parquet(f"{folder}/quarantine/{name}.parquet").count()
-        deduped = spark.read.parquet(f"{staged_dir}/{name}.parquet").count()
-        return (name, raw_counts[name], kept, quarantined, raw_counts[name] - deduped)
+        good, bad = Observation(), Observation()
+        rows = F.count(F.lit(1)).alias("rows")
+        write_table(marked.filter(F.col("rules").isNull()).drop("rules").observe(good, rows), f"{folder}/snapshot", name)
+        quarantine = marked.filter(F.col("rules").isNotNull()).observe(bad, rows)
+        quarantine.write.mode("errorifexists").parquet(f"{folder}/quarantine/{name}.parquet")
+        kept, quarantined = good.get["rows"], bad.get["rows"]
+        return (name, raw_counts[name], kept, quarantined, raw_counts[name] - kept - quarantined)
 
     rows = run_all([(lambda n=name: split(n)) for name in S.ERP_TABLES])
     return spark.createDataFrame(

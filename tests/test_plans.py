@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import contextlib
 import io
+import os
+import tempfile
 
 import pytest
 
@@ -106,3 +108,11 @@ def test_three_way_match_shuffles_lines_once(spark, root_small):
 def test_repeats_are_looked_for_in_all_partitions(spark, root_small):
     plan = plan_without_broadcasts(spark, lambda: without_repeats(load_tables(spark, root_small).sales_lines))
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_known_repeats_are_removed_without_moving_the_table(spark, root_small):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "repeated")
+    spark.range(5).write.parquet(path)
+    plan = physical_plan(without_repeats(load_tables(spark, root_small).sales_lines, spark.read.parquet(path)))
+    assert "SortMergeJoin" not in plan and "REPARTITION_BY_NUM" not in plan
+    assert plan.count("Arguments: hashpartitioning") == 1  # of the rows with a repeated id
