@@ -111,6 +111,11 @@ def test_set_status(data, side):
     assert {r.id: r.status for r in result.tables[side.docs].collect()} == status
 
 
+def test_few_status_requests_do_not_move_the_documents(data):
+    plan = C.set_status(data[0], sales_side).tables["sales_docs"]._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @pytest.mark.parametrize("side", [purchase_side, sales_side], ids=["purchase", "sales"])
 def test_create_docs(data, side):
     t, rows = data
