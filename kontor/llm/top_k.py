op8_top_k_search: compare blocks of equal size

Symptom: the search copied and shuffled every candidate once for each 1,024 queries.
Evidence: on 0.02 GB of vectors 51,282 candidates and 2,564 queries became 164,106 shuffled rows, 36 MB in all.
Fix: queries and candidates meet in blocks of 8,192 rows each instead of 1,024 and 16,384. Two blocks hold slightly fewer rows than before and cover four times as many pairs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 278 -> 205 s, shuffle 0.07 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB; at 6 GB of input CPU 6306 -> 2051 s, shuffle 6.27 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 40 -> 54 s, peak JVM execution memory of a task 294 -> 482 MB; with hot keys, at 0.6 GB of input CPU 167 -> 179 s, shuffle 0.06 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 102 -> 103 MB.

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from kontor.llm.workers import send_package
 
 PARTS = 4
-CANDIDATES = 16_384  # rows of a block of candidates, on average
-QUERIES = 1_024  # rows of a block of queries, on average
+# Rows of a block, on average. Blocks of one size copy the fewest rows for the memory that two of them take.
+CANDIDATES = 8_192
+QUERIES = 8_192
 ROWS = 128  # queries compared at once
 NO_SCORE = -(1 << 63)
 FOUND = "query_id long, vec_id long, score long"

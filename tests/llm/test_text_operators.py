@@ -124,6 +124,17 @@ def test_top_k_is_exact_for_components_of_any_size(spark, largest, kind):
     assert [tuple(r) for r in got.collect()] == want
 
 
+def test_top_k_is_the_same_for_blocks_of_any_size(spark, monkeypatch):
+    draw = random.Random(9)
+    df = spark.createDataFrame([(i, [draw.randint(-9, 9) for _ in range(8)]) for i in range(90)], "vec_id long, v array<long>")
+    found = []
+    for rows in (top_k.QUERIES, 30):
+        monkeypatch.setattr(top_k, "QUERIES", rows)
+        monkeypatch.setattr(top_k, "CANDIDATES", rows)
+        found.append(top_k.search(df, df, k=5).orderBy("query_id", "rank").collect())
+    assert len(found[0]) == 450 and found[0] == found[1]
+
+
 def test_fingerprints_and_radius_search(spark):
     base = random_texts(1, 300)[0]
     texts = [base, base, base + " more words at the end", random_texts(1, 300, 9)[0], None, ""]
